@@ -59,7 +59,7 @@ def duration_text(minutes: str | Column) -> Column:
     """``N min`` below an hour, ``Hh`` on whole hours, else ``Hh Mmin``."""
     d = col_(minutes)
     h, m = F.floor(d / 60).cast("long"), F.pmod(d, F.lit(60))
-    return (F.when(d < 60, F.format_string("%d min", d))
+    return (F.when(d.isNull(), F.lit(None)).when(d < 60, F.format_string("%d min", d))
             .when(m == 0, F.format_string("%dh", h))
             .otherwise(F.format_string("%dh %dmin", h, m)))
 
@@ -67,7 +67,8 @@ def duration_text(minutes: str | Column) -> Column:
 def hours_minutes(minutes: str | Column, minute_suffix: str = "m") -> Column:
     """``Hh Mm`` for a positive count of minutes."""
     d = col_(minutes)
-    return F.format_string("%dh %d" + minute_suffix, F.floor(d / 60).cast("long"), F.pmod(d, F.lit(60)))
+    return F.when(d.isNotNull(),
+                  F.format_string("%dh %d" + minute_suffix, F.floor(d / 60).cast("long"), F.pmod(d, F.lit(60))))
 
 
 def utc_wall_clock(ts: str | Column) -> Column:
