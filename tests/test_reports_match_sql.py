@@ -1,8 +1,8 @@
-"""Every report with a SQL statement returns the same rows as that SQL run in DuckDB."""
+"""Every report and job with a SQL statement returns the same rows as that SQL run in DuckDB."""
 
 import pytest
 
-from transit_analytics.plans import reports
+from transit_analytics.plans import maintenance, reports
 from transit_analytics.plans.sql_statements import report_sql
 
 from .compare import data_dir, diff, duck, rows_of_spark, rows_of_sql
@@ -14,7 +14,8 @@ SQL = report_sql()
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_report_matches_sql(spark, name, sf):
     folder = data_dir(sf)
-    df = getattr(reports, name)(spark, folder)
+    job = getattr(reports, name, None) or getattr(maintenance, name + "_job", None) or getattr(maintenance, name)
+    df = job(spark, folder)
     got = rows_of_spark(df)
     want = rows_of_sql(duck(folder), SQL[name], df.columns)
     only_spark, only_sql = diff(got, want)

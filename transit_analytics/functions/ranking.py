@@ -58,3 +58,32 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str =
                       partitions: int | None = None) -> DataFrame:
     """Add ``name``: a 1-based position over the whole frame in ``order``, without one-task windows."""
     return grouped_row_number(df, [], order, name, partitions)
+
+
+def grouped_running_max(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: str,
+                        name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the maximum of ``value`` over earlier rows of the same group in ``order``.
+
+    Rows are range-partitioned on (group, order), so one very large group is
+    split across tasks.  Each partition computes its own running maximum; the
+    maxima of the partitions before it are carried in from a per-(partition,
+    group) tally.  ``order`` must be unique within a group.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g).asc_nulls_first() for g in group] + [_sort_key(o) for o in order]
+    ranged = (df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    gcols = list(group)
+    local_w = Window.partitionBy("_pid", *gcols).orderBy(*[_sort_key(o) for o in order]).rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.max(value).over(local_w))
+    renamed = {g: f"_g{i}" for i, g in enumerate(gcols)}
+    tally = (ranged.groupBy("_pid", *gcols).agg(F.max(value).alias("_pmax"))
+             .withColumnsRenamed(renamed).withColumnRenamed("_pid", "_tpid"))
+    carry_w = Window.partitionBy(*renamed.values()).orderBy("_tpid").rowsBetween(Window.unboundedPreceding, -1)
+    tally = tally.withColumn("_carry", F.max("_pmax").over(carry_w))
+    cond = [F.col("_pid") == F.col("_tpid")] + [F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()]
+    return local.join(tally, cond).select(*[F.col(c) for c in df.columns],
+                                          F.greatest("_local", "_carry").alias(name))
