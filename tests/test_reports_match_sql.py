@@ -8,13 +8,15 @@ from transit_analytics.plans.sql_statements import report_sql
 from .compare import data_dir, diff, duck, rows_of_spark, rows_of_sql
 
 SQL = report_sql()
+# Jobs whose function name differs from the report name.
+JOBS = {"load_table": maintenance.load_table_job, "apply_defaults": maintenance.apply_defaults_job}
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_report_matches_sql(spark, name, sf):
     folder = data_dir(sf)
-    job = getattr(reports, name, None) or getattr(maintenance, name + "_job", None) or getattr(maintenance, name)
+    job = JOBS.get(name) or getattr(reports, name, None) or getattr(maintenance, name)
     df = job(spark, folder)
     got = rows_of_spark(df)
     want = rows_of_sql(duck(folder), SQL[name], df.columns)
