@@ -3,13 +3,22 @@
 import pytest
 
 from transit_analytics.plans import maintenance, reports
+from transit_analytics.streaming import buses as bus_streams
+from transit_analytics.streaming import passes as pass_streams
+from transit_analytics.streaming import searches as search_streams
 from transit_analytics.plans.sql_statements import report_sql
 
 from .compare import data_dir, diff, duck, rows_of_spark, rows_of_sql
 
 SQL = report_sql()
 # Jobs whose function name differs from the report name.
-JOBS = {"load_table": maintenance.load_table_job, "apply_defaults": maintenance.apply_defaults_job}
+JOBS = {
+    "load_table": maintenance.load_table_job,
+    "apply_defaults": maintenance.apply_defaults_job,
+    "pass_status_stream": pass_streams.pass_status_stream,
+    "bus_state_stream": bus_streams.bus_state_stream,
+    "recent_searches_stream": search_streams.recent_searches_stream,
+}
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])

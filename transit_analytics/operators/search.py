@@ -69,6 +69,18 @@ def search_routes_by_text(routes: DataFrame, requests: DataFrame, text_col: str
     return q.join(per_text, "text").select("seq", "route_no").distinct()
 
 
+def routes_matching(routes: DataFrame, text: str) -> DataFrame:
+    """Routes whose number, origin or destination contains one literal text, ignoring case.
+
+    The single-screen form of :func:`search_routes_by_text`; the empty text keeps all routes.
+    """
+    q = text.lower()
+    hit = (F.coalesce(F.lower("route_no").contains(q), F.lit(False))
+           | F.coalesce(F.lower("from_stop").contains(q), F.lit(False))
+           | F.coalesce(F.lower("to_stop").contains(q), F.lit(False)))
+    return routes.where(F.col("route_no").isNotNull() & hit)
+
+
 # ---------------------------------------------------------------- by stops
 
 
