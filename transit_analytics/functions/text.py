@@ -34,15 +34,22 @@ def substrings(text: Column) -> Column:
             lambda ln: F.substring(text, start, ln))))
 
 
-def substring_index(names: DataFrame, name_col: str, key_col: str = "piece") -> DataFrame:
+def substring_index(names: DataFrame, name_col: str, key_col: str = "piece", with_empty: bool = False) -> DataFrame:
     """Index distinct names by each of their distinct substrings: ``(piece, name)``.
 
     ``name_col`` must already hold the normalised (for example lower-cased)
     text to search in.  Names are short, so the index is a bounded multiple of
-    the distinct names.
+    the distinct names.  ``with_empty`` also indexes every name under the
+    zero-length substring, so an empty text finds every name by the same join.
     """
-    return (names.select(name_col).where(F.col(name_col).isNotNull() & (F.length(name_col) > 0)).distinct()
-            .select(F.explode(F.array_distinct(substrings(F.col(name_col)))).alias(key_col), name_col))
+    n = F.col(name_col)
+    pieces = F.array_distinct(substrings(n))
+    if with_empty:
+        pieces = F.array_union(pieces, F.array(F.substring(n, 1, 0)))
+        kept = names.select(name_col).where(n.isNotNull())
+    else:
+        kept = names.select(name_col).where(n.isNotNull() & (F.length(n) > 0))
+    return kept.distinct().select(F.explode(pieces).alias(key_col), name_col)
 
 
 def longest_literal_piece(pattern: Column) -> Column:
@@ -76,13 +83,13 @@ def contains_match(terms: DataFrame, term_key: str, names: DataFrame, name_key:
     """
     t = terms.select(F.col(term_key).alias("_tkey")).where(F.col("_tkey").isNotNull()).distinct()
     nm = names.select(F.col(name_key).alias("_nkey")).where(F.col("_nkey").isNotNull()).distinct()
-    index = substring_index(nm, "_nkey", "_piece")
     if not wildcards:
-        hits = t.where(F.length("_tkey") > 0).join(index, F.col("_tkey") == F.col("_piece")).select("_tkey", "_nkey")
-        if empty_matches_all:
-            hits = hits.unionByName(t.where(F.length("_tkey") == 0).withColumn("_piece", F.lit(""))
-                                    .join(nm.withColumn("_piece", F.lit("")), "_piece").select("_tkey", "_nkey"))
+        index = substring_index(nm, "_nkey", "_piece", with_empty=empty_matches_all)
+        if not empty_matches_all:
+            t = t.where(F.length("_tkey") > 0)
+        hits = t.join(index, F.col("_tkey") == F.col("_piece")).select("_tkey", "_nkey")
         return hits.select(F.col("_tkey").alias(term_key), F.col("_nkey").alias(name_key))
+    index = substring_index(nm, "_nkey", "_piece")
     pattern = like_contains_pattern(F.col("_tkey"))
     t = t.withColumn("_piece", longest_literal_piece(F.col("_tkey")))
     by_piece = (t.where(F.length("_piece") > 0).join(index, "_piece")

@@ -51,10 +51,12 @@ def request_routes(routes: DataFrame, stops: DataFrame, search_log: DataFrame, n
         routes, req.where(F.col("mode") == "number").select("seq", F.col("rt").alias("route_text")), number_cap)
     stop_req = req.where(F.col("mode") == "stops").select("seq", "from_t", "to_t")
     by_stops = search.search_journeys(routes, stops, stop_req)
-    first = catalog.list_routes(routes).where(F.col("rank") <= all_cap).select("route_no").withColumn(
-        "mode", F.lit("all"))
-    # The listed routes are capped, so broadcasting them is bounded by the cap.
-    by_all = req.where(F.col("mode") == "all").select("seq", "mode").join(F.broadcast(first), "mode")
+    # The unfiltered listing is capped, so its route numbers are a bounded list.
+    first = [r["route_no"] for r in routes.where(F.col("route_no").isNotNull()).select("route_no").distinct()
+             .orderBy("route_no").limit(all_cap).collect()]
+    by_all = req.where(F.col("mode") == "all").select(
+        "seq", F.explode(F.array(*[F.lit(x) for x in first]) if first else F.array().cast("array<string>"))
+        .alias("route_no"))
     matched = (by_number.select("seq", "route_no").unionByName(by_stops.select("seq", "route_no"))
                .unionByName(by_all.select("seq", "route_no")))
     return matched.join(req.select("seq", "mode", "window"), "seq")
