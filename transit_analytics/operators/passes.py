@@ -22,7 +22,7 @@ DECIDED_STATUSES = ("active", "rejected")
 
 def distinct_applications(apps: DataFrame) -> DataFrame:
     """Applications submitted twice carry the same id and values; keep one."""
-    return apps.dropDuplicates(["application_id"])
+    return apps.distinct()
 
 
 def validate_applications(apps: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def pass_progress(passes: DataFrame) -> DataFrame:
 
 def valid_pass_events(changes: DataFrame) -> DataFrame:
     """Decision events with a known status, one per ``seq``."""
-    return changes.where(F.col("status").isin(*PASS_STATUSES)).dropDuplicates(["seq"])
+    return changes.where(F.col("status").isin(*PASS_STATUSES)).distinct()
 
 
 def latest_pass_events(changes: DataFrame) -> DataFrame:

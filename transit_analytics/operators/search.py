@@ -17,8 +17,12 @@ from .catalog import route_rows
 
 
 def distinct_requests(search_log: DataFrame) -> DataFrame:
-    """One row per logged search; a repeated ``seq`` is the same search delivered twice."""
-    return search_log.dropDuplicates(["seq"])
+    """One row per logged search.
+
+    A repeated ``seq`` is the same search delivered twice with the same
+    values, so a hash-based ``distinct`` removes it.
+    """
+    return search_log.distinct()
 
 
 def stop_requests(search_log: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def apply_bus_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or work_dir(spark, "apply_bus_changes")
     buses = load_table(spark, data_dir, "buses")
     changes = load_table(spark, data_dir, "bus_changes")
-    write_table(_quarantine_bus_events(changes.dropDuplicates(["seq"]), buses), f"{out}/quarantine")
+    write_table(_quarantine_bus_events(changes.distinct(), buses), f"{out}/quarantine")
     snap = write_table(maintenance.apply_bus_changes(buses, changes), f"{out}/buses")
     return snap.select(*ROUTE_COLUMNS)
 
@@ -105,7 +105,7 @@ def bus_feed_day_counts(events: DataFrame, buses: DataFrame) -> DataFrame:
     later ``changed_at``; the running maximum is computed range-partitioned so
     a chatty vehicle does not land in one task.
     """
-    e = events.dropDuplicates(["seq"])
+    e = events.distinct()
     known = buses.select("registration").distinct().withColumn("_known", F.lit(True))
     e = e.join(known, "registration", "left")
     e = grouped_running_max(e, ["registration"], [F.col("seq")], "changed_at", "_prev_max")

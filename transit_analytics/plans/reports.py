@@ -115,7 +115,7 @@ def normalize_trip_times(spark: SparkSession, data_dir: str):
 
 
 def _distinct_changes(spark, data_dir):
-    return _t(spark, data_dir, "bus_changes", ["seq", "changed_at"]).dropDuplicates(["seq"])
+    return _t(spark, data_dir, "bus_changes", ["seq", "changed_at"]).distinct()
 
 
 def with_local_clock(spark: SparkSession, data_dir: str):
@@ -313,7 +313,7 @@ def route_stop_counts(spark: SparkSession, data_dir: str):
 
 def route_fares(spark: SparkSession, data_dir: str):
     """Whole-route fare of every route row."""
-    r = _t(spark, data_dir, "routes").dropDuplicates(["id"])
+    r = _t(spark, data_dir, "routes").distinct()
     return catalog.route_fares(r)
 
 
