@@ -34,9 +34,16 @@ def lookup_routes(routes: DataFrame, requests: DataFrame, text_col: str = "route
     return q.join(r, "route_no").select("seq", "route_no", "from_stop", "to_stop").distinct()
 
 
-def list_routes(routes: DataFrame) -> DataFrame:
-    """Every distinct route number ranked in code-point order (``10K`` before ``6H``)."""
+def list_routes(routes: DataFrame, limit: int | None = None) -> DataFrame:
+    """Every distinct route number ranked in code-point order (``10K`` before ``6H``).
+
+    With ``limit`` only the first ones are kept, as a top-k that never
+    ranks the whole table.
+    """
     d = routes.where(F.col("route_no").isNotNull()).select("route_no").distinct()
+    if limit is not None:
+        w = Window.orderBy("route_no")
+        return d.orderBy("route_no").limit(limit).withColumn("rank", F.row_number().over(w)).select("route_no", "rank")
     return global_row_number(d, [F.col("route_no")]).select("route_no", "rank")
 
 

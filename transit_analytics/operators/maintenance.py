@@ -66,6 +66,24 @@ def insert_ignore_table(target: DataFrame, batch: DataFrame, table: str) -> Data
                          [F.col("created_at").asc_nulls_last(), F.col("id").asc_nulls_last()])
 
 
+def apply_updates(target: DataFrame, changes: DataFrame, key: Iterable[str], order: Iterable[str],
+                  columns: Iterable[str]) -> DataFrame:
+    """Keyed update: per key and column, the value of the last change (by ``order``) that sets it.
+
+    A NULL in a change means "not set".  Keys absent from ``target`` change
+    nothing and rows without a change keep their values.  Maxima of
+    ``(order..., value)`` are idempotent, so repeated or reordered changes
+    give the same table.
+    """
+    key, order, columns = list(key), list(order), list(columns)
+    aggs = [F.max(F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("value")))).alias(f"_u_{c}")
+            for c in columns]
+    latest = changes.groupBy(*key).agg(*aggs)
+    j = target.join(latest, key, "left")
+    return j.withColumns({c: F.coalesce(F.col(f"_u_{c}.value"), F.col(c)) for c in columns}).drop(
+        *[f"_u_{c}" for c in columns])
+
+
 BUS_CHANGE_COLUMNS = ("status", "seats_occupied", "delay_mins", "current_stop_index", "last_gps_update")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import board, catalog, labels, passes, quality, schedule, search, tracking
+from ..operators import board, catalog, incidents, labels, passes, quality, schedule, search, tracking
 from ..schemas import STORED_TABLES
 from ..sources import load_table, load_tables
 
@@ -391,3 +391,11 @@ def check_references(spark: SparkSession, data_dir: str):
     """Stops, buses and slots whose route number is in no route."""
     t = _stored(spark, data_dir, ("bus_stops", "buses", "timetable"))
     return quality.check_references(t, _t(spark, data_dir, "routes", ["route_no"]))
+
+
+# ------------------------------------------------------------------ incidents
+
+
+def incident_summary(spark: SparkSession, data_dir: str):
+    """Per route and severity: incidents by status, riders on unresolved ones, minutes to resolve."""
+    return incidents.incident_summary(_t(spark, data_dir, "breakdown_cases"))

@@ -52,8 +52,7 @@ def request_routes(routes: DataFrame, stops: DataFrame, search_log: DataFrame, n
     stop_req = req.where(F.col("mode") == "stops").select("seq", "from_t", "to_t")
     by_stops = search.search_journeys(routes, stops, stop_req)
     # The unfiltered listing is capped, so its route numbers are a bounded list.
-    first = [r["route_no"] for r in routes.where(F.col("route_no").isNotNull()).select("route_no").distinct()
-             .orderBy("route_no").limit(all_cap).collect()]
+    first = [r["route_no"] for r in catalog.list_routes(routes, all_cap).collect()]
     by_all = req.where(F.col("mode") == "all").select(
         "seq", F.explode(F.array(*[F.lit(x) for x in first]) if first else F.array().cast("array<string>"))
         .alias("route_no"))
@@ -89,8 +88,13 @@ def route_board(buses: DataFrame, routes: DataFrame, now, windows=(DEFAULT_WINDO
 
 
 def live_board_frame(buses: DataFrame, routes: DataFrame, stops: DataFrame, search_log: DataFrame, now,
-                     bus_type: str | None = None, quick: str | None = None) -> DataFrame:
-    """Board rows for every logged search: request, route and shown bus."""
+                     bus_type: str | None = None, quick: str | None = None,
+                     route_text: str | None = None) -> DataFrame:
+    """Board rows for every logged search: request, route and shown bus.
+
+    The class filter always applies; then the ``seats`` or ``express`` quick
+    filter, or else a route text the numbers must contain (ignoring case).
+    """
     matched = request_routes(routes, stops, search_log)
     rb = route_board(buses, routes, now)
     rows = matched.join(rb, ["route_no", "window"])
@@ -102,17 +106,20 @@ def live_board_frame(buses: DataFrame, routes: DataFrame, stops: DataFrame, sear
         keep = (rows.groupBy("seq", "route_no").agg(F.bool_or(F.coalesce(
             (F.col("status") == "running") & (F.col("pct") < 85), F.lit(False))).alias("_ok")).where("_ok"))
         rows = rows.join(keep.select("seq", "route_no"), ["seq", "route_no"], "left_semi")
+    elif route_text is not None and route_text.strip():
+        rows = rows.where(F.lower("route_no").contains(route_text.strip().lower()))
     return rows.select("seq", "mode", "window", "route_no", "bus_type", "from_stop", "to_stop", "registration",
                        "departure_time", "arrival_time", "status", "fallback", "is_primary", "badge", "departs_in",
                        "pct", "band")
 
 
-def live_board(spark: SparkSession, data_dir: str, now: int = SERVICE_MINUTE) -> DataFrame:
-    """Live board for every logged search at minute ``now``."""
+def live_board(spark: SparkSession, data_dir: str, now: int = SERVICE_MINUTE, bus_type: str | None = None,
+               quick: str | None = None, route_text: str | None = None) -> DataFrame:
+    """Live board for every logged search at minute ``now``, optionally filtered as on the screen."""
     return live_board_frame(
         load_table(spark, data_dir, "buses"), load_table(spark, data_dir, "routes"),
         load_table(spark, data_dir, "bus_stops", ["id", "route_no", "stop_index", "stop_name", "city"]),
-        load_table(spark, data_dir, "search_log"), now)
+        load_table(spark, data_dir, "search_log"), now, bus_type, quick, route_text)
 
 
 # ------------------------------------------------------------------ route tracker

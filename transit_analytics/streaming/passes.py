@@ -11,7 +11,7 @@ from ..sources import load_table, read_stream
 from .sinks import append_batches, latest_per_key, run_available, stream_dir
 
 
-def pass_state_updates(changes: DataFrame, passes: DataFrame) -> DataFrame:
+def pass_state_updates(changes: DataFrame, passes: DataFrame, pass_ids: DataFrame | None = None) -> DataFrame:
     """Streaming aggregate per known pass: newest valid event by (changed_at, seq) and distinct event count.
 
     Repeated events are dropped by ``seq`` before counting (the seen ids are
@@ -19,6 +19,8 @@ def pass_state_updates(changes: DataFrame, passes: DataFrame) -> DataFrame:
     maximum is taken over ``(changed_at, seq)``.
     """
     known = passes.select("pass_id").where(F.col("pass_id").isNotNull()).distinct()
+    if pass_ids is not None:
+        known = known.join(pass_ids.select("pass_id").distinct(), "pass_id", "left_semi")
     valid = (changes.where(F.col("status").isin(*PASS_STATUSES))
              .join(known, "pass_id", "left_semi")
              .dropDuplicates(["seq"]))
@@ -26,11 +28,16 @@ def pass_state_updates(changes: DataFrame, passes: DataFrame) -> DataFrame:
                                         F.count(F.lit(1)).alias("events"))
 
 
-def pass_status_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the pass decision stream to the end of what is available and return each pass's current state."""
+def pass_status_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       pass_ids: DataFrame | None = None) -> DataFrame:
+    """Run the pass decision stream to the end of what is available and return each pass's current state.
+
+    ``pass_ids`` restricts the watched passes (and so the state kept) to a
+    chosen set; by default every pass in the register is watched.
+    """
     out = stream_dir(spark, "pass_status_stream", data_dir, out_dir)
     updates = pass_state_updates(read_stream(spark, data_dir, "pass_changes"),
-                                 load_table(spark, data_dir, "epasses", ["pass_id"]))
+                                 load_table(spark, data_dir, "epasses", ["pass_id"]), pass_ids)
     run_available(updates.writeStream.outputMode("update").foreachBatch(append_batches(f"{out}/updates")),
                   f"{out}/_checkpoint")
     cur = latest_per_key(spark, f"{out}/updates", ["pass_id"])
