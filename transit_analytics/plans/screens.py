@@ -20,6 +20,7 @@ from ..functions.clock import clock12
 from ..functions.text import strip_ws
 from ..operators import board, catalog, schedule, search, tracking
 from ..operators.trips import completed, lit_
+from ..session import checkpoint_root
 from ..sources import load_table
 from .reports import SERVICE_MINUTE
 
@@ -47,6 +48,9 @@ def request_routes(routes: DataFrame, stops: DataFrame, search_log: DataFrame, n
         "mode": F.when(has_text, F.lit("number")).when(both, F.lit("stops")).otherwise(F.lit("all")),
         "window": F.when(both, F.lit(STOP_WINDOW)).otherwise(F.lit(DEFAULT_WINDOW)),
     })
+    # Every branch below reads the requests; materialise them once in the shared checkpoint folder.
+    checkpoint_root(req.sparkSession)
+    req = req.checkpoint(eager=True)
     by_number = search.search_routes_by_number(
         routes, req.where(F.col("mode") == "number").select("seq", F.col("rt").alias("route_text")), number_cap)
     stop_req = req.where(F.col("mode") == "stops").select("seq", "from_t", "to_t")
