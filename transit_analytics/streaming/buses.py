@@ -16,7 +16,7 @@ from ..operators import maintenance, schedule
 from ..sources import load_table, read_stream
 from ..sources.storage import path_exists
 from ..plans.screens import live_board_frame, route_detail_frame
-from .sinks import append_batches, latest_batch, latest_per_key, run_available, stream_dir
+from .sinks import SnapshotSink, latest_batch, run_available, stream_dir
 
 COLUMNS = maintenance.BUS_CHANGE_COLUMNS
 
@@ -63,11 +63,12 @@ def bus_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = stream_dir(spark, "bus_state_stream", data_dir, out_dir)
     feed = read_stream(spark, data_dir, "bus_changes")
     updates = bus_state_updates(feed, _known(spark, data_dir))
-    run_available(updates.writeStream.outputMode("update").foreachBatch(append_batches(f"{out}/updates")),
-                  f"{out}/_checkpoint")
+    state = SnapshotSink(spark, f"{out}/state", ["registration"])
+    run_available(updates.writeStream.outputMode("update").foreachBatch(state), f"{out}/_checkpoint")
     _quarantine(spark, data_dir, out)
     buses = load_table(spark, data_dir, "buses")
-    cur = current_buses(buses, latest_per_key(spark, f"{out}/updates", ["registration"]))
+    latest = state.latest()
+    cur = buses if latest is None else current_buses(buses, latest)
     return cur.select("registration", *COLUMNS)
 
 
@@ -79,15 +80,15 @@ def local_minute(ts: F.Column) -> F.Column:
 def _screen_stream(spark: SparkSession, data_dir: str, job: str, build, out_dir: str | None) -> DataFrame:
     """Keep a screen current: per micro-batch, refresh the bus snapshot and rebuild the screen at the feed's clock."""
     out = stream_dir(spark, job, data_dir, out_dir)
-    updates_path = f"{out}/updates"
+    state = SnapshotSink(spark, f"{out}/state", ["registration"])
     buses = load_table(spark, data_dir, "buses")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        append_batches(updates_path)(batch, batch_id)
+        state(batch, batch_id)
         clock = batch.agg(F.max("seen_at").alias("t")).select(local_minute(F.col("t")).alias("m")).first()
         if clock is None or clock["m"] is None:
             return
-        cur = current_buses(buses, latest_per_key(spark, updates_path, ["registration"]))
+        cur = current_buses(buses, state.version(batch_id))
         screen = build(cur, int(clock["m"])).withColumns({"tick": F.lit(int(clock["m"])),
                                                            "batch_id": F.lit(batch_id).cast("long")})
         screen.write.mode("append").parquet(f"{out}/screen")

@@ -42,3 +42,43 @@ def run_available(writer, checkpoint: str) -> None:
     """Process everything available now and stop, resuming from ``checkpoint``."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
+
+
+def _batch_ids(spark: SparkSession, root: str) -> list[int]:
+    """Committed version ids under ``root`` (folders ``batch_id=N`` holding a success marker)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+class SnapshotSink:
+    """A ``foreachBatch`` sink keeping a keyed table as one version per micro-batch.
+
+    Each batch's rows replace the previous version's rows with the same key;
+    the result is written as version ``batch_id``.  A retried batch appends the
+    same rows to its own version again, so readers drop exact repeats by key.
+    Each batch costs the size of the table, not of the history.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+        self.spark, self.root, self.keys = spark, root, list(keys)
+
+    def version(self, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/batch_id={batch_id}").dropDuplicates(self.keys)
+
+    def latest(self, below: int | None = None) -> DataFrame | None:
+        ids = [i for i in _batch_ids(self.spark, self.root) if below is None or i < below]
+        return self.version(ids[-1]) if ids else None
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        prev = self.latest(below=batch_id)
+        cur = batch if prev is None else prev.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
+        cur.write.mode("append").parquet(f"{self.root}/batch_id={batch_id}")
