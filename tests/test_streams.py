@@ -85,3 +85,63 @@ def test_stream_restart_and_replay(spark, name):
     assert resumed == want
     assert again == want
     assert fresh == want
+
+
+def _local_minute(ts):
+    import datetime as dt
+    local = ts.replace(tzinfo=dt.timezone.utc).astimezone(dt.timezone(dt.timedelta(hours=5, minutes=30)))
+    return local.hour * 60 + local.minute
+
+
+@pytest.mark.parametrize("screen", ["live_board_stream", "route_detail_stream"])
+def test_live_screens_equal_the_batch_screen_at_the_feed_clock(spark, screen):
+    from pyspark.sql import functions as F
+
+    from transit_analytics.plans import screens
+
+    src = data_dir("sf0.01")
+    work = tempfile.mkdtemp(prefix="transit-screen-test-")
+    folder = os.path.join(work, "data")
+    os.makedirs(folder)
+    files = _split_feed(src, folder, "bus_changes", ("buses", "routes", "bus_stops", "search_log"))
+    for f in files:
+        _publish(f)
+    job = getattr(bus_streams, screen)
+    got = job(spark, folder, out_dir=os.path.join(work, "out"))
+    buses = load_table(spark, src, "buses")
+    changes = load_table(spark, src, "bus_changes")
+    valid = changes.join(buses.select("registration"), "registration", "left_semi").where(
+        maintenance.bus_event_problem().isNull())
+    now = _local_minute(valid.agg(F.max("changed_at")).first()[0])
+    snapshot = maintenance.apply_bus_changes(buses, changes)
+    if screen == "live_board_stream":
+        want = screens.live_board_frame(snapshot, load_table(spark, src, "routes"),
+                                        load_table(spark, src, "bus_stops"), load_table(spark, src, "search_log"), now)
+    else:
+        want = screens.route_detail_frame(snapshot, load_table(spark, src, "routes"),
+                                          load_table(spark, src, "bus_stops"), now)
+    assert set(got.select("tick").distinct().collect()[0]) == {now}
+    assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
+
+
+def test_slot_states_follow_the_feed_clock_across_restarts(spark):
+    from pyspark.sql import functions as F
+
+    from transit_analytics.operators import schedule
+
+    src = data_dir("sf0.01")
+    work = tempfile.mkdtemp(prefix="transit-slot-test-")
+    folder = os.path.join(work, "data")
+    os.makedirs(folder)
+    files = _split_feed(src, folder, "bus_changes", ("buses", "routes", "timetable"))
+    out = os.path.join(work, "out")
+    _publish(files[1])
+    bus_streams.slot_state_stream(spark, folder, out_dir=out)
+    _publish(files[0])
+    _publish(files[2])
+    got = bus_streams.slot_state_stream(spark, folder, out_dir=out)
+    now = _local_minute(load_table(spark, src, "bus_changes").agg(F.max("changed_at")).first()[0])
+    slots = schedule.day_schedule(load_table(spark, src, "routes"), load_table(spark, src, "buses"),
+                                  load_table(spark, src, "timetable"))
+    want = schedule.slot_states(slots, now).select("slot_id", "route_no", "state", "text")
+    assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)

@@ -230,3 +230,26 @@ def test_fares_by_class_and_air_conditioning(spark):
                                 route("C", bus_type="other", ac=None, km="11.25")])
     got = sorted(one(catalog.route_fares(r), "route_no", "total"))
     assert got == [("A", 55), ("B", 108), ("C", 33)]
+
+
+def test_defaults_fill_only_omitted_columns(spark):
+    import decimal
+
+    payload = spark.createDataFrame(
+        [("Stop A", "R1", 1, None, decimal.Decimal("17.1"), decimal.Decimal("83.2")),
+         ("Stop A", "R1", 1, "Gate", decimal.Decimal("17.1"), decimal.Decimal("83.2"))],
+        "stop_name string, route_no string, stop_index int, landmark string, latitude decimal(9,6), "
+        "longitude decimal(9,6)")
+    at = dt.datetime(2026, 1, 1, 9)
+    rows = maintenance.apply_defaults(payload, "bus_stops", as_of=at).collect()
+    assert [(r.city, r.district, r.landmark, r.created_at) for r in rows] == [
+        ("Visakhapatnam", "Visakhapatnam", None, at), ("Visakhapatnam", "Visakhapatnam", "Gate", at)]
+    assert len({r.id for r in rows}) == 2 and all(r.id for r in rows)
+    again = maintenance.apply_defaults(payload.drop("landmark"), "bus_stops", as_of=at).collect()
+    assert all(r.landmark is None for r in again)
+    buses = maintenance.apply_defaults(
+        spark.createDataFrame([("B1", "R1", "06:00", "07:00", None)],
+                              "registration string, route_no string, departure_time string, arrival_time string, "
+                              "status string"), "buses", as_of=at).collect()[0]
+    assert (buses.status, buses.seats_occupied, buses.delay_mins, buses.current_stop_index, buses.last_gps_update) == (
+        None, 0, 0, 1, at)

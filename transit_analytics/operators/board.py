@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import hours_minutes
 from .catalog import route_rows
-from .trips import completed, lit_, mid_trip, relevant, sticky, with_trip_minutes
+from .trips import completed, lit_, mid_trip, relevant, with_trip_minutes
 
 # Occupancy bands of the board, by rounded percentage.
 BOARD_BANDS = ((85, "Almost Full"), (60, "Filling Up"))
@@ -139,6 +139,3 @@ def trip_status(buses: DataFrame, now) -> DataFrame:
              .otherwise(F.col("departs_in")))
     return b.withColumn("badge", F.when(F.col("departs_in").isNotNull(), badge))
 
-
-__all__ = ["relevant_buses", "display_buses", "measured_load", "board_band", "measured_occupancy", "filter_board",
-           "primary_bus", "fleet_preview", "nest_fleet", "board_summary", "trip_status", "departs_in", "sticky"]

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import contains_match, strip_ws
-from .catalog import route_rows
 
 
 def distinct_requests(search_log: DataFrame) -> DataFrame:

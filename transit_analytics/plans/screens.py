@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.clock import clock12
+from ..functions.clock import clock12, hhmm
 from ..functions.text import strip_ws
 from ..operators import board, catalog, schedule, search, tracking
 from ..operators.trips import completed, lit_
@@ -155,7 +155,7 @@ def route_detail_frame(buses: DataFrame, routes: DataFrame, stops: DataFrame, no
           .join(counts.select("route_no", "n", "last_index"), "route_no", "left")
           .withColumns({"n": F.coalesce("n", F.lit(tracking.ASSUMED_STOPS)).cast("long"),
                         "position": F.coalesce("position", F.lit(1)),
-                        "pct": F.coalesce("pct", F.lit(0))}))
+                        "pct": F.when(F.col("registration").isNull(), F.lit(0)).otherwise(F.col("pct"))}))
     rt = rt.withColumn("seats_left", (F.col("capacity") - F.floor(F.col("pct") / 100 * F.col("capacity") + 0.5))
                        .cast("int"))
     s = stops.select(F.col("id").alias("stop_id"), "route_no", "stop_index", "stop_name")
@@ -163,7 +163,6 @@ def route_detail_frame(buses: DataFrame, routes: DataFrame, stops: DataFrame, no
     minute = F.when(F.col("registration").isNotNull() & F.col("stop_id").isNotNull(),
                     tracking.scheduled_minute(F.col("stop_index"), F.col("n")))
     j = j.withColumn("minute", minute)
-    from ..functions.clock import hhmm
     time_text = (F.when(F.col("stop_id").isNull(), F.lit(None))
                  .when(F.col("registration").isNull(), F.lit("--:--"))
                  .when(F.col("n") <= 1, hhmm("dep")).otherwise(hhmm("minute")))

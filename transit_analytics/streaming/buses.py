@@ -85,10 +85,12 @@ def _screen_stream(spark: SparkSession, data_dir: str, job: str, build, out_dir:
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         state(batch, batch_id)
-        clock = batch.agg(F.max("seen_at").alias("t")).select(local_minute(F.col("t")).alias("m")).first()
+        snapshot = state.version(batch_id)
+        # The clock is the newest event seen for any vehicle, so it never moves back.
+        clock = snapshot.agg(F.max("seen_at").alias("t")).select(local_minute(F.col("t")).alias("m")).first()
         if clock is None or clock["m"] is None:
             return
-        cur = current_buses(buses, state.version(batch_id))
+        cur = current_buses(buses, snapshot)
         screen = build(cur, int(clock["m"])).withColumns({"tick": F.lit(int(clock["m"])),
                                                            "batch_id": F.lit(batch_id).cast("long")})
         screen.write.mode("append").parquet(f"{out}/screen")
@@ -127,8 +129,17 @@ def slot_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     slots = schedule.day_schedule(load_table(spark, data_dir, "routes"), load_table(spark, data_dir, "buses"),
                                   load_table(spark, data_dir, "timetable"))
 
+    ticks = f"{out}/ticks"
+
     def tick(batch: DataFrame, batch_id: int) -> None:
-        clock = batch.agg(F.max("changed_at").alias("t")).select(local_minute(F.col("t")).alias("m")).first()
+        # The clock is the newest event time seen so far, kept in a one-row-per-batch log.
+        seen = batch.agg(F.max("changed_at").alias("t"))
+        if path_exists(spark, ticks):
+            seen = seen.unionByName(spark.read.parquet(ticks).select("t"))
+        latest = seen.agg(F.max("t").alias("t"))
+        latest.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(ticks)
+        clock = spark.read.parquet(ticks).where(F.col("batch_id") == batch_id).select(
+            local_minute(F.max("t")).alias("m")).first()
         if clock is None or clock["m"] is None:
             return
         now = int(clock["m"])
