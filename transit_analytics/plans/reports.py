@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ranking import grouped_row_number
-from ..operators import board, catalog, incidents, labels, passes, quality, schedule, search, tracking
+from ..operators import board, catalog, feed, incidents, labels, passes, quality, schedule, search, tracking
 from ..schemas import STORED_TABLES
 from ..sources import load_table
 
@@ -399,3 +399,9 @@ def check_references(spark: SparkSession, data_dir: str):
 def incident_summary(spark: SparkSession, data_dir: str):
     """Per route and severity: incidents by status, riders on unresolved ones, minutes to resolve."""
     return incidents.incident_summary(_t(spark, data_dir, "breakdown_cases"))
+
+
+def fleet_status_by_hour(spark: SparkSession, data_dir: str):
+    """Per route, local date and hour, and reported status: valid events and vehicles reporting it."""
+    return feed.fleet_status_by_hour(_t(spark, data_dir, "bus_changes"),
+                                     _t(spark, data_dir, "buses", ["registration", "route_no"]))
