@@ -21,9 +21,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "transit-analytics") -> SparkSession:
-    """A local session for development and tests; clusters configure their own."""
-    builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
+def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "transit-analytics",
+                  driver_memory: str = "8g") -> SparkSession:
+    """A local session for development and tests; clusters configure their own.
+
+    In local mode every task runs in the driver JVM, so its heap is the only
+    memory setting that matters.
+    """
+    builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
+               .config("spark.driver.memory", driver_memory))
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
