@@ -145,3 +145,20 @@ def test_slot_states_follow_the_feed_clock_across_restarts(spark):
                                   load_table(spark, src, "timetable"))
     want = schedule.slot_states(slots, now).select("slot_id", "route_no", "state", "text")
     assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
+
+
+def test_a_feed_landing_folder_is_streamed_file_by_file(spark):
+    src = data_dir("sf0.01")
+    work = tempfile.mkdtemp(prefix="transit-landing-test-")
+    folder = os.path.join(work, "data")
+    landing = os.path.join(folder, "pass_changes.parquet")
+    os.makedirs(landing)
+    shutil.copy(os.path.join(src, "epasses.parquet"), os.path.join(folder, "epasses.parquet"))
+    table = pq.read_table(os.path.join(src, "pass_changes.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(landing, "part-0.parquet"))
+    out = os.path.join(work, "out")
+    pass_streams.pass_status_stream(spark, folder, out_dir=out)
+    pq.write_table(table.slice(half), os.path.join(landing, "part-1.parquet"))
+    got = rows_of_spark(pass_streams.pass_status_stream(spark, folder, out_dir=out))
+    assert got == rows_of_spark(_batch_answer(spark, "pass_status_stream", src))

@@ -61,17 +61,28 @@ def load_tables(spark: SparkSession, data_dir: str) -> NetworkTables:
     return NetworkTables(spark, data_dir)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_stream(spark: SparkSession, data_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a stream of new files, with its declared schema.
 
-    The folder is watched for files named like the table, so a feed that lands
-    new ``<table>*.parquet`` files is picked up batch by batch.
+    When ``<table>.parquet`` is a folder (a landing zone), every new file in
+    it is picked up; otherwise the data folder is watched for files named
+    ``<table>*.parquet``, so a feed that drops numbered files next to the
+    other tables is read batch by batch.
     """
-    reader = (spark.readStream.schema(SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    folder = table_path(data_dir, table)
+    if _is_dir(spark, folder):
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(data_dir)
 
 
 def write_table(rows: DataFrame, path: str, mode: str = "errorifexists", partition_by: Iterable[str] | None = None,
