@@ -90,7 +90,7 @@ def route_stop_counts(routes: DataFrame, stops: DataFrame, assumed: int = 5) ->
                     F.col("_n").isNotNull().alias("has_stops")))
 
 
-def stop_counts(stops: DataFrame, assumed: int = 5) -> DataFrame:
+def stop_counts(stops: DataFrame) -> DataFrame:
     """Stop rows per route number and the route's last stop index (for bus-side joins)."""
     return stops.groupBy("route_no").agg(F.count(F.lit(1)).alias("n"), F.max("stop_index").alias("last_index"))
 

@@ -21,7 +21,7 @@ from ..session import work_dir
 from ..sources import load_table, read_stream, write_table
 from ..sources.storage import read_or_empty, stable_dir
 
-ROUTE_COLUMNS = ("registration", "route_no", "status", "seats_occupied", "delay_mins", "current_stop_index",
+SNAPSHOT_COLUMNS = ("registration", "route_no", "status", "seats_occupied", "delay_mins", "current_stop_index",
                  "last_gps_update")
 
 
@@ -58,7 +58,7 @@ def apply_bus_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
     changes = load_table(spark, data_dir, "bus_changes")
     write_table(_quarantine_bus_events(changes.distinct(), buses), f"{out}/quarantine")
     snap = write_table(maintenance.apply_bus_changes(buses, changes), f"{out}/buses")
-    return snap.select(*ROUTE_COLUMNS)
+    return snap.select(*SNAPSHOT_COLUMNS)
 
 
 def apply_pass_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,6 +65,3 @@ def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """
     return f"{checkpoint_root(spark)}/transit-work/{job}/{run_id or uuid.uuid4().hex}"
 
-
-def env_cores(default: str = "*") -> str:
-    return os.environ.get("BENCH_CPUS", default)
