@@ -131,6 +131,14 @@ def _pair_keys(requests: DataFrame) -> DataFrame:
     return requests.select("from_t", "to_t").distinct()
 
 
+def _pair_roles(pairs: DataFrame, first: str = "from_t", second: str = "to_t") -> DataFrame:
+    """Each pair twice: once with its first text (role 0) and once with its second (role 1) as ``term``."""
+    return pairs.select("from_t", "to_t", F.explode(F.array(
+        F.struct(F.lit(0).alias("role"), F.col(first).alias("term")),
+        F.struct(F.lit(1).alias("role"), F.col(second).alias("term")))).alias("_r")).select(
+        "from_t", "to_t", "_r.role", "_r.term")
+
+
 def direct_pairs(stops: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per distinct ``(from_t, to_t)``: routes whose first origin match precedes the last destination match."""
     terms = pairs.select(F.col("from_t").alias("term")).unionByName(pairs.select(F.col("to_t").alias("term"))).distinct()
@@ -150,21 +158,24 @@ def endpoint_pairs(routes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per distinct ``(from_t, to_t)``: routes whose termini contain the two texts, either way round.
 
     Texts and names compare trimmed and lower-cased as literal substrings.
+    Each text of a pair is matched to terminus names in one join; the four
+    text-terminus facts are then combined per pair and route.
     """
-    p = pairs.select("from_t", "to_t", F.lower("from_t").alias("a"), F.lower("to_t").alias("b"))
-    ends = (routes.where(F.col("route_no").isNotNull())
-            .select("route_no", F.lower(strip_ws("from_stop")).alias("fk"), F.lower(strip_ws("to_stop")).alias("tk"))
-            .distinct())
-    terms = p.select(F.col("a").alias("tkey")).unionByName(p.select(F.col("b").alias("tkey")))
-    names = ends.select(F.col("fk").alias("nkey")).unionByName(ends.select(F.col("tk").alias("nkey")))
-    m = contains_match(terms, "tkey", names, "nkey", wildcards=False)
-
-    def one_way(first: str, second: str) -> DataFrame:
-        m1 = m.select(F.col("tkey").alias(first), F.col("nkey").alias("fk"))
-        m2 = m.select(F.col("tkey").alias(second), F.col("nkey").alias("tk"))
-        return p.join(m1, first).join(ends, "fk").join(m2, [second, "tk"]).select("from_t", "to_t", "route_no")
-
-    return one_way("a", "b").unionByName(one_way("b", "a")).distinct()
+    roles = _pair_roles(pairs).withColumn("tkey", F.lower("term"))
+    r = routes.where(F.col("route_no").isNotNull())
+    ends = (r.select("route_no", F.explode(F.array(
+        F.struct(F.lit(0).alias("end"), F.lower(strip_ws("from_stop")).alias("nkey")),
+        F.struct(F.lit(1).alias("end"), F.lower(strip_ws("to_stop")).alias("nkey")))).alias("_e"))
+        .select("route_no", "_e.end", "_e.nkey").distinct())
+    m = contains_match(roles.select("tkey"), "tkey", ends.select("nkey"), "nkey", wildcards=False)
+    facts = roles.join(m, "tkey").join(ends, "nkey")
+
+    def has(role: int, end: int):
+        return F.bool_or((F.col("role") == role) & (F.col("end") == end))
+
+    g = facts.groupBy("from_t", "to_t", "route_no").agg(
+        ((has(0, 0) & has(1, 1)) | (has(1, 0) & has(0, 1))).alias("ok"))
+    return g.where("ok").select("from_t", "to_t", "route_no")
 
 
 def endpoint_routes(routes: DataFrame, requests: DataFrame) -> DataFrame:
