@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.ranking import grouped_row_number
 from ..operators import board, catalog, feed, incidents, labels, passes, quality, schedule, search, tracking
 from ..schemas import STORED_TABLES
+from ..session import checkpoint_root
 from ..sources import load_table
 
 SERVICE_MINUTE = 6 * 60 + 20
@@ -277,8 +278,10 @@ def endpoint_routes(spark: SparkSession, data_dir: str):
 
 def search_journeys(spark: SparkSession, data_dir: str):
     """Stop-to-stop search over all logged requests."""
-    return search.search_journeys(_t(spark, data_dir, "routes"), _stops(spark, data_dir),
-                                  _stop_requests(spark, data_dir))
+    checkpoint_root(spark)
+    # The requests feed both the distinct text pairs and the final join; materialise them once.
+    requests = _stop_requests(spark, data_dir).checkpoint(eager=True)
+    return search.search_journeys(_t(spark, data_dir, "routes"), _stops(spark, data_dir), requests)
 
 
 def suggest_stops(spark: SparkSession, data_dir: str, limit: int = 6):
