@@ -28,3 +28,24 @@ def incident_summary(incidents: DataFrame) -> DataFrame:
         F.count_if(unresolved & ~F.coalesce(F.col("recovery_sent"), F.lit(False))).alias("awaiting_recovery"),
         F.avg(F.when(closed, minutes)).alias("mean_minutes_to_resolve"),
     )
+
+
+def open_incidents(incidents: DataFrame, buses_now: DataFrame, routes: DataFrame) -> DataFrame:
+    """Unresolved incidents with the vehicle's current status, load and own route.
+
+    ``buses_now`` is the bus snapshot after the change feed.  The route an
+    incident names need not be the vehicle's, so both are returned, with
+    flags for an unknown vehicle or route.
+    """
+    known_routes = routes.where(F.col("route_no").isNotNull()).select("route_no").distinct().withColumn(
+        "route_known", F.lit(True))
+    v = buses_now.select(F.col("registration").alias("bus_registration"), F.col("route_no").alias("vehicle_route"),
+                         F.col("status").alias("vehicle_status"), F.col("seats_occupied").alias("vehicle_seats"),
+                         F.lit(True).alias("vehicle_known"))
+    i = incidents.distinct().where(F.coalesce(F.col("status").isin(*UNRESOLVED), F.lit(False)))
+    return (i.join(v, "bus_registration", "left").join(known_routes, "route_no", "left")
+            .select("incident_id", "route_no", "bus_registration", "severity", "status", "reported_at",
+                    "passengers_on_board", "vehicle_route", "vehicle_status", "vehicle_seats",
+                    F.coalesce("vehicle_known", F.lit(False)).alias("vehicle_known"),
+                    F.coalesce("route_known", F.lit(False)).alias("route_known"),
+                    F.coalesce(F.col("vehicle_route") == F.col("route_no"), F.lit(False)).alias("on_own_route")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ranking import grouped_row_number
-from ..operators import board, catalog, feed, incidents, labels, passes, quality, schedule, search, tracking
+from ..operators import board, catalog, feed, incidents, labels, maintenance, passes, quality, schedule, search, tracking
 from ..schemas import STORED_TABLES
 from ..session import checkpoint_root
 from ..sources import load_table
@@ -408,3 +408,10 @@ def fleet_status_by_hour(spark: SparkSession, data_dir: str):
     """Per route, local date and hour, and reported status: valid events and vehicles reporting it."""
     return feed.fleet_status_by_hour(_t(spark, data_dir, "bus_changes"),
                                      _t(spark, data_dir, "buses", ["registration", "route_no"]))
+
+
+def open_incidents(spark: SparkSession, data_dir: str):
+    """Unresolved incidents with the vehicle's status after the change feed, and its own route."""
+    buses_now = maintenance.apply_bus_changes(_t(spark, data_dir, "buses"), _t(spark, data_dir, "bus_changes"))
+    return incidents.open_incidents(_t(spark, data_dir, "breakdown_cases"), buses_now,
+                                    _t(spark, data_dir, "routes", ["route_no"]))
