@@ -162,3 +162,17 @@ def test_a_feed_landing_folder_is_streamed_file_by_file(spark):
     pq.write_table(table.slice(half), os.path.join(landing, "part-1.parquet"))
     got = rows_of_spark(pass_streams.pass_status_stream(spark, folder, out_dir=out))
     assert got == rows_of_spark(_batch_answer(spark, "pass_status_stream", src))
+
+
+def test_continuous_run_reaches_the_batch_answer(spark):
+    src = data_dir("sf0.01")
+    work = tempfile.mkdtemp(prefix="transit-continuous-test-")
+    queries = pass_streams.start_pass_status(spark, src, out_dir=work, trigger="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    got = rows_of_spark(pass_streams.current_pass_status(spark, src, out_dir=work))
+    assert got == rows_of_spark(_batch_answer(spark, "pass_status_stream", src))

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.clock import local_wall_clock
 from ..operators import maintenance, schedule
 from ..sources import load_table, read_stream
 from ..sources.storage import path_exists
 from ..plans.screens import live_board_frame, route_detail_frame
-from .sinks import SnapshotSink, latest_batch, run_available, stream_dir
+from .sinks import SnapshotSink, latest_batch, run_to_end, start, stream_dir
 
 COLUMNS = maintenance.BUS_CHANGE_COLUMNS
 
@@ -47,11 +48,30 @@ def current_buses(buses: DataFrame, latest: DataFrame) -> DataFrame:
     return maintenance.merge_bus_values(buses, latest.select("registration", *COLUMNS))
 
 
-def _quarantine(spark: SparkSession, data_dir: str, out: str) -> None:
+def _start_quarantine(spark: SparkSession, data_dir: str, out: str, trigger: str | None) -> StreamingQuery:
     feed = read_stream(spark, data_dir, "bus_changes")
     bad = ignored_bus_events(feed, _known(spark, data_dir))
-    run_available(bad.writeStream.format("parquet").option("path", f"{out}/quarantine"),
-                  f"{out}/_checkpoint_quarantine")
+    return start(bad.writeStream.format("parquet").option("path", f"{out}/quarantine"),
+                 f"{out}/_checkpoint_quarantine", trigger)
+
+
+def start_bus_state(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    trigger: str | None = None) -> list[StreamingQuery]:
+    """Start the snapshot upsert and, on the same feed, the quarantine of ignored events with their reason."""
+    out = stream_dir(spark, "bus_state_stream", data_dir, out_dir)
+    updates = bus_state_updates(read_stream(spark, data_dir, "bus_changes"), _known(spark, data_dir))
+    state = SnapshotSink(spark, f"{out}/state", ["registration"])
+    return [start(updates.writeStream.outputMode("update").foreachBatch(state), f"{out}/_checkpoint", trigger),
+            _start_quarantine(spark, data_dir, out, trigger)]
+
+
+def current_bus_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The bus snapshot: stored buses overlaid with the newest valid values from the feed."""
+    out = stream_dir(spark, "bus_state_stream", data_dir, out_dir)
+    buses = load_table(spark, data_dir, "buses")
+    latest = SnapshotSink(spark, f"{out}/state", ["registration"]).latest()
+    cur = buses if latest is None else current_buses(buses, latest)
+    return cur.select("registration", *COLUMNS)
 
 
 def bus_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,16 +80,8 @@ def bus_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Ignored events (invalid values, unknown vehicles) are written to a
     quarantine with their reason by a second query on the same feed.
     """
-    out = stream_dir(spark, "bus_state_stream", data_dir, out_dir)
-    feed = read_stream(spark, data_dir, "bus_changes")
-    updates = bus_state_updates(feed, _known(spark, data_dir))
-    state = SnapshotSink(spark, f"{out}/state", ["registration"])
-    run_available(updates.writeStream.outputMode("update").foreachBatch(state), f"{out}/_checkpoint")
-    _quarantine(spark, data_dir, out)
-    buses = load_table(spark, data_dir, "buses")
-    latest = state.latest()
-    cur = buses if latest is None else current_buses(buses, latest)
-    return cur.select("registration", *COLUMNS)
+    run_to_end(start_bus_state(spark, data_dir, out_dir))
+    return current_bus_state(spark, data_dir, out_dir)
 
 
 def local_minute(ts: F.Column) -> F.Column:
@@ -77,8 +89,13 @@ def local_minute(ts: F.Column) -> F.Column:
     return F.hour(local) * 60 + F.minute(local)
 
 
-def _screen_stream(spark: SparkSession, data_dir: str, job: str, build, out_dir: str | None) -> DataFrame:
-    """Keep a screen current: per micro-batch, refresh the bus snapshot and rebuild the screen at the feed's clock."""
+def start_screen(spark: SparkSession, data_dir: str, job: str, build, out_dir: str | None = None,
+                 trigger: str | None = None) -> list[StreamingQuery]:
+    """Keep a screen current: per micro-batch, refresh the bus snapshot and rebuild the screen at the feed's clock.
+
+    ``build(buses, now)`` returns the screen for a bus snapshot and a local
+    minute; each rebuilt screen is appended tagged with its batch id and tick.
+    """
     out = stream_dir(spark, job, data_dir, out_dir)
     state = SnapshotSink(spark, f"{out}/state", ["registration"])
     buses = load_table(spark, data_dir, "buses")
@@ -90,45 +107,71 @@ def _screen_stream(spark: SparkSession, data_dir: str, job: str, build, out_dir:
         clock = snapshot.agg(F.max("seen_at").alias("t")).select(local_minute(F.col("t")).alias("m")).first()
         if clock is None or clock["m"] is None:
             return
-        cur = current_buses(buses, snapshot)
-        screen = build(cur, int(clock["m"])).withColumns({"tick": F.lit(int(clock["m"])),
-                                                           "batch_id": F.lit(batch_id).cast("long")})
+        now = int(clock["m"])
+        screen = build(current_buses(buses, snapshot), now).withColumns(
+            {"tick": F.lit(now), "batch_id": F.lit(batch_id).cast("long")})
         screen.write.mode("append").parquet(f"{out}/screen")
 
     updates = bus_state_updates(read_stream(spark, data_dir, "bus_changes"), _known(spark, data_dir))
-    run_available(updates.writeStream.outputMode("update").foreachBatch(refresh), f"{out}/_checkpoint")
+    return [start(updates.writeStream.outputMode("update").foreachBatch(refresh), f"{out}/_checkpoint", trigger)]
+
+
+def current_screen(spark: SparkSession, data_dir: str, job: str, build, out_dir: str | None = None) -> DataFrame:
+    """The newest rebuilt screen; before any event, the screen of the stored buses at minute 0 without rows."""
+    out = stream_dir(spark, job, data_dir, out_dir)
     if not path_exists(spark, f"{out}/screen"):
-        return build(buses, None).limit(0).withColumns({"tick": F.lit(None).cast("int"),
-                                                        "batch_id": F.lit(None).cast("long")})
+        empty = build(load_table(spark, data_dir, "buses"), 0).limit(0)
+        return empty.withColumns({"tick": F.lit(None).cast("int"), "batch_id": F.lit(None).cast("long")})
     return latest_batch(spark, f"{out}/screen")
 
 
-def live_board_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep every logged search's live board current as buses change and the feed's clock advances."""
+def _board_builder(spark: SparkSession, data_dir: str):
     routes = load_table(spark, data_dir, "routes")
     stops = load_table(spark, data_dir, "bus_stops", ["id", "route_no", "stop_index", "stop_name", "city"])
     log = load_table(spark, data_dir, "search_log")
-    return _screen_stream(spark, data_dir, "live_board_stream",
-                          lambda b, now: live_board_frame(b, routes, stops, log, now if now is not None else 0),
-                          out_dir)
+    return lambda buses, now: live_board_frame(buses, routes, stops, log, now)
+
+
+def _tracker_builder(spark: SparkSession, data_dir: str, pinned: DataFrame | None):
+    routes = load_table(spark, data_dir, "routes")
+    stops = load_table(spark, data_dir, "bus_stops")
+    return lambda buses, now: route_detail_frame(buses, routes, stops, now, pinned)
+
+
+def start_live_board(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     trigger: str | None = None) -> list[StreamingQuery]:
+    """Start keeping every logged search's live board current."""
+    return start_screen(spark, data_dir, "live_board_stream", _board_builder(spark, data_dir), out_dir, trigger)
+
+
+def live_board_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep every logged search's live board current as buses change and the feed's clock advances."""
+    build = _board_builder(spark, data_dir)
+    run_to_end(start_screen(spark, data_dir, "live_board_stream", build, out_dir))
+    return current_screen(spark, data_dir, "live_board_stream", build, out_dir)
+
+
+def start_route_detail(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       pinned: DataFrame | None = None, trigger: str | None = None) -> list[StreamingQuery]:
+    """Start keeping every route's tracker current; the tracked bus is chosen again each batch unless pinned."""
+    return start_screen(spark, data_dir, "route_detail_stream", _tracker_builder(spark, data_dir, pinned), out_dir,
+                        trigger)
 
 
 def route_detail_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         pinned: DataFrame | None = None) -> DataFrame:
     """Keep every route's tracker current; the tracked bus is chosen again each batch unless pinned."""
-    routes = load_table(spark, data_dir, "routes")
-    stops = load_table(spark, data_dir, "bus_stops")
-    return _screen_stream(spark, data_dir, "route_detail_stream",
-                          lambda b, now: route_detail_frame(b, routes, stops, now if now is not None else 0, pinned),
-                          out_dir)
+    build = _tracker_builder(spark, data_dir, pinned)
+    run_to_end(start_screen(spark, data_dir, "route_detail_stream", build, out_dir))
+    return current_screen(spark, data_dir, "route_detail_stream", build, out_dir)
 
 
-def slot_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reclassify the fixed day schedule at each tick of the vehicle feed's local clock."""
+def start_slot_states(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      trigger: str | None = None) -> list[StreamingQuery]:
+    """Start reclassifying the fixed day schedule at each tick of the vehicle feed's local clock."""
     out = stream_dir(spark, "slot_state_stream", data_dir, out_dir)
     slots = schedule.day_schedule(load_table(spark, data_dir, "routes"), load_table(spark, data_dir, "buses"),
                                   load_table(spark, data_dir, "timetable"))
-
     ticks = f"{out}/ticks"
 
     def tick(batch: DataFrame, batch_id: int) -> None:
@@ -148,5 +191,16 @@ def slot_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
             "append").parquet(f"{out}/states")
 
     feed = read_stream(spark, data_dir, "bus_changes").select("changed_at")
-    run_available(feed.writeStream.foreachBatch(tick), f"{out}/_checkpoint")
+    return [start(feed.writeStream.foreachBatch(tick), f"{out}/_checkpoint", trigger)]
+
+
+def current_slot_states(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Slot states at the newest tick."""
+    out = stream_dir(spark, "slot_state_stream", data_dir, out_dir)
     return latest_batch(spark, f"{out}/states")
+
+
+def slot_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reclassify the fixed day schedule at each tick of the vehicle feed's local clock."""
+    run_to_end(start_slot_states(spark, data_dir, out_dir))
+    return current_slot_states(spark, data_dir, out_dir)

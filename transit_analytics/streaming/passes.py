@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.passes import DECIDED_STATUSES
 from ..schemas import PASS_STATUSES
 from ..sources import load_table, read_stream
-from .sinks import append_batches, latest_per_key, run_available, stream_dir
+from .sinks import append_batches, latest_per_key, run_to_end, start, stream_dir
 
 
 def pass_state_updates(changes: DataFrame, passes: DataFrame, pass_ids: DataFrame | None = None) -> DataFrame:
@@ -28,19 +29,30 @@ def pass_state_updates(changes: DataFrame, passes: DataFrame, pass_ids: DataFram
                                         F.count(F.lit(1)).alias("events"))
 
 
-def pass_status_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       pass_ids: DataFrame | None = None) -> DataFrame:
-    """Run the pass decision stream to the end of what is available and return each pass's current state.
-
-    ``pass_ids`` restricts the watched passes (and so the state kept) to a
-    chosen set; by default every pass in the register is watched.
-    """
+def start_pass_status(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      pass_ids: DataFrame | None = None, trigger: str | None = None) -> list[StreamingQuery]:
+    """Start the pass decision stream; ``pass_ids`` bounds the watched passes (and the state kept)."""
     out = stream_dir(spark, "pass_status_stream", data_dir, out_dir)
     updates = pass_state_updates(read_stream(spark, data_dir, "pass_changes"),
                                  load_table(spark, data_dir, "epasses", ["pass_id"]), pass_ids)
-    run_available(updates.writeStream.outputMode("update").foreachBatch(append_batches(f"{out}/updates")),
-                  f"{out}/_checkpoint")
+    return [start(updates.writeStream.outputMode("update").foreachBatch(append_batches(f"{out}/updates")),
+                  f"{out}/_checkpoint", trigger)]
+
+
+def current_pass_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each watched pass's current status, decision time and count of distinct valid events."""
+    out = stream_dir(spark, "pass_status_stream", data_dir, out_dir)
     cur = latest_per_key(spark, f"{out}/updates", ["pass_id"])
     return cur.select("pass_id", F.col("_e.status").alias("status"),
                       F.when(F.col("_e.status").isin(*DECIDED_STATUSES), F.col("_e.changed_at")).alias("decided_at"),
                       "events")
+
+
+def pass_status_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       pass_ids: DataFrame | None = None) -> DataFrame:
+    """Run the pass decision stream to the end of what is available and return each pass's current state.
+
+    By default every pass in the register is watched.
+    """
+    run_to_end(start_pass_status(spark, data_dir, out_dir, pass_ids))
+    return current_pass_status(spark, data_dir, out_dir)

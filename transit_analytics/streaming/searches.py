@@ -9,11 +9,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.text import strip_ws
 from ..sources import read_stream
-from .sinks import append_batches, latest_per_key, run_available, stream_dir
+from .sinks import append_batches, latest_per_key, run_to_end, start, stream_dir
 
 OUTPUT = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("rank", T.IntegerType()),
                        T.StructField("from_stop", T.StringType()), T.StructField("to_stop", T.StringType())])
@@ -52,15 +53,27 @@ def search_pairs(search_log: DataFrame) -> DataFrame:
     return s.where((F.length("from_stop") > 0) & (F.length("to_stop") > 0) & F.col("used_us").isNotNull())
 
 
-def recent_searches_stream(spark: SparkSession, data_dir: str, n: int = 3, out_dir: str | None = None) -> DataFrame:
-    """Keep every user's ``n`` latest distinct searches current from the search log stream."""
+def start_recent_searches(spark: SparkSession, data_dir: str, n: int = 3, out_dir: str | None = None,
+                          trigger: str | None = None) -> list[StreamingQuery]:
+    """Start the search log stream keeping each user's ``n`` latest distinct searches."""
     out = stream_dir(spark, "recent_searches_stream", data_dir, out_dir)
     pairs = search_pairs(read_stream(spark, data_dir, "search_log"))
     latest = pairs.groupBy("user_id").applyInPandasWithState(
         keep_latest_pairs(n), OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
-    run_available(latest.writeStream.outputMode("update").foreachBatch(append_batches(f"{out}/updates")),
-                  f"{out}/_checkpoint")
+    return [start(latest.writeStream.outputMode("update").foreachBatch(append_batches(f"{out}/updates")),
+                  f"{out}/_checkpoint", trigger)]
+
+
+def current_recent_searches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every user's current latest searches, rank 1 the newest."""
+    out = stream_dir(spark, "recent_searches_stream", data_dir, out_dir)
     rows = spark.read.parquet(f"{out}/updates")
     newest = latest_per_key(spark, f"{out}/updates", ["user_id"]).select("user_id", "batch_id")
     return rows.join(newest, ["user_id", "batch_id"], "left_semi").dropDuplicates(["user_id", "rank"]).select(
         "user_id", "rank", "from_stop", "to_stop")
+
+
+def recent_searches_stream(spark: SparkSession, data_dir: str, n: int = 3, out_dir: str | None = None) -> DataFrame:
+    """Keep every user's ``n`` latest distinct searches current from the search log stream."""
+    run_to_end(start_recent_searches(spark, data_dir, n, out_dir))
+    return current_recent_searches(spark, data_dir, out_dir)

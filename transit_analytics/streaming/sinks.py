@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from ..sources.storage import stable_dir
@@ -38,10 +39,21 @@ def stream_dir(spark: SparkSession, job: str, data_dir: str, out_dir: str | None
     return out_dir or stable_dir(spark, job, data_dir)
 
 
-def run_available(writer, checkpoint: str) -> None:
-    """Process everything available now and stop, resuming from ``checkpoint``."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+def start(writer, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Start a query that resumes from ``checkpoint``.
+
+    With ``trigger`` (for example ``"25 seconds"``) it keeps running on that
+    interval; without, it processes everything available now and stops.
+    """
+    w = writer.option("checkpointLocation", checkpoint)
+    w = w.trigger(processingTime=trigger) if trigger else w.trigger(availableNow=True)
+    return w.start()
+
+
+def run_to_end(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for queries started without a trigger interval to finish."""
+    for q in queries:
+        q.awaitTermination()
 
 
 def _batch_ids(spark: SparkSession, root: str) -> list[int]:
