@@ -82,15 +82,26 @@ class SnapshotSink:
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
         self.spark, self.root, self.keys = spark, root, list(keys)
+        self._ids: list[int] | None = None
+
+    def _committed(self) -> list[int]:
+        # Listed once per run; versions written later in the run are recorded as they commit.
+        if self._ids is None:
+            self._ids = _batch_ids(self.spark, self.root)
+        return self._ids
 
     def version(self, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/batch_id={batch_id}").dropDuplicates(self.keys)
 
     def latest(self, below: int | None = None) -> DataFrame | None:
-        ids = [i for i in _batch_ids(self.spark, self.root) if below is None or i < below]
+        ids = [i for i in self._committed() if below is None or i < below]
         return self.version(ids[-1]) if ids else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         prev = self.latest(below=batch_id)
         cur = batch if prev is None else prev.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
         cur.write.mode("append").parquet(f"{self.root}/batch_id={batch_id}")
+        ids = self._committed()
+        if batch_id not in ids:
+            ids.append(batch_id)
+            ids.sort()
