@@ -16,23 +16,20 @@ from transit_analytics.streaming import searches as search_streams
 from .compare import data_dir, rows_of_spark
 
 
-def _split_feed(src: str, dst: str, feed: str, static: tuple[str, ...]) -> list[str]:
-    """Copy static tables and cut the feed into three files, the last one replaying the first reversed."""
+def _split_feed(src: str, dst: str, feed: str, static: tuple[str, ...]) -> list[tuple[str, object]]:
+    """Copy static tables and cut the feed into three parts, the last one replaying the first reversed."""
     for t in static:
         shutil.copy(os.path.join(src, f"{t}.parquet"), os.path.join(dst, f"{t}.parquet"))
     table = pq.read_table(os.path.join(src, f"{feed}.parquet"))
     n = table.num_rows
     parts = [table.slice(0, n // 2), table.slice(n // 2), table.slice(0, n // 2).take(list(range(n // 2 - 1, -1, -1)))]
-    names = []
-    for i, p in enumerate(parts):
-        name = os.path.join(dst, f"{feed}-{i}.parquet")
-        names.append(name)
-        pq.write_table(p, name + ".tmp")
-    return names
+    return [(os.path.join(dst, f"{feed}-{i}.parquet"), p) for i, p in enumerate(parts)]
 
 
-def _publish(name: str) -> None:
-    os.rename(name + ".tmp", name)
+def _publish(part) -> None:
+    """Land one part of the feed as a new file."""
+    name, table = part
+    pq.write_table(table, name)
 
 
 CASES = {
