@@ -173,3 +173,19 @@ def test_continuous_run_reaches_the_batch_answer(spark):
             q.stop()
     got = rows_of_spark(pass_streams.current_pass_status(spark, src, out_dir=work))
     assert got == rows_of_spark(_batch_answer(spark, "pass_status_stream", src))
+
+
+def test_compacted_log_reads_the_same_current_rows(spark):
+    from transit_analytics.streaming.sinks import append_batches, compact_updates, current_rows
+
+    path = os.path.join(tempfile.mkdtemp(prefix="transit-log-test-"), "updates")
+    sink = append_batches(path)
+    sink(spark.createDataFrame([("P1", "pending"), ("P2", "pending")], "pass_id string, status string"), 0)
+    sink(spark.createDataFrame([("P1", "active")], "pass_id string, status string"), 1)
+    before = rows_of_spark(current_rows(spark, path, ["pass_id"]).select("pass_id", "status"))
+    compact_updates(spark, path, ["pass_id"])
+    sink(spark.createDataFrame([("P2", "rejected")], "pass_id string, status string"), 2)
+    sink(spark.createDataFrame([("P2", "rejected")], "pass_id string, status string"), 2)
+    after = rows_of_spark(current_rows(spark, path, ["pass_id"]).select("pass_id", "status"))
+    assert before == [("P1", "active"), ("P2", "pending")]
+    assert after == [("P1", "active"), ("P2", "rejected")]

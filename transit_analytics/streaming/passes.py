@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.passes import DECIDED_STATUSES
 from ..schemas import PASS_STATUSES
 from ..sources import load_table, read_stream
-from .sinks import append_batches, latest_per_key, run_to_end, start, stream_dir
+from .sinks import append_batches, compact_updates, latest_per_key, run_to_end, start, stream_dir
 
 
 def pass_state_updates(changes: DataFrame, passes: DataFrame, pass_ids: DataFrame | None = None) -> DataFrame:
@@ -55,4 +55,5 @@ def pass_status_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     By default every pass in the register is watched.
     """
     run_to_end(start_pass_status(spark, data_dir, out_dir, pass_ids))
+    compact_updates(spark, f"{stream_dir(spark, 'pass_status_stream', data_dir, out_dir)}/updates", ["pass_id"])
     return current_pass_status(spark, data_dir, out_dir)

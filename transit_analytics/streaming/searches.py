@@ -14,7 +14,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.text import strip_ws
 from ..sources import read_stream
-from .sinks import append_batches, latest_per_key, run_to_end, start, stream_dir
+from .sinks import append_batches, compact_updates, current_rows, run_to_end, start, stream_dir
 
 OUTPUT = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("rank", T.IntegerType()),
                        T.StructField("from_stop", T.StringType()), T.StructField("to_stop", T.StringType())])
@@ -67,13 +67,12 @@ def start_recent_searches(spark: SparkSession, data_dir: str, n: int = 3, out_di
 def current_recent_searches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every user's current latest searches, rank 1 the newest."""
     out = stream_dir(spark, "recent_searches_stream", data_dir, out_dir)
-    rows = spark.read.parquet(f"{out}/updates")
-    newest = latest_per_key(spark, f"{out}/updates", ["user_id"]).select("user_id", "batch_id")
-    return rows.join(newest, ["user_id", "batch_id"], "left_semi").dropDuplicates(["user_id", "rank"]).select(
-        "user_id", "rank", "from_stop", "to_stop")
+    rows = current_rows(spark, f"{out}/updates", ["user_id"])
+    return rows.dropDuplicates(["user_id", "rank"]).select("user_id", "rank", "from_stop", "to_stop")
 
 
 def recent_searches_stream(spark: SparkSession, data_dir: str, n: int = 3, out_dir: str | None = None) -> DataFrame:
     """Keep every user's ``n`` latest distinct searches current from the search log stream."""
     run_to_end(start_recent_searches(spark, data_dir, n, out_dir))
+    compact_updates(spark, f"{stream_dir(spark, 'recent_searches_stream', data_dir, out_dir)}/updates", ["user_id"])
     return current_recent_searches(spark, data_dir, out_dir)

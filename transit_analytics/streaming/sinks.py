@@ -8,21 +8,56 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
-from ..sources.storage import stable_dir
+from ..sources.storage import path_exists, stable_dir
 
 
 def append_batches(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each batch's rows with its ``batch_id``."""
+    """A ``foreachBatch`` function writing each batch's rows to its own ``batch_id=N`` folder under ``path``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+        batch.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
 
     return sink
 
 
+def _compacted(spark: SparkSession, path: str) -> tuple[int, DataFrame] | None:
+    """The newest compacted base of an update log, with the last batch id it covers."""
+    ids = _committed_ids(spark, f"{path}_compacted", "upto")
+    if not ids:
+        return None
+    return ids[-1], spark.read.parquet(f"{path}_compacted/upto={ids[-1]}")
+
+
+def current_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """Rows of the newest batch of each key in a batch-tagged update log.
+
+    Reads the newest compacted base and only the batch folders after it, so
+    the cost follows the current table, not the whole history.  Rows repeated
+    by a retried batch are identical and appear once.
+    """
+    base = _compacted(spark, path)
+    rows = spark.read.option("basePath", path).parquet(path)
+    if base is not None:
+        upto, old = base
+        rows = old.unionByName(rows.where(F.col("batch_id") > upto))
+    newest = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, [*keys, "batch_id"], "left_semi").dropDuplicates()
+
+
+def compact_updates(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    """Write the current rows of an update log as a new base, so later reads skip the batches it covers."""
+    cur = current_rows(spark, path, keys)
+    top = cur.agg(F.max("batch_id").alias("m")).first()
+    if top is None or top["m"] is None:
+        return
+    target = f"{path}_compacted/upto={int(top['m'])}"
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        cur.write.mode("append").parquet(target)
+
+
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Newest appended row per key (rows of one batch for one key are identical)."""
-    rows = spark.read.parquet(path)
+    """Newest row per key (rows of one batch for one key are identical)."""
+    rows = current_rows(spark, path, keys)
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
@@ -58,6 +93,11 @@ def run_to_end(queries: Sequence[StreamingQuery]) -> None:
 
 def _batch_ids(spark: SparkSession, root: str) -> list[int]:
     """Committed version ids under ``root`` (folders ``batch_id=N`` holding a success marker)."""
+    return _committed_ids(spark, root, "batch_id")
+
+
+def _committed_ids(spark: SparkSession, root: str, name: str) -> list[int]:
+    """Ids of folders ``<name>=N`` under ``root`` that hold a success marker, ascending."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -65,9 +105,9 @@ def _batch_ids(spark: SparkSession, root: str) -> list[int]:
         return []
     ids = []
     for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
+        entry = status.getPath().getName()
+        if entry.startswith(f"{name}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(entry.split("=", 1)[1]))
     return sorted(ids)
 
 
