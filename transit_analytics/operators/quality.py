@@ -44,20 +44,24 @@ def key_value(key: tuple[str, ...]) -> F.Column:
 def check_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Key values held by two or more rows, with how many rows and how many distinct versions.
 
-    Rows are first counted per distinct content, so the key grouping sees
-    each version once with its multiplicity.
+    Each table is first reduced to its distinct rows with their number of
+    copies; every version is then expanded into one entry per key, and all
+    tables' keys are counted in a single grouping.
     """
     frames = []
     for name, df in tables.items():
+        keys = KEYS.get(name, ())
+        if not keys:
+            continue
         versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        for key in KEYS.get(name, ()):
-            nonnull = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
-            g = (versions.where(nonnull).groupBy(key_value(key).alias("key_value"))
-                 .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
-                 .where(F.col("rows") >= 2))
-            frames.append(g.select(F.lit(name).alias("table_name"), F.lit(",".join(key)).alias("key_name"),
-                                   "key_value", "rows", "versions"))
-    return _union(frames)
+        entries = F.array(*[F.struct(F.lit(",".join(k)).alias("key_name"), key_value(k).alias("key_value"),
+                                     reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in k]).alias("ok"))
+                            for k in keys])
+        frames.append(versions.select(F.lit(name).alias("table_name"), F.explode(entries).alias("_k"), "_copies"))
+    e = _union(frames).where(F.col("_k.ok"))
+    g = (e.groupBy("table_name", F.col("_k.key_name").alias("key_name"), F.col("_k.key_value").alias("key_value"))
+         .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("versions")))
+    return g.where(F.col("rows") >= 2)
 
 
 def orphans(child: DataFrame, routes: DataFrame) -> DataFrame:
