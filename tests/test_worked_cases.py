@@ -253,3 +253,34 @@ def test_defaults_fill_only_omitted_columns(spark):
                               "status string"), "buses", as_of=at).collect()[0]
     assert (buses.status, buses.seats_occupied, buses.delay_mins, buses.current_stop_index, buses.last_gps_update) == (
         None, 0, 0, 1, at)
+
+
+def test_pinned_bus_wins_only_on_its_own_route(spark):
+    b = table(spark, "buses", [bus("B1", "R1", "06:00", "06:50"), bus("B2", "R1", "09:00", "09:50"),
+                               bus("B3", "R2", "06:10", "06:40")])
+    pins = spark.createDataFrame([("R1", "B2"), ("R2", "B1")], "route_no string, bus_id string")
+    got = sorted(one(tracking.select_bus(b, minutes("06:20"), pins), "route_no", "registration", "tier"))
+    assert got == [("R1", "B2", 0), ("R2", "B3", 1)]
+
+
+def test_board_quick_filters_and_route_text(spark):
+    from transit_analytics.plans import screens
+
+    r = table(spark, "routes", [route("10K", capacity=40, bus_type="metro_express", frm="Alpha Gate", to="Beta"),
+                                route("20R", capacity=40, frm="Alpha Gate", to="Gamma")])
+    s = table(spark, "bus_stops", stops("10K", 3, ["Alpha Gate", "Mid", "Beta"]) +
+              stops("20R", 3, ["Alpha Gate", "Other", "Gamma"]))
+    b = table(spark, "buses", [bus("B1", "10K", "06:10", "07:00", seats=39), bus("B2", "20R", "06:15", "07:00", seats=10)])
+    log = spark.createDataFrame([(1, 7, "alpha", "", None, None)],
+                                "seq long, user_id long, from_stop string, to_stop string, route_text string, "
+                                "searched_at timestamp")
+    now = minutes("06:20")
+
+    def routes_of(**kw):
+        return sorted(r_[0] for r_ in screens.live_board_frame(b, r, s, log, now, **kw).select("route_no").collect())
+
+    assert routes_of() == ["10K", "20R"]
+    assert routes_of(quick="seats") == ["20R"]
+    assert routes_of(quick="express") == ["10K"]
+    assert routes_of(route_text=" 2 ") == ["20R"]
+    assert routes_of(bus_type="city_ordinary", quick="express") == []
