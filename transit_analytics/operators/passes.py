@@ -154,3 +154,18 @@ def apply_pass_changes(passes: DataFrame, changes: DataFrame) -> DataFrame:
     return j.withColumns({"status": F.coalesce("_st", "status"),
                           "updated_at": F.when(F.col("_st").isNotNull(), F.col("_at")).otherwise(F.col("updated_at"))}
                          ).drop("_st", "_at")
+
+
+def pass_expiry(passes: DataFrame, as_of) -> DataFrame:
+    """Per pass type and route: passes marked active, and those whose validity ended before ``as_of``.
+
+    ``as_of`` is a date (or date Column).  Lapsed passes that renew
+    automatically are counted separately, since renewal should have extended
+    them.
+    """
+    day = as_of if isinstance(as_of, F.Column) else F.lit(as_of).cast("date")
+    a = passes.where(F.col("status") == "active")
+    lapsed = F.coalesce(F.col("valid_until") < day, F.lit(False))
+    return a.groupBy("pass_type", "route").agg(
+        F.count(F.lit(1)).alias("active"), F.count_if(lapsed).alias("lapsed"),
+        F.count_if(lapsed & F.coalesce(F.col("auto_renewal"), F.lit(False))).alias("lapsed_auto_renewal"))

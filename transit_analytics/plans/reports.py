@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.clock import utc_date
 from ..functions.ranking import grouped_row_number
 from ..operators import board, catalog, feed, incidents, labels, maintenance, passes, quality, schedule, search, tracking
 from ..schemas import STORED_TABLES
@@ -415,3 +416,14 @@ def open_incidents(spark: SparkSession, data_dir: str):
     buses_now = maintenance.apply_bus_changes(_t(spark, data_dir, "buses"), _t(spark, data_dir, "bus_changes"))
     return incidents.open_incidents(_t(spark, data_dir, "breakdown_cases"), buses_now,
                                     _t(spark, data_dir, "routes", ["route_no"]))
+
+
+def pass_expiry_report(spark: SparkSession, data_dir: str):
+    """Active passes per type and route after decision events, and those lapsed at the register's date.
+
+    The register's date is the UTC date of its newest decision event.
+    """
+    changes = _t(spark, data_dir, "pass_changes")
+    register = passes.apply_pass_changes(_t(spark, data_dir, "epasses"), changes)
+    as_of = changes.select(utc_date(F.max("changed_at")).alias("d")).first()["d"]
+    return passes.pass_expiry(register, as_of).withColumn("as_of", F.lit(as_of).cast("date"))
