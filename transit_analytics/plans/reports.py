@@ -145,6 +145,17 @@ def localize(spark: SparkSession, data_dir: str, lang: str = "te"):
     return labels.localize(b, _t(spark, data_dir, "ui_text"), "key", lang).select("registration", "key", "label")
 
 
+def localized_passes(spark: SparkSession, data_dir: str, lang: str = "te"):
+    """Each pass's type and status labelled in ``lang``, falling back to English, then to the key."""
+    p = _t(spark, data_dir, "epasses", ["id", "pass_id", "pass_type", "status"]).withColumns({
+        "type_key": F.concat(F.lit("pass_type."), F.col("pass_type")),
+        "status_key": F.concat(F.lit("pass_status."), F.col("status"))})
+    d = _t(spark, data_dir, "ui_text")
+    p = labels.localize(p, d, "type_key", lang, label_col="type_label")
+    p = labels.localize(p, d, "status_key", lang, label_col="status_label")
+    return p.select("id", "pass_id", "type_label", "status_label")
+
+
 def active_announcements(spark: SparkSession, data_dir: str):
     """Active notices, newest first."""
     return catalog.active_announcements(_t(spark, data_dir, "announcements"))
