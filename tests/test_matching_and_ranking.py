@@ -2,6 +2,8 @@
 
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -67,3 +69,19 @@ def test_grouped_running_max_equals_window(spark):
     w = Window.partitionBy("g").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
     want = df.withColumn("prev", F.max("v").over(w))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+WORDS = st.text(alphabet="ab%_ \\", max_size=6)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(WORDS, min_size=1, max_size=8), st.lists(WORDS, min_size=1, max_size=8), st.booleans())
+def test_matcher_equals_nested_loop_on_random_text(spark, terms, names, wildcards):
+    t = spark.createDataFrame([(x,) for x in terms], "tkey string")
+    n = spark.createDataFrame([(x,) for x in names], "nkey string")
+    got = sorted(tuple(r) for r in contains_match(t, "tkey", n, "nkey", wildcards=wildcards).distinct().collect())
+    pairs = t.crossJoin(n)
+    cond = (F.like(F.col("nkey"), like_contains_pattern(F.col("tkey"))) if wildcards
+            else F.col("nkey").contains(F.col("tkey")) & (F.length("tkey") > 0))
+    want = sorted(tuple(r) for r in pairs.where(cond).distinct().collect())
+    assert got == want
