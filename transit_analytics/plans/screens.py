@@ -91,15 +91,13 @@ def route_board(buses: DataFrame, routes: DataFrame, now, windows=(DEFAULT_WINDO
     return out.withColumns({"badge": badge, "band": board.board_band("pct")}).drop("_primary")
 
 
-def live_board_frame(buses: DataFrame, routes: DataFrame, stops: DataFrame, search_log: DataFrame, now,
-                     bus_type: str | None = None, quick: str | None = None,
-                     route_text: str | None = None) -> DataFrame:
-    """Board rows for every logged search: request, route and shown bus.
+def board_rows(matched: DataFrame, buses: DataFrame, routes: DataFrame, now, bus_type: str | None = None,
+               quick: str | None = None, route_text: str | None = None) -> DataFrame:
+    """Board rows for searches already matched to routes (see :func:`request_routes`).
 
     The class filter always applies; then the ``seats`` or ``express`` quick
     filter, or else a route text the numbers must contain (ignoring case).
     """
-    matched = request_routes(routes, stops, search_log)
     rb = route_board(buses, routes, now)
     rows = matched.join(rb, ["route_no", "window"])
     if bus_type:
@@ -117,6 +115,13 @@ def live_board_frame(buses: DataFrame, routes: DataFrame, stops: DataFrame, sear
                        "pct", "band")
 
 
+def live_board_frame(buses: DataFrame, routes: DataFrame, stops: DataFrame, search_log: DataFrame, now,
+                     bus_type: str | None = None, quick: str | None = None,
+                     route_text: str | None = None) -> DataFrame:
+    """Board rows for every logged search: request, route and shown bus."""
+    return board_rows(request_routes(routes, stops, search_log), buses, routes, now, bus_type, quick, route_text)
+
+
 def live_board(spark: SparkSession, data_dir: str, now: int = SERVICE_MINUTE, bus_type: str | None = None,
                quick: str | None = None, route_text: str | None = None) -> DataFrame:
     """Live board for every logged search at minute ``now``, optionally filtered as on the screen."""

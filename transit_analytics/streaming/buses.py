@@ -16,7 +16,8 @@ from ..functions.clock import local_wall_clock
 from ..operators import maintenance, schedule
 from ..sources import load_table, read_stream
 from ..sources.storage import path_exists
-from ..plans.screens import live_board_frame, route_detail_frame
+from ..plans.screens import board_rows, request_routes, route_detail_frame
+from ..session import checkpoint_root
 from .sinks import SnapshotSink, latest_batch, run_to_end, start, stream_dir
 
 COLUMNS = maintenance.BUS_CHANGE_COLUMNS
@@ -126,10 +127,18 @@ def current_screen(spark: SparkSession, data_dir: str, job: str, build, out_dir:
 
 
 def _board_builder(spark: SparkSession, data_dir: str):
+    """Screen builder for the live board.
+
+    Which routes each logged search matches depends on neither buses nor
+    time, so it is computed once, materialised, and only the per-route board
+    is rebuilt each micro-batch.
+    """
     routes = load_table(spark, data_dir, "routes")
     stops = load_table(spark, data_dir, "bus_stops", ["id", "route_no", "stop_index", "stop_name", "city"])
     log = load_table(spark, data_dir, "search_log")
-    return lambda buses, now: live_board_frame(buses, routes, stops, log, now)
+    checkpoint_root(spark)
+    matched = request_routes(routes, stops, log).checkpoint(eager=True)
+    return lambda buses, now: board_rows(matched, buses, routes, now)
 
 
 def _tracker_builder(spark: SparkSession, data_dir: str, pinned: DataFrame | None):
