@@ -179,8 +179,10 @@ def start_slot_states(spark: SparkSession, data_dir: str, out_dir: str | None =
                       trigger: str | None = None) -> list[StreamingQuery]:
     """Start reclassifying the fixed day schedule at each tick of the vehicle feed's local clock."""
     out = stream_dir(spark, "slot_state_stream", data_dir, out_dir)
+    checkpoint_root(spark)
+    # The schedule does not change while the clock ticks: derive it once.
     slots = schedule.day_schedule(load_table(spark, data_dir, "routes"), load_table(spark, data_dir, "buses"),
-                                  load_table(spark, data_dir, "timetable"))
+                                  load_table(spark, data_dir, "timetable")).checkpoint(eager=True)
     ticks = f"{out}/ticks"
 
     def tick(batch: DataFrame, batch_id: int) -> None:
