@@ -1,10 +1,11 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --py-files transit_analytics.zip -m transit_analytics live_board /data/network /out/board --now 380
     python -m transit_analytics --list
+    python -m transit_analytics live_board /data/network /out/board --now 380
 
-The session comes from ``spark-submit`` (or a local session when run with
-plain Python); the result is written to a new folder.
+Under ``spark-submit``, submit a driver file that calls :func:`main`; the
+session is whatever ``SparkSession.builder.getOrCreate()`` returns there.
+The result is written to a new folder.
 """
 
 from __future__ import annotations
