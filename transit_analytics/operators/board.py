@@ -19,20 +19,23 @@ def relevant_buses(buses: DataFrame, now, window: int = 60) -> DataFrame:
     return with_trip_minutes(buses).where(relevant(now, window))
 
 
-def display_buses(buses: DataFrame, now, window: int = 60, fallback: int = 2) -> DataFrame:
+def display_buses(buses: DataFrame, now, window=60, fallback: int = 2, keys=("route_no",)) -> DataFrame:
     """Buses each route shows: all its relevant ones, else its next ``fallback`` departures.
 
-    Adds ``dep``, ``arr`` and ``fallback``.  Whether a route has a relevant
+    Adds ``dep``, ``arr`` and ``fallback``.  ``window`` may be a number or a
+    column, with ``keys`` then naming it as well as the route, so several
+    look-ahead windows come from one pass.  Whether a route has a relevant
     bus is a per-route aggregate, and the next departures are a top-k, so
     neither sends a whole busy route to one task.
     """
+    keys = list(keys)
     b = with_trip_minutes(buses)
     rel = b.where(relevant(now, window))
-    with_relevant = rel.select("route_no").distinct()
-    w = Window.partitionBy("route_no").orderBy("dep", "registration")
+    with_relevant = rel.select(*keys).distinct()
+    w = Window.partitionBy(*keys).orderBy("dep", "registration")
     nxt = (b.where(F.col("dep") > lit_(now)).withColumn("_k", F.row_number().over(w))
            .where(F.col("_k") <= fallback).drop("_k"))
-    fb = nxt.join(with_relevant, "route_no", "left_anti")
+    fb = nxt.join(with_relevant, keys, "left_anti")
     return rel.withColumn("fallback", F.lit(False)).unionByName(fb.withColumn("fallback", F.lit(True)))
 
 

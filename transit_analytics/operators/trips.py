@@ -40,7 +40,7 @@ def completed(now) -> Column:
     return F.coalesce(lit_(now) > F.col("arr"), F.lit(False)) & ~sticky()
 
 
-def relevant(now, window: int = 60) -> Column:
-    """Worth showing: sticky, or not yet arrived and leaving within ``window`` minutes."""
+def relevant(now, window=60) -> Column:
+    """Worth showing: sticky, or not yet arrived and leaving within ``window`` minutes (a number or column)."""
     n = lit_(now)
-    return sticky() | F.coalesce((n <= F.col("arr")) & (F.col("dep") <= n + window), F.lit(False))
+    return sticky() | F.coalesce((n <= F.col("arr")) & (F.col("dep") <= n + lit_(window)), F.lit(False))

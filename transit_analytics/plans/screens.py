@@ -72,13 +72,8 @@ def route_board(buses: DataFrame, routes: DataFrame, now, windows=(DEFAULT_WINDO
     joined to however many searches matched the route.
     """
     r = catalog.route_rows(routes).select("route_no", "bus_type", "capacity", "from_stop", "to_stop")
-    frames = []
-    for w in windows:
-        shown = board.display_buses(buses, now, w).withColumn("window", F.lit(w))
-        frames.append(shown)
-    shown = frames[0]
-    for f in frames[1:]:
-        shown = shown.unionByName(f)
+    each = buses.withColumn("window", F.explode(F.array(*[F.lit(w) for w in windows])))
+    shown = board.display_buses(each, now, F.col("window"), keys=("route_no", "window"))
     shown = shown.join(r, "route_no")
     primary = board.primary_bus(shown, now, keys=("route_no", "window")).select(
         "route_no", "window", F.col("registration").alias("_primary"))
