@@ -37,3 +37,19 @@ def test_scans_prune_columns(spark):
     df = reports.relevant_buses(spark, data_dir("sf0.001"))
     plan = plan_text(df)
     assert "driver_name" not in plan and "ReadSchema" in plan
+
+
+@pytest.mark.parametrize("name", ["display_buses", "fleet_preview", "search_routes_by_number", "suggest_stops",
+                                  "recent_searches", "with_route"])
+def test_top_k_is_limited_before_the_shuffle(spark, name):
+    plan = plan_text(getattr(reports, name)(spark, data_dir("sf0.001")))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("name", ["primary_bus", "select_bus", "next_departure", "latest_active_pass",
+                                  "dedupe_departures", "fleet_activity", "schedule_summary"])
+def test_best_of_group_uses_aggregation_not_windows(spark, name):
+    plan = plan_text(getattr(reports, name)(spark, data_dir("sf0.001")))
+    head = plan.split("\n")[:6]
+    assert not any("Window [" in line for line in head)
+    assert "Aggregate" in plan
