@@ -134,11 +134,16 @@ def departs_in(now) -> F.Column:
     return F.when(F.col("dep").isNotNull() & F.col("arr").isNotNull(), text)
 
 
+def badge(now) -> F.Column:
+    """Board status badge; needs ``departs_in`` and is NULL with it."""
+    text = (F.when(completed(now), F.lit("COMPLETED"))
+            .when(F.col("status").isin("running", "delayed", "breakdown"), F.upper("status"))
+            .otherwise(F.col("departs_in")))
+    return F.when(F.col("departs_in").isNotNull(), text)
+
+
 def trip_status(buses: DataFrame, now) -> DataFrame:
     """Status badge and departs-in text of every bus at minute ``now``."""
     b = with_trip_minutes(buses).withColumn("departs_in", departs_in(now))
-    badge = (F.when(completed(now), F.lit("COMPLETED"))
-             .when(F.col("status").isin("running", "delayed", "breakdown"), F.upper("status"))
-             .otherwise(F.col("departs_in")))
-    return b.withColumn("badge", F.when(F.col("departs_in").isNotNull(), badge))
+    return b.withColumn("badge", badge(now))
 

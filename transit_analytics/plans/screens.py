@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.clock import clock12, hhmm
 from ..functions.text import strip_ws
 from ..operators import board, catalog, schedule, search, tracking
-from ..operators.trips import completed, lit_
+from ..operators.trips import lit_
 from ..session import checkpoint_root
 from ..sources import load_table
 from .reports import SERVICE_MINUTE
@@ -79,11 +79,7 @@ def route_board(buses: DataFrame, routes: DataFrame, now, windows=(DEFAULT_WINDO
         "route_no", "window", F.col("registration").alias("_primary"))
     out = shown.join(primary, ["route_no", "window"]).withColumn("is_primary", F.col("registration") == F.col("_primary"))
     out = out.withColumns({"departs_in": board.departs_in(now), "pct": board.measured_load()})
-    badge = (F.when(F.col("departs_in").isNull(), F.lit(None))
-             .when(completed(now), F.lit("COMPLETED"))
-             .when(F.col("status").isin("running", "delayed", "breakdown"), F.upper("status"))
-             .otherwise(F.col("departs_in")))
-    return out.withColumns({"badge": badge, "band": board.board_band("pct")}).drop("_primary")
+    return out.withColumns({"badge": board.badge(now), "band": board.board_band("pct")}).drop("_primary")
 
 
 def board_rows(matched: DataFrame, buses: DataFrame, routes: DataFrame, now, bus_type: str | None = None,
