@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from ..session import work_dir
 from .decontaminate import benchmark_hits
 from .exact_dedup import exact_duplicates
+from .language_model import score_texts, train_language_model
+from .licenses import license_scan
 from .mixing import mix_sources, repetition_rates
 from .near_dedup import near_duplicates
+from .quality import quality_decisions
 from .sharding import document_size, shard_documents, text_order
 from .text import read_documents
 from .token_files import read_tokens, write_tokens
@@ -80,3 +83,23 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_toxicity(labelled_documents(docs, labels.where(~held_out)))
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity("text", model).alias("score"))
             .withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int")))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model of the corpus; a seventh of the documents is held out from learning."""
+    docs = read_documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                                           F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the documents marked as good, and whether its language's limit keeps it."""
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
+    return quality_decisions(read_documents(spark, data_dir), labels.where("quality = 1").select("doc_id"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the known licences and notices that it is or holds as a line."""
+    return license_scan(read_documents(spark, data_dir))
