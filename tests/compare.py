@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("routes", "bus_stops", "timetable", "buses", "bus_changes", "search_log", "pass_applications", "epasses",
-          "pass_changes", "breakdown_cases", "announcements", "ui_text")
+          "pass_changes", "breakdown_cases", "announcements", "ui_text", "notice_text", "incident_changes", "riders", "tickets")
 
 
 def data_dir(sf: str) -> str:

@@ -12,7 +12,7 @@ MINUTES = [0, 300, 380, 390, 750, 1100, 1439]
 
 def test_every_shown_route_has_one_headline_bus(spark):
     board = screens.live_board(spark, data_dir("sf0.01"), now=390)
-    per_route = board.groupBy("seq", "route_no").agg(F.count_if("is_primary").alias("p"))
+    per_route = board.groupBy("search", "route_no").agg(F.count_if("is_primary").alias("p"))
     assert per_route.where(F.col("p") != 1).count() == 0
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from transit_analytics.plans import maintenance, reports, screens
+from transit_analytics.plans import maintenance, reports, screens, service
 from transit_analytics.streaming import buses as bus_streams
 from transit_analytics.streaming import passes as pass_streams
 from transit_analytics.streaming import searches as search_streams
@@ -19,6 +19,7 @@ JOBS = {
     "bus_state_stream": bus_streams.bus_state_stream,
     "recent_searches_stream": search_streams.recent_searches_stream,
     "live_board": screens.live_board,
+    "live_board_searches": screens.live_board_searches,
     "timetable_board": screens.timetable_board,
     "route_detail": screens.route_detail,
 }
@@ -28,7 +29,7 @@ JOBS = {
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_report_matches_sql(spark, name, sf):
     folder = data_dir(sf)
-    job = JOBS.get(name) or getattr(reports, name, None) or getattr(maintenance, name)
+    job = JOBS.get(name) or next(getattr(m, name) for m in (reports, service, maintenance) if hasattr(m, name))
     df = job(spark, folder)
     got = rows_of_spark(df)
     want = rows_of_sql(duck(folder), SQL[name], df.columns)

@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import maintenance, reports, screens
+from .plans import maintenance, reports, screens, service
 from .streaming import buses as bus_streams
 from .streaming import passes as pass_streams
 from .streaming import searches as search_streams
@@ -25,7 +25,7 @@ from .streaming import searches as search_streams
 def jobs() -> dict:
     """Every job by name: functions of ``(spark, data_dir, ...)`` returning a DataFrame."""
     found = {}
-    for module in (reports, screens, maintenance, pass_streams, bus_streams, search_streams):
+    for module in (reports, screens, service, maintenance, pass_streams, bus_streams, search_streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sig = inspect.signature(fn)
             params = list(sig.parameters)

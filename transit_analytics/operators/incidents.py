@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..schemas import DEFAULTS, ENUMS, SCHEMAS
+from .maintenance import apply_updates, latest_values
+
 UNRESOLVED = ("open", "under_recovery")
 
 
@@ -49,3 +52,39 @@ def open_incidents(incidents: DataFrame, buses_now: DataFrame, routes: DataFrame
                     F.coalesce("vehicle_known", F.lit(False)).alias("vehicle_known"),
                     F.coalesce("route_known", F.lit(False)).alias("route_known"),
                     F.coalesce(F.col("vehicle_route") == F.col("route_no"), F.lit(False)).alias("on_own_route")))
+
+
+FEED_COLUMNS = ("bus_registration", "route_no", "location", "issue_type", "severity", "passengers_on_board", "recovery_sent",
+                "status", "resolved_at", "remarks")
+# A first report must name these.
+REQUIRED = ("bus_registration", "route_no", "location", "issue_type")
+
+
+def incident_event_problem() -> F.Column:
+    """Why an incident event cannot be applied, or NULL."""
+    allowed = ENUMS["breakdown_cases"]
+    return F.coalesce(*(F.when(F.col(c).isNotNull() & ~F.col(c).isin(*allowed[c]), F.lit(f"invalid_{c}")) for c in ("severity", "status")))
+
+
+def update_incidents(incidents: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored incidents with the latest valid value of every column that the feed sets."""
+    valid = changes.where(incident_event_problem().isNull())
+    return apply_updates(incidents, valid, ["incident_id"], ["changed_at", "seq"], FEED_COLUMNS)
+
+
+def new_incidents(incidents: DataFrame, changes: DataFrame) -> DataFrame:
+    """Incidents that only the feed knows, completed with the schema's defaults, in the register's columns.
+
+    ``reason`` names the first required column that no event sets, else it is
+    NULL.  The report time is that of the earliest event; ids are left to the
+    database.
+    """
+    valid = changes.where(incident_event_problem().isNull()).join(incidents.select("incident_id"), "incident_id", "left_anti")
+    defaults = DEFAULTS["breakdown_cases"]
+    value = lambda c: F.coalesce(F.col(f"{c}.value"), F.lit(defaults[c])) if c in defaults else F.col(f"{c}.value")
+    first = valid.groupBy("incident_id").agg(F.min("changed_at").alias("reported_at"))
+    rows = (latest_values(valid, ["incident_id"], ["changed_at", "seq"], FEED_COLUMNS)
+            .select("incident_id", *(value(c).alias(c) for c in FEED_COLUMNS)).join(first, "incident_id")
+            .withColumn("id", F.lit(None).cast("string")))
+    missing = F.coalesce(*(F.when(F.col(c).isNull(), F.lit(f"missing_{c}")) for c in REQUIRED))
+    return rows.select(*(F.col(f.name).cast(f.dataType) for f in SCHEMAS["breakdown_cases"].fields), missing.alias("reason"))

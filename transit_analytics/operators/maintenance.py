@@ -75,12 +75,19 @@ def apply_updates(target: DataFrame, changes: DataFrame, key: Iterable[str], ord
     ``(order..., value)`` are idempotent, so repeated or reordered changes
     give the same table.
     """
-    key, order, columns = list(key), list(order), list(columns)
-    aggs = [F.max(F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("value")))).alias(f"_u_{c}")
-            for c in columns]
-    latest = changes.groupBy(*key).agg(*aggs)
-    j = target.join(latest, key, "left")
-    return j.withColumns({c: F.coalesce(F.col(f"_u_{c}.value"), F.col(c)) for c in columns}).drop(
+    return merge_values(target, latest_values(changes, key, order, columns), key, columns)
+
+
+def latest_values(changes: DataFrame, key: Iterable[str], order: Iterable[str], columns: Iterable[str]) -> DataFrame:
+    """Per key and column: ``(order..., value)`` of the last change that sets it."""
+    return changes.groupBy(*key).agg(*(
+        F.max(F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("value")))).alias(c) for c in columns))
+
+
+def merge_values(target: DataFrame, latest: DataFrame, key: Iterable[str], columns: Iterable[str]) -> DataFrame:
+    """Overlay :func:`latest_values` on the stored rows."""
+    u = latest.select(*key, *[F.col(c).alias(f"_u_{c}") for c in columns])
+    return target.join(u, list(key), "left").withColumns({c: F.coalesce(F.col(f"_u_{c}.value"), F.col(c)) for c in columns}).drop(
         *[f"_u_{c}" for c in columns])
 
 
@@ -100,18 +107,12 @@ def latest_bus_values(changes: DataFrame, columns: Iterable[str] = BUS_CHANGE_CO
     idempotent, so duplicates and replays in any order give the same result,
     and the aggregation combines map-side for a very chatty vehicle.
     """
-    v = changes.where(bus_event_problem().isNull())
-    aggs = [F.max(F.when(F.col(c).isNotNull(), F.struct("changed_at", "seq", F.col(c).alias("value")))).alias(c)
-            for c in columns]
-    return v.groupBy("registration").agg(*aggs)
+    return latest_values(changes.where(bus_event_problem().isNull()), ["registration"], ["changed_at", "seq"], columns)
 
 
 def merge_bus_values(buses: DataFrame, latest: DataFrame, columns: Iterable[str] = BUS_CHANGE_COLUMNS) -> DataFrame:
     """Overlay the newest event values on the stored buses; unknown registrations change nothing."""
-    u = latest.select("registration", *[F.col(c).alias(f"_u_{c}") for c in columns])
-    j = buses.join(u, "registration", "left")
-    return j.withColumns({c: F.coalesce(F.col(f"_u_{c}.value"), F.col(c)) for c in columns}).drop(
-        *[f"_u_{c}" for c in columns])
+    return merge_values(buses, latest, ["registration"], columns)
 
 
 def apply_bus_changes(buses: DataFrame, changes: DataFrame) -> DataFrame:

@@ -169,3 +169,31 @@ def pass_expiry(passes: DataFrame, as_of) -> DataFrame:
     return a.groupBy("pass_type", "route").agg(
         F.count(F.lit(1)).alias("active"), F.count_if(lapsed).alias("lapsed"),
         F.count_if(lapsed & F.coalesce(F.col("auto_renewal"), F.lit(False))).alias("lapsed_auto_renewal"))
+
+
+RENEWAL_NOTICE_DAYS = 3
+
+
+def renewals(passes: DataFrame, as_of) -> DataFrame:
+    """Active passes that renew or expire on ``as_of``: ``id, pass_id, action``, the new status and validity, and the charge.
+
+    A pass with automatic renewal renews from three days before its last day
+    on; one whose last day has passed expires, whatever it asked for.
+    """
+    day = F.lit(as_of).cast("date")
+    renew = F.coalesce(F.col("auto_renewal"), F.lit(False)) & F.col("valid_until").between(day, F.date_add(day, RENEWAL_NOTICE_DAYS))
+    action = F.when(F.col("status") == "active", F.when(renew, F.lit("renew")).when(F.col("valid_until") < day, F.lit("expire")))
+    prices = F.create_map(*[x for k, v in PASS_PRICES.items() for x in (F.lit(k), F.lit(v))])
+    price = F.coalesce(F.try_element_at(prices, F.col("pass_type")), F.lit(PASS_PRICES["daily"]))
+    renewed = F.col("action") == "renew"
+    return passes.withColumn("action", action).where(F.col("action").isNotNull()).select(
+        "id", "pass_id", "action", F.when(renewed, F.lit("active")).otherwise(F.lit("expired")).alias("status"),
+        F.when(renewed, F.date_add("valid_until", VALID_DAYS)).otherwise(F.col("valid_until")).alias("valid_until"),
+        F.when(renewed, price).otherwise(F.lit(0)).cast("decimal(10,2)").alias("charge"))
+
+
+def apply_renewals(passes: DataFrame, changed: DataFrame) -> DataFrame:
+    """The pass register after :func:`renewals`."""
+    new = changed.select("id", F.col("status").alias("_status"), F.col("valid_until").alias("_until"))
+    return passes.join(new, "id", "left").withColumns(
+        {"status": F.coalesce("_status", "status"), "valid_until": F.coalesce("_until", "valid_until")}).drop("_status", "_until")

@@ -69,7 +69,7 @@ def search_routes_by_text(routes: DataFrame, requests: DataFrame, text_col: str
               .where(F.col("nkey").isNotNull()).distinct())
     hits = contains_match(texts, "tkey", fields, "nkey", wildcards=False, empty_matches_all=True)
     per_text = texts.join(hits, "tkey").join(fields, "nkey").select("text", "route_no").distinct()
-    return q.join(per_text, "text").select("seq", "route_no").distinct()
+    return q.join(per_text, "text").select("seq", "route_no")
 
 
 def routes_matching(routes: DataFrame, text: str) -> DataFrame:
@@ -131,14 +131,6 @@ def _pair_keys(requests: DataFrame) -> DataFrame:
     return requests.select("from_t", "to_t").distinct()
 
 
-def _pair_roles(pairs: DataFrame, first: str = "from_t", second: str = "to_t") -> DataFrame:
-    """Each pair twice: once with its first text (role 0) and once with its second (role 1) as ``term``."""
-    return pairs.select("from_t", "to_t", F.explode(F.array(
-        F.struct(F.lit(0).alias("role"), F.col(first).alias("term")),
-        F.struct(F.lit(1).alias("role"), F.col(second).alias("term")))).alias("_r")).select(
-        "from_t", "to_t", "_r.role", "_r.term")
-
-
 def direct_pairs(stops: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per distinct ``(from_t, to_t)``: routes whose first origin match precedes the last destination match."""
     terms = pairs.select(F.col("from_t").alias("term")).unionByName(pairs.select(F.col("to_t").alias("term"))).distinct()
@@ -158,30 +150,23 @@ def endpoint_pairs(routes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per distinct ``(from_t, to_t)``: routes whose termini contain the two texts, either way round.
 
     Texts and names compare trimmed and lower-cased as literal substrings.
-    Each text of a pair is matched to terminus names in one join; the four
-    text-terminus facts are then combined per pair and route.
+    Both termini must belong to one stored row, since versions of a route may
+    run between different places.  The first text finds termini by join; the
+    second is then tested on the other terminus of the same row.
     """
-    roles = _pair_roles(pairs).withColumn("tkey", F.lower("term"))
-    r = routes.where(F.col("route_no").isNotNull())
-    ends = (r.select("route_no", F.explode(F.array(
-        F.struct(F.lit(0).alias("end"), F.lower(strip_ws("from_stop")).alias("nkey")),
-        F.struct(F.lit(1).alias("end"), F.lower(strip_ws("to_stop")).alias("nkey")))).alias("_e"))
-        .select("route_no", "_e.end", "_e.nkey").distinct())
-    m = contains_match(roles.select("tkey"), "tkey", ends.select("nkey"), "nkey", wildcards=False)
-    facts = roles.join(m, "tkey").join(ends, "nkey")
-
-    def has(role: int, end: int):
-        return F.bool_or((F.col("role") == role) & (F.col("end") == end))
-
-    g = facts.groupBy("from_t", "to_t", "route_no").agg(
-        ((has(0, 0) & has(1, 1)) | (has(1, 0) & has(0, 1))).alias("ok"))
-    return g.where("ok").select("from_t", "to_t", "route_no")
+    keys = pairs.select("from_t", "to_t", F.lower("from_t").alias("tkey"), F.lower("to_t").alias("_second"))
+    a, b = F.lower(strip_ws("from_stop")), F.lower(strip_ws("to_stop"))
+    ends = (routes.where(F.col("route_no").isNotNull()).select("route_no", F.explode(F.array(
+        F.struct(a.alias("nkey"), b.alias("other")), F.struct(b.alias("nkey"), a.alias("other")))).alias("_e"))
+        .select("route_no", "_e.nkey", "_e.other").distinct())
+    m = contains_match(keys.select("tkey"), "tkey", ends.select("nkey"), "nkey", wildcards=False)
+    return (keys.join(m, "tkey").join(ends, "nkey").where(F.contains("other", "_second"))
+            .select("from_t", "to_t", "route_no").distinct())
 
 
 def endpoint_routes(routes: DataFrame, requests: DataFrame) -> DataFrame:
     """Routes whose two termini match each request in either direction."""
-    return requests.join(endpoint_pairs(routes, _pair_keys(requests)), ["from_t", "to_t"]).select(
-        "seq", "route_no").distinct()
+    return requests.join(endpoint_pairs(routes, _pair_keys(requests)), ["from_t", "to_t"]).select("seq", "route_no")
 
 
 def journey_pairs(routes: DataFrame, stops: DataFrame, pairs: DataFrame) -> DataFrame:

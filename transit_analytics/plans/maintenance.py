@@ -185,7 +185,7 @@ def _check_master(table: str, df: DataFrame, known: DataFrame | None) -> DataFra
 # ---------------------------------------------------------------- passes and routes registers
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: str) -> None:
+def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str) -> None:
     """Append the rows whose ``key`` is not yet stored at ``path`` (creating it on first use)."""
     stored = read_or_empty(spark, path, rows.schema)
     rows.join(stored.select(key), key, "left_anti").write.mode("append").parquet(path)
@@ -201,9 +201,9 @@ def issue_passes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     apps = load_table(spark, data_dir, "pass_applications")
     screened = passes.screen_applications(apps)
     rejected = screened.where(F.col("reason").isNotNull())
-    _append_new(spark, rejected, f"{out}/rejected", "application_id")
+    append_new(spark, rejected, f"{out}/rejected", "application_id")
     issued = passes.issue_passes(apps)
-    _append_new(spark, issued.drop("application_id"), f"{out}/epasses", "pass_id")
+    append_new(spark, issued.drop("application_id"), f"{out}/epasses", "pass_id")
     return issued.select("application_id", "pass_id", "aadhaar_last4", "amount", "status", "valid_from",
                          "valid_until", "auto_renewal", "payment_method")
 

@@ -1,6 +1,6 @@
 """The three passenger screens as whole-network jobs.
 
-* :func:`live_board` — for every logged search, the matched routes and their
+* :func:`live_board` — for every distinct search, the matched routes and their
   shown buses with headline flag, status text and load.
 * :func:`route_detail` — for every route, the tracked bus with its time and
   state at each stop, load, seats left and fare.
@@ -24,45 +24,54 @@ from ..session import checkpoint_root
 from ..sources import load_table
 from .reports import SERVICE_MINUTE
 
-NUMBER_CAP, ALL_ROUTES_CAP = 20, 30
 STOP_WINDOW, DEFAULT_WINDOW = 180, 60
 
 
 # ------------------------------------------------------------------ live board
 
 
-def request_routes(routes: DataFrame, stops: DataFrame, search_log: DataFrame, number_cap: int = NUMBER_CAP,
-                   all_cap: int = ALL_ROUTES_CAP) -> DataFrame:
-    """Routes matched by each logged search, with the look-ahead window its mode implies.
+SEARCH_KEY = ["mode", "window", "rt", "from_t", "to_t"]
+
+
+def keyed_requests(search_log: DataFrame) -> DataFrame:
+    """Every logged request with what its board depends on: mode, look-ahead window and trimmed texts.
 
     A route text searches by number; otherwise two stop texts search stop
-    order and termini; otherwise the first ``all_cap`` routes by number are
-    listed.  The window is 180 minutes whenever both stops were given.
+    order and termini; otherwise all routes are listed.  The window is 180
+    minutes whenever both stops were given.  Texts that the mode ignores are
+    blank, so requests with equal keys show the same board.
     """
-    req = search.distinct_requests(search_log).select(
-        "seq", strip_ws("route_text").alias("rt"), strip_ws("from_stop").alias("from_t"),
-        strip_ws("to_stop").alias("to_t"))
-    both = F.coalesce((F.length("from_t") > 0) & (F.length("to_t") > 0), F.lit(False))
-    has_text = F.coalesce(F.length("rt") > 0, F.lit(False))
+    text = {name: F.coalesce(strip_ws(column), F.lit("")) for name, column in
+            (("rt", "route_text"), ("from_t", "from_stop"), ("to_t", "to_stop"))}
+    req = search_log.select("seq", *(c.alias(name) for name, c in text.items()))
+    both = (F.length("from_t") > 0) & (F.length("to_t") > 0)
     req = req.withColumns({
-        "mode": F.when(has_text, F.lit("number")).when(both, F.lit("stops")).otherwise(F.lit("all")),
+        "mode": F.when(F.length("rt") > 0, F.lit("number")).when(both, F.lit("stops")).otherwise(F.lit("all")),
         "window": F.when(both, F.lit(STOP_WINDOW)).otherwise(F.lit(DEFAULT_WINDOW)),
     })
-    # Every branch below reads the requests; materialise them once in the shared checkpoint folder.
-    checkpoint_root(req.sparkSession)
-    req = req.checkpoint(eager=True)
+    used = F.col("mode") == "stops"
+    return req.withColumns({c: F.when(used, F.col(c)).otherwise(F.lit("")) for c in ("from_t", "to_t")})
+
+
+def distinct_searches(search_log: DataFrame) -> DataFrame:
+    """One row per distinct search, named by the first request that made it."""
+    return keyed_requests(search_log).groupBy(*SEARCH_KEY).agg(F.min("seq").alias("search"))
+
+
+def search_routes(routes: DataFrame, stops: DataFrame, search_log: DataFrame) -> DataFrame:
+    """Routes matched by each distinct search, with its mode and look-ahead window."""
+    # Every branch below reads the searches; materialise them once in the shared checkpoint folder.
+    checkpoint_root(search_log.sparkSession)
+    req = distinct_searches(search_log).withColumnRenamed("search", "seq").checkpoint(eager=True)
     by_number = search.search_routes_by_number(
-        routes, req.where(F.col("mode") == "number").select("seq", F.col("rt").alias("route_text")), number_cap)
-    stop_req = req.where(F.col("mode") == "stops").select("seq", "from_t", "to_t")
-    by_stops = search.search_journeys(routes, stops, stop_req)
-    # The unfiltered listing is capped, so its route numbers are a bounded list.
-    first = [r["route_no"] for r in catalog.list_routes(routes, all_cap).collect()]
-    by_all = req.where(F.col("mode") == "all").select(
-        "seq", F.explode(F.array(*[F.lit(x) for x in first]) if first else F.array().cast("array<string>"))
-        .alias("route_no"))
-    matched = (by_number.select("seq", "route_no").unionByName(by_stops.select("seq", "route_no"))
-               .unionByName(by_all.select("seq", "route_no")))
-    return matched.join(req.select("seq", "mode", "window"), "seq")
+        routes, req.where(F.col("mode") == "number").select("seq", F.col("rt").alias("route_text")), None)
+    by_stops = search.search_journeys(routes, stops, req.where(F.col("mode") == "stops").select("seq", "from_t", "to_t"))
+    # Without texts there is one search, which lists every route once.
+    every = routes.where(F.col("route_no").isNotNull()).select("route_no").distinct().withColumn("mode", F.lit("all"))
+    by_all = every.join(req.where(F.col("mode") == "all").select("seq", "mode"), "mode")
+    matched = by_number.select("seq", "route_no").unionByName(by_stops.select("seq", "route_no")).unionByName(
+        by_all.select("seq", "route_no"))
+    return matched.join(req.select("seq", "mode", "window"), "seq").withColumnRenamed("seq", "search")
 
 
 def route_board(buses: DataFrame, routes: DataFrame, now, windows=(DEFAULT_WINDOW, STOP_WINDOW)) -> DataFrame:
@@ -84,7 +93,7 @@ def route_board(buses: DataFrame, routes: DataFrame, now, windows=(DEFAULT_WINDO
 
 def board_rows(matched: DataFrame, buses: DataFrame, routes: DataFrame, now, bus_type: str | None = None,
                quick: str | None = None, route_text: str | None = None) -> DataFrame:
-    """Board rows for searches already matched to routes (see :func:`request_routes`).
+    """Board rows for searches already matched to routes (see :func:`search_routes`).
 
     The class filter always applies; then the ``seats`` or ``express`` quick
     filter, or else a route text the numbers must contain (ignoring case).
@@ -96,12 +105,12 @@ def board_rows(matched: DataFrame, buses: DataFrame, routes: DataFrame, now, bus
     if quick == "express":
         rows = rows.where(F.col("bus_type").isin(*board.EXPRESS_CLASSES))
     elif quick == "seats":
-        keep = (rows.groupBy("seq", "route_no").agg(F.bool_or(F.coalesce(
+        keep = (rows.groupBy("search", "route_no").agg(F.bool_or(F.coalesce(
             (F.col("status") == "running") & (F.col("pct") < 85), F.lit(False))).alias("_ok")).where("_ok"))
-        rows = rows.join(keep.select("seq", "route_no"), ["seq", "route_no"], "left_semi")
+        rows = rows.join(keep.select("search", "route_no"), ["search", "route_no"], "left_semi")
     elif route_text is not None and route_text.strip():
         rows = rows.where(F.lower("route_no").contains(route_text.strip().lower()))
-    return rows.select("seq", "mode", "window", "route_no", "bus_type", "from_stop", "to_stop", "registration",
+    return rows.select("search", "mode", "window", "route_no", "bus_type", "from_stop", "to_stop", "registration",
                        "departure_time", "arrival_time", "status", "fallback", "is_primary", "badge", "departs_in",
                        "pct", "band")
 
@@ -109,19 +118,29 @@ def board_rows(matched: DataFrame, buses: DataFrame, routes: DataFrame, now, bus
 def live_board_frame(buses: DataFrame, routes: DataFrame, stops: DataFrame, search_log: DataFrame, now,
                      bus_type: str | None = None, quick: str | None = None,
                      route_text: str | None = None) -> DataFrame:
-    """Board rows for every logged search: request, route and shown bus."""
-    return board_rows(request_routes(routes, stops, search_log), buses, routes, now, bus_type, quick, route_text)
+    """Board rows for every distinct search: search, route and shown bus."""
+    return board_rows(search_routes(routes, stops, search_log), buses, routes, now, bus_type, quick, route_text)
 
 
 def live_board(spark: SparkSession, data_dir: str, now: int = SERVICE_MINUTE, bus_type: str | None = None,
                quick: str | None = None, route_text: str | None = None) -> DataFrame:
-    """Live board for every logged search at minute ``now``, optionally filtered as on the screen."""
+    """Live board for every distinct search at minute ``now``, optionally filtered as on the screen.
+
+    Riders repeat each other's searches, so a board is built once per search;
+    :func:`live_board_searches` tells which one each request shows.
+    """
     return live_board_frame(
         load_table(spark, data_dir, "buses"), load_table(spark, data_dir, "routes"),
         load_table(spark, data_dir, "bus_stops", ["id", "route_no", "stop_index", "stop_name", "city"]),
         load_table(spark, data_dir, "search_log"), now, bus_type, quick, route_text)
 
 
+def live_board_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search whose live board answers each logged request."""
+    log = load_table(spark, data_dir, "search_log")
+    return keyed_requests(log.distinct()).join(distinct_searches(log), SEARCH_KEY).select("seq", "search")
+
+
 # ------------------------------------------------------------------ route tracker
 
 

@@ -46,6 +46,15 @@ SCHEMAS: dict[str, T.StructType] = {
         ("recovery_sent", B), ("status", S), ("resolved_at", TS), ("remarks", S)),
     "announcements": _struct(("id", S), ("message", S), ("type", S), ("active", B), ("created_at", TS)),
     "ui_text": _struct(("lang", S), ("key", S), ("text", S)),
+    "notice_text": _struct(("lang", S), ("key", S), ("text", S)),
+    "incident_changes": _struct(
+        ("seq", L), ("incident_id", S), ("changed_at", TS), ("bus_registration", S), ("route_no", S), ("location", S),
+        ("issue_type", S), ("severity", S), ("passengers_on_board", I), ("recovery_sent", B), ("status", S),
+        ("resolved_at", TS), ("remarks", S)),
+    "riders": _struct(("user_id", L), ("lang", S), ("route_no", S), ("stop_index", I), ("notifications", B)),
+    "tickets": _struct(
+        ("ticket_id", L), ("registration", S), ("service_date", D), ("sold_at", TS), ("user_id", L), ("board_index", I),
+        ("alight_index", I), ("fare", T.DecimalType(10, 2))),
 }
 
 # The seven tables the network database stores; the others are feeds and logs.

@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..session import checkpoint_root
+LAYOUT = "v2"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -17,13 +17,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def stable_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A job's folder for one source, the same on every run, under the shared checkpoint root.
+    """A job's folder for one source, the same in every session, under ``spark.sql.warehouse.dir``.
 
     Jobs that must not repeat work on a rerun (landing a feed, appending to a
-    register) keep their outputs and stream checkpoints here.
+    register) keep their outputs and stream checkpoints here, so a new session
+    finds what an earlier one wrote.  ``LAYOUT`` is part of the path: outputs of
+    another layout are left alone and built anew.
     """
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/transit-work/{job}/{tag}"
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{root}/transit-jobs/{LAYOUT}/{job}/{tag}"
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:

@@ -16,7 +16,7 @@ from ..functions.clock import local_wall_clock
 from ..operators import maintenance, schedule
 from ..sources import load_table, read_stream
 from ..sources.storage import path_exists
-from ..plans.screens import board_rows, request_routes, route_detail_frame
+from ..plans.screens import board_rows, route_detail_frame, search_routes
 from ..session import checkpoint_root
 from .sinks import SnapshotSink, latest_batch, run_to_end, start, stream_dir
 
@@ -137,7 +137,7 @@ def _board_builder(spark: SparkSession, data_dir: str):
     stops = load_table(spark, data_dir, "bus_stops", ["id", "route_no", "stop_index", "stop_name", "city"])
     log = load_table(spark, data_dir, "search_log")
     checkpoint_root(spark)
-    matched = request_routes(routes, stops, log).checkpoint(eager=True)
+    matched = search_routes(routes, stops, log).checkpoint(eager=True)
     return lambda buses, now: board_rows(matched, buses, routes, now)
 
 

@@ -1,78 +1,61 @@
-"""Recent searches as a stream, with at most a few pairs of state per user."""
+"""Recent searches as a stream, with at most a few stored pairs per user."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.text import strip_ws
 from ..sources import read_stream
-from .sinks import append_batches, compact_updates, current_rows, run_to_end, start, stream_dir
+from .sinks import SnapshotSink, run_to_end, start, stream_dir
 
-OUTPUT = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("rank", T.IntegerType()),
-                       T.StructField("from_stop", T.StringType()), T.StructField("to_stop", T.StringType())])
-STATE = T.StructType([T.StructField("pairs", T.StringType())])
+PAIRS = "user_id long, rank int, from_stop string, to_stop string, used struct<searched_at: timestamp, seq: long>"
 
 
-def keep_latest_pairs(n: int):
-    """State function: merge a user's new searches into their ``n`` latest distinct pairs.
+def search_pairs(search_log: DataFrame) -> DataFrame:
+    """Trimmed, non-blank stop-to-stop searches with the time and number of their use."""
+    s = search_log.select("user_id", strip_ws("from_stop").alias("from_stop"), strip_ws("to_stop").alias("to_stop"),
+                          F.struct("searched_at", "seq").alias("used"))
+    return s.where((F.length("from_stop") > 0) & (F.length("to_stop") > 0) & F.col("used.searched_at").isNotNull())
 
-    Keeping only ``n`` pairs is exact: a pair that fell out can only come back
-    with a use newer than the ``n``-th, and then that use is its latest.
-    """
 
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best: dict[tuple[str, str], tuple[int, int]] = {}
-        if state.exists:
-            for f, t, ts, seq in json.loads(state.get[0]):
-                best[(f, t)] = (ts, seq)
-        for pdf in batches:
-            for f, t, ts, seq in zip(pdf["from_stop"], pdf["to_stop"], pdf["used_us"], pdf["seq"]):
-                use = (int(ts), int(seq))
-                if best.get((f, t), (-(1 << 62), -1)) < use:
-                    best[(f, t)] = use
-        top = sorted(best.items(), key=lambda kv: kv[1], reverse=True)[:n]
-        state.update((json.dumps([[f, t, u[0], u[1]] for (f, t), u in top]),))
-        yield pd.DataFrame({"user_id": [int(key[0])] * len(top), "rank": list(range(1, len(top) + 1)),
-                            "from_stop": [f for (f, _), _ in top], "to_stop": [t for (_, t), _ in top]})
+def latest_pairs(stored: DataFrame | None, pairs: DataFrame, n: int) -> DataFrame:
+    """Each user's ``n`` latest distinct pairs among the stored and the new ones.
 
-    return update
+    Keeping only ``n`` is exact: a pair that fell out can only come back with a
+    use newer than the ``n``-th, and then that use is its latest.  Uses are
+    combined by maximum, so replayed searches change nothing.
+    """
+    rows = pairs if stored is None else stored.select(pairs.columns).unionByName(pairs)
+    latest = rows.groupBy("user_id", "from_stop", "to_stop").agg(F.max("used").alias("used"))
+    newest = Window.partitionBy("user_id").orderBy(F.col("used").desc())
+    return (latest.withColumn("rank", F.row_number().over(newest)).where(F.col("rank") <= n)
+            .select("user_id", "rank", "from_stop", "to_stop", "used"))
 
 
-def search_pairs(search_log: DataFrame) -> DataFrame:
-    """Trimmed, non-blank stop-to-stop searches with their use time in microseconds."""
-    s = search_log.select("seq", "user_id", strip_ws("from_stop").alias("from_stop"),
-                          strip_ws("to_stop").alias("to_stop"), F.unix_micros("searched_at").alias("used_us"))
-    return s.where((F.length("from_stop") > 0) & (F.length("to_stop") > 0) & F.col("used_us").isNotNull())
+def _stored(spark: SparkSession, data_dir: str, n: int, out_dir: str | None) -> tuple[str, SnapshotSink]:
+    out = stream_dir(spark, "recent_searches_stream", data_dir, out_dir)
+    return out, SnapshotSink(spark, f"{out}/latest", ["user_id", "rank"], lambda old, new: latest_pairs(old, new, n))
 
 
 def start_recent_searches(spark: SparkSession, data_dir: str, n: int = 3, out_dir: str | None = None,
                           trigger: str | None = None) -> list[StreamingQuery]:
     """Start the search log stream keeping each user's ``n`` latest distinct searches."""
-    out = stream_dir(spark, "recent_searches_stream", data_dir, out_dir)
+    out, latest = _stored(spark, data_dir, n, out_dir)
     pairs = search_pairs(read_stream(spark, data_dir, "search_log"))
-    latest = pairs.groupBy("user_id").applyInPandasWithState(
-        keep_latest_pairs(n), OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
-    return [start(latest.writeStream.outputMode("update").foreachBatch(append_batches(f"{out}/updates")),
-                  f"{out}/_checkpoint", trigger)]
+    return [start(pairs.writeStream.foreachBatch(latest), f"{out}/_checkpoint", trigger)]
 
 
-def current_recent_searches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def current_recent_searches(spark: SparkSession, data_dir: str, n: int = 3, out_dir: str | None = None) -> DataFrame:
     """Every user's current latest searches, rank 1 the newest."""
-    out = stream_dir(spark, "recent_searches_stream", data_dir, out_dir)
-    rows = current_rows(spark, f"{out}/updates", ["user_id"])
-    return rows.dropDuplicates(["user_id", "rank"]).select("user_id", "rank", "from_stop", "to_stop")
+    rows = _stored(spark, data_dir, n, out_dir)[1].latest()
+    if rows is None:
+        rows = spark.createDataFrame([], PAIRS)
+    return rows.select("user_id", "rank", "from_stop", "to_stop")
 
 
 def recent_searches_stream(spark: SparkSession, data_dir: str, n: int = 3, out_dir: str | None = None) -> DataFrame:
     """Keep every user's ``n`` latest distinct searches current from the search log stream."""
     run_to_end(start_recent_searches(spark, data_dir, n, out_dir))
-    compact_updates(spark, f"{stream_dir(spark, 'recent_searches_stream', data_dir, out_dir)}/updates", ["user_id"])
-    return current_recent_searches(spark, data_dir, out_dir)
+    return current_recent_searches(spark, data_dir, n, out_dir)

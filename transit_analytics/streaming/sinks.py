@@ -114,16 +114,22 @@ def _committed_ids(spark: SparkSession, root: str, name: str) -> list[int]:
 class SnapshotSink:
     """A ``foreachBatch`` sink keeping a keyed table as one version per micro-batch.
 
-    Each batch's rows replace the previous version's rows with the same key;
-    the result is written as version ``batch_id``.  A retried batch appends the
-    same rows to its own version again, so readers drop exact repeats by key.
-    Each batch costs the size of the table, not of the history.
+    ``merge(previous, batch)`` gives the new version; by default each batch's
+    rows replace the previous rows with the same key.  The result is written as
+    version ``batch_id``.  A retried batch appends the same rows to its own
+    version again, so readers drop exact repeats by key.  Each batch costs the
+    size of the table, not of the history.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str],
+                 merge: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None):
         self.spark, self.root, self.keys = spark, root, list(keys)
+        self.merge = merge or self._replace
         self._ids: list[int] | None = None
 
+    def _replace(self, prev: DataFrame | None, batch: DataFrame) -> DataFrame:
+        return batch if prev is None else prev.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
+
     def _committed(self) -> list[int]:
         # Listed once per run; versions written later in the run are recorded as they commit.
         if self._ids is None:
@@ -138,9 +144,12 @@ class SnapshotSink:
         return self.version(ids[-1]) if ids else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        prev = self.latest(below=batch_id)
-        cur = batch if prev is None else prev.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
-        cur.write.mode("append").parquet(f"{self.root}/batch_id={batch_id}")
+        # The merge reads the batch more than once, which would run its stateful stage again each time.
+        batch.persist()
+        try:
+            self.merge(self.latest(below=batch_id), batch).write.mode("append").parquet(f"{self.root}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
         ids = self._committed()
         if batch_id not in ids:
             ids.append(batch_id)
