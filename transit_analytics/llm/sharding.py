@@ -61,11 +61,10 @@ def _located(docs: DataFrame, doc_id: str, text: str, dimensions: list[Column])
             .withColumn("_at", F.array(*(F.coalesce(d.cast("double"), F.lit(0.0)) for d in dimensions))))
 
 
-def _position() -> Column:
+def _position(dimension: Column, low: Column, high: Column) -> Column:
     """A row's place in its node: 30 bits along the node's dimension, then the tie."""
-    along = F.element_at("_at", F.col("dimension") + 1)
-    width = F.col("high") - F.col("low")
-    share = F.when(width > 0, (along - F.col("low")) / width).otherwise(F.lit(0.0))
+    width = high - low
+    share = F.when(width > 0, (F.get("_at", dimension) - low) / width).otherwise(F.lit(0.0))
     return F.shiftleft((share * ((1 << 30) - 1)).cast("bigint"), 32).bitwiseOR(F.col("_tie"))
 
 
@@ -73,7 +72,7 @@ def _descend(rows: DataFrame, splits: list[Split]) -> DataFrame:
     """Move rows from the split nodes to their children."""
     table = rows.sparkSession.createDataFrame([(s.node, s.dimension, s.low, s.high, s.right, s.cut) for s in splits], SPLIT)
     moved = rows.join(F.broadcast(table.withColumnRenamed("node", "_node")), "_node", "left")  # at most one row per shard
-    return (moved.withColumn("_node", F.when(F.col("cut").isNotNull() & (_position() >= F.col("cut")), F.col("right"))
+    return (moved.withColumn("_node", F.when(F.col("cut").isNotNull() & (_position(*map(F.col, ("dimension", "low", "high"))) >= F.col("cut")), F.col("right"))
                              .otherwise(F.col("_node")))
             .drop("dimension", "low", "high", "right", "cut"))
 
@@ -87,7 +86,7 @@ def _find_cuts(rows: DataFrame, splits: dict[int, Split], wanted: dict[int, floa
         table = spark.createDataFrame(
             [(n, splits[n].dimension, splits[n].low, splits[n].high, a, b, -(-(b - a + 1) // bins)) for n, (a, b) in search.items()],
             "_node int, dimension int, low double, high double, first long, last long, width long")
-        found = (rows.join(F.broadcast(table), "_node").withColumn("place", _position())
+        found = (rows.join(F.broadcast(table), "_node").withColumn("place", _position(*map(F.col, ("dimension", "low", "high"))))
                  .where("place between first and last")
                  .groupBy("_node", F.expr("(place - first) div width").alias("bin"))
                  .agg(F.sum("_size"), F.min("place"), F.max("place")).collect())
@@ -136,6 +135,32 @@ def fit_tree(rows: DataFrame, shards: int) -> tuple[DataFrame, list[list[Split]]
     return rows, levels
 
 
+def _find_leaves(rows: DataFrame, levels: list[list[Split]]) -> DataFrame:
+    """Add ``_node``, the leaf of each row, by walking down the whole tree at once.
+
+    The tree travels as one array with an entry per split; a child is the
+    number of a split, or -1 less the number of a leaf.
+    """
+    splits = [s for level in levels for s in level]
+    entry = {(depth, s.node): i for i, (depth, s) in enumerate((d, s) for d, level in enumerate(levels) for s in level)}
+    depth_of = [d for d, level in enumerate(levels) for _ in level]
+    child = lambda i, node: next((entry[d, node] for d in range(depth_of[i] + 1, len(levels)) if (d, node) in entry), -1 - node)
+    tree = [(s.dimension, s.low, s.high, s.cut, child(i, s.node), child(i, s.right)) for i, s in enumerate(splits)]
+    if not tree:
+        return rows.withColumn("_node", F.lit(0))
+    table = rows.sparkSession.createDataFrame([(0, tree)], "_one int, _tree array<struct<dimension: int, low: double, high: double, cut: long, "
+                                                           "left: int, right: int>>")
+
+    def step(at: Column, _: Column) -> Column:
+        split = F.get("_tree", at)
+        right = _position(split["dimension"], split["low"], split["high"]) >= split["cut"]
+        return F.when(at < 0, at).when(right, split["right"]).otherwise(split["left"])
+
+    leaf = F.aggregate(F.sequence(F.lit(1), F.lit(len(levels))), F.lit(0), step)
+    return (rows.withColumn("_one", F.lit(0)).join(F.broadcast(table), "_one")  # one row, about 40 bytes per shard
+            .withColumn("_node", -1 - leaf).drop("_one", "_tree"))
+
+
 def shard_documents(docs: DataFrame, dimensions: list[Column], shards: int, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """One row per document: ``doc_id, size, text_crc32, shard, slot``.
@@ -167,8 +192,5 @@ def arrange_in_shards(docs: DataFrame, dimensions: list[Column], shard_bytes: in
     rows = located.select("_size", "_tie", "_at").checkpoint()
     shards = -(-(rows.agg(F.sum("_size")).first()[0] or 0) // shard_bytes) or 1
     _, levels = fit_tree(rows, shards)
-    placed = located.withColumn("_node", F.lit(0))
-    for splits in levels:
-        placed = _descend(placed, splits)
-    placed = placed.withColumn("shard", F.col("_node")).drop("_size", "_tie", "_at", "_node")
+    placed = _find_leaves(located, levels).withColumn("shard", F.col("_node")).drop("_size", "_tie", "_at", "_node")
     return placed.repartitionById(shards, "shard")
