@@ -154,7 +154,7 @@ class WordEncoder(dict):
 
     def text(self, text: bytes, end: bytes) -> bytes:
         words = text.split()
-        self.learn(set(words).difference(self))
+        self.learn({w for w in words if w not in self})
         return b"".join([*map(self.__getitem__, words), end])
 
 
