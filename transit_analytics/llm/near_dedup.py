@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 from .graph import connected_components
-from .text import text_bytes, without_ids
+from .text import beside_texts, text_bytes
 
 BITS_APART = 3
 SHARED_BYTES = 8 - BITS_APART
@@ -179,7 +179,8 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     named = found.where(F.col(doc_id).isNotNull()).groupBy(doc_id).agg(
         F.count("*").alias("rows"), F.min("component_id").alias("component_id")).checkpoint()
     repeated = named.where("rows > 1").select(doc_id)
-    kept = without_ids(docs, named.where((F.col("rows") > 1) | (F.col(doc_id) != F.col("component_id"))).select(doc_id), doc_id)
+    copies = named.where((F.col("rows") > 1) | (F.col(doc_id) != F.col("component_id"))).select(doc_id)
+    kept = docs.join(beside_texts(copies), doc_id, "left_anti")
     if repeated.isEmpty():
         return kept
     first = found.where(F.col(doc_id) == F.col("component_id")).select(F.col(doc_id).alias("_id"), F.col("fingerprint").alias("_print"))

@@ -16,7 +16,7 @@ from .mixing import mix_sources, repetition_rates
 from .near_dedup import near_duplicates
 from .quality import quality_decisions
 from .sharding import document_size, shard_documents, text_order
-from .text import read_documents
+from .text import beside_texts, read_documents
 from .token_files import read_tokens, write_tokens
 from .toxicity import toxicity, train_toxicity
 
@@ -72,7 +72,7 @@ def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, text, toxic, quality`` of the labelled documents."""
     marks = labels.select(F.col("doc_id").alias("_id"), "toxic", "quality")
-    return docs.select("doc_id", "text").join(marks, F.col("doc_id") == F.col("_id")).drop("_id")
+    return docs.select("doc_id", "text").join(beside_texts(marks), F.col("doc_id") == F.col("_id")).drop("_id")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

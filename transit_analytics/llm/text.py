@@ -41,7 +41,7 @@ def built_once(shared: Broadcast, build: Callable):
     """What ``build`` makes of a broadcast ``{"data": ...}``, made once in each worker process."""
     held = shared.value
     if "built" not in held:
-        held["built"] = build(held["data"])
+        held["built"] = build(held.pop("data"))
     return held["built"]
 
 
@@ -49,14 +49,13 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
-def without_ids(docs: DataFrame, ids: DataFrame, doc_id: str) -> DataFrame:
-    """``docs`` without the rows whose id is in the stored one-column table ``ids``.
+def beside_texts(marks: DataFrame) -> DataFrame:
+    """A narrow table of document ids and marks, prepared for a join with documents.
 
-    Up to ``BROADCAST_IDS`` ids are sent to the documents, so their texts are
+    Up to ``BROADCAST_IDS`` rows are sent to the documents, so their texts are
     not shuffled; more are joined as Spark sees fit.
     """
-    few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(ids) if few else ids, doc_id, "left_anti")
+    return F.broadcast(marks) if marks.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS else marks
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -26,7 +26,7 @@ from .text import built_once, plain_words, text_bytes
 
 STEM_LETTERS = 5
 PASSAGE_WORDS = 2
-# Documents of each class, and for the curve, that are learned from at most; they are chosen by a hash of their id.
+# About so many documents of each class are learned from at most; they are chosen by a hash of their id.
 TRAINING_DOCUMENTS = 10_000
 # Rarer words than this, and than a millionth of the training text, are left to their stems.
 RARE = 2
@@ -121,12 +121,13 @@ def train_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic"
     """
     spark = labelled.sparkSession
     checkpoint_root(spark)
-    place = F.xxhash64(F.col(doc_id), F.lit("toxicity"))
+    place = F.pmod(F.xxhash64(F.col(doc_id), F.lit("toxicity")), F.lit(1_000_000))
     rows = (labelled.where(F.col(text).isNotNull() & F.col(toxic).isNotNull())
-            .select(F.col(text).alias("text"), (F.col(toxic) == 1).alias("toxic"), place.alias("place"), (F.pmod(place, F.lit(5)) == 0).alias("curve")))
-    chosen = {c: rows.where(F.col("toxic") == c).where("not curve").orderBy("place").limit(TRAINING_DOCUMENTS) for c in (True, False)}
-    ratios = spark.sparkContext.broadcast({"data": _ratios(chosen[True].union(chosen[False]))})
-    seen = rows.where("curve").orderBy("place").limit(TRAINING_DOCUMENTS).select(_evidence("text", ratios).alias("e"), "toxic")
+            .select(F.col(text).alias("text"), (F.col(toxic) == 1).alias("toxic"), (place % 5 == 0).alias("curve"), (place / 1_000_000).alias("place")))
+    share = {r.toxic: TRAINING_DOCUMENTS / r["count"] for r in rows.groupBy("toxic").count().collect()}
+    words = rows.where("not curve").where(F.col("place") < F.when(F.col("toxic"), share.get(True, 1.0)).otherwise(share.get(False, 1.0)))
+    ratios = spark.sparkContext.broadcast({"data": _ratios(words)})
+    seen = rows.where("curve").where(F.col("place") < min(share.values(), default=1.0)).select(_evidence("text", ratios).alias("e"), "toxic")
     return ToxicityModel(ratios, _fit_curve([tuple(r) for r in seen.select("e.mean", "e.peak", "toxic").collect()]))
 
 
