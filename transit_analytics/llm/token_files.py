@@ -24,7 +24,7 @@ from .text import built_once, shuffle_partitions, text_bytes
 BLOCK = 1024
 FITTING = 0.9
 SEGMENT_TOKENS = 1 << 19
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 2_500_000
 HEADER = "<4sII"
 MAGIC = b"PFR1"
 SEGMENT = "part int, segment int, n_tokens bigint, data binary"
