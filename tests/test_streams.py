@@ -189,3 +189,27 @@ def test_compacted_log_reads_the_same_current_rows(spark):
     after = rows_of_spark(current_rows(spark, path, ["pass_id"]).select("pass_id", "status"))
     assert before == [("P1", "active"), ("P2", "pending")]
     assert after == [("P1", "active"), ("P2", "rejected")]
+
+
+def test_screens_move_with_ticks_while_no_vehicle_reports(spark):
+    src = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="transit-ticks-test-")
+    folder = os.path.join(work, "ticks")
+
+    def tick(name: str, at: str) -> None:
+        spark.sql(f"select timestamp'{at}' as timestamp").write.parquet(os.path.join(work, name))
+        os.makedirs(folder, exist_ok=True)
+        for part in os.listdir(os.path.join(work, name)):
+            if part.startswith("part-"):
+                shutil.copy(os.path.join(work, name, part), folder)
+
+    screens = [(bus_streams.start_route_detail, lambda out: bus_streams.current_screen(spark, src, "route_detail_stream", None, out)),
+               (bus_streams.start_slot_states, lambda out: bus_streams.current_slot_states(spark, src, out))]
+    for name, at in (("first", "2099-01-01 06:00:00"), ("second", "2099-01-01 06:07:00")):  # later than every event
+        tick(name, at)
+        for number, (start, current) in enumerate(screens):
+            out = os.path.join(work, f"out-{number}")
+            for query in start(spark, src, out_dir=out, ticks=spark.readStream.schema("timestamp timestamp").parquet(folder)):
+                query.awaitTermination()
+            rows = current(out).select("tick").distinct().collect()
+            assert [r.tick for r in rows] == [_local_minute(spark.sql(f"select timestamp'{at}'").first()[0])]

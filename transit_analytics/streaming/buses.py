@@ -18,9 +18,11 @@ from ..sources import load_table, read_stream
 from ..sources.storage import path_exists
 from ..plans.screens import board_rows, route_detail_frame, search_routes
 from ..session import checkpoint_root
-from .sinks import SnapshotSink, latest_batch, run_to_end, start, stream_dir
+from .sinks import SnapshotSink, append_batches, latest_batch, run_to_end, start, stream_dir
 
 COLUMNS = maintenance.BUS_CHANGE_COLUMNS
+# Clock ticks enter the feed as events of this registration, which set nothing but the time.
+CLOCK = ""
 
 
 def _known(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +30,16 @@ def _known(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bus_state_updates(feed: DataFrame, known: DataFrame) -> DataFrame:
-    """Streaming aggregate per known vehicle of the newest valid value of each column, plus its clock."""
-    valid = (feed.join(known, "registration", "left")
-             .where(F.col("_known").isNotNull() & maintenance.bus_event_problem().isNull()).drop("_known"))
+    """Streaming aggregate per known vehicle of the newest valid value of each column, plus its clock.
+
+    Events are combined before the join, so a vehicle that reports very often
+    reaches it as one row.
+    """
     aggs = [F.max(F.when(F.col(c).isNotNull(), F.struct("changed_at", "seq", F.col(c).alias("value")))).alias(c)
             for c in COLUMNS]
-    return valid.groupBy("registration").agg(*aggs, F.max("changed_at").alias("seen_at"))
+    latest = (feed.where(maintenance.bus_event_problem().isNull()).groupBy("registration")
+              .agg(*aggs, F.max("changed_at").alias("seen_at")))
+    return latest.join(known, "registration", "left_semi")
 
 
 def ignored_bus_events(feed: DataFrame, known: DataFrame) -> DataFrame:
@@ -91,14 +97,18 @@ def local_minute(ts: F.Column) -> F.Column:
 
 
 def start_screen(spark: SparkSession, data_dir: str, job: str, build, out_dir: str | None = None,
-                 trigger: str | None = None) -> list[StreamingQuery]:
-    """Keep a screen current: per micro-batch, refresh the bus snapshot and rebuild the screen at the feed's clock.
+                 trigger: str | None = None, ticks: DataFrame | None = None) -> list[StreamingQuery]:
+    """Keep a screen current: per micro-batch, refresh the bus snapshot and rebuild the screen at the newest time seen.
 
     ``build(buses, now)`` returns the screen for a bus snapshot and a local
-    minute; each rebuilt screen is appended tagged with its batch id and tick.
+    minute; each rebuilt screen gets a folder of its own.  ``ticks`` is a stream
+    with a column ``timestamp``, such as Spark's ``rate`` source, that moves the
+    clock while no vehicle reports; without it time stands still between events.
+    A stream started with ticks needs them again when it resumes.
     """
     out = stream_dir(spark, job, data_dir, out_dir)
     state = SnapshotSink(spark, f"{out}/state", ["registration"])
+    screens = append_batches(f"{out}/screen")
     buses = load_table(spark, data_dir, "buses")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
@@ -109,21 +119,25 @@ def start_screen(spark: SparkSession, data_dir: str, job: str, build, out_dir: s
         if clock is None or clock["m"] is None:
             return
         now = int(clock["m"])
-        screen = build(current_buses(buses, snapshot), now).withColumns(
-            {"tick": F.lit(now), "batch_id": F.lit(batch_id).cast("long")})
-        screen.write.mode("append").parquet(f"{out}/screen")
-
-    updates = bus_state_updates(read_stream(spark, data_dir, "bus_changes"), _known(spark, data_dir))
+        screens(build(current_buses(buses, snapshot), now).withColumn("tick", F.lit(now)), batch_id)
+
+    feed, known = read_stream(spark, data_dir, "bus_changes"), _known(spark, data_dir)
+    if ticks is not None:
+        feed = feed.unionByName(ticks.select(F.lit(CLOCK).alias("registration"), F.col("timestamp").alias("changed_at")),
+                                allowMissingColumns=True)
+        known = known.union(spark.createDataFrame([(CLOCK, True)], known.schema))
+    updates = bus_state_updates(feed, known)
     return [start(updates.writeStream.outputMode("update").foreachBatch(refresh), f"{out}/_checkpoint", trigger)]
 
 
 def current_screen(spark: SparkSession, data_dir: str, job: str, build, out_dir: str | None = None) -> DataFrame:
     """The newest rebuilt screen; before any event, the screen of the stored buses at minute 0 without rows."""
     out = stream_dir(spark, job, data_dir, out_dir)
-    if not path_exists(spark, f"{out}/screen"):
+    screen = latest_batch(spark, f"{out}/screen")
+    if screen is None:
         empty = build(load_table(spark, data_dir, "buses"), 0).limit(0)
         return empty.withColumns({"tick": F.lit(None).cast("int"), "batch_id": F.lit(None).cast("long")})
-    return latest_batch(spark, f"{out}/screen")
+    return screen
 
 
 def _board_builder(spark: SparkSession, data_dir: str):
@@ -147,10 +161,10 @@ def _tracker_builder(spark: SparkSession, data_dir: str, pinned: DataFrame | Non
     return lambda buses, now: route_detail_frame(buses, routes, stops, now, pinned)
 
 
-def start_live_board(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     trigger: str | None = None) -> list[StreamingQuery]:
+def start_live_board(spark: SparkSession, data_dir: str, out_dir: str | None = None, trigger: str | None = None,
+                     ticks: DataFrame | None = None) -> list[StreamingQuery]:
     """Start keeping every logged search's live board current."""
-    return start_screen(spark, data_dir, "live_board_stream", _board_builder(spark, data_dir), out_dir, trigger)
+    return start_screen(spark, data_dir, "live_board_stream", _board_builder(spark, data_dir), out_dir, trigger, ticks)
 
 
 def live_board_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -161,10 +175,11 @@ def live_board_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def start_route_detail(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       pinned: DataFrame | None = None, trigger: str | None = None) -> list[StreamingQuery]:
+                       pinned: DataFrame | None = None, trigger: str | None = None,
+                       ticks: DataFrame | None = None) -> list[StreamingQuery]:
     """Start keeping every route's tracker current; the tracked bus is chosen again each batch unless pinned."""
     return start_screen(spark, data_dir, "route_detail_stream", _tracker_builder(spark, data_dir, pinned), out_dir,
-                        trigger)
+                        trigger, ticks)
 
 
 def route_detail_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -175,40 +190,54 @@ def route_detail_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     return current_screen(spark, data_dir, "route_detail_stream", build, out_dir)
 
 
-def start_slot_states(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      trigger: str | None = None) -> list[StreamingQuery]:
-    """Start reclassifying the fixed day schedule at each tick of the vehicle feed's local clock."""
+def _day_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schedule.day_schedule(load_table(spark, data_dir, "routes"), load_table(spark, data_dir, "buses"),
+                                 load_table(spark, data_dir, "timetable"))
+
+
+def _slot_screen(slots: DataFrame, now: int) -> DataFrame:
+    return schedule.slot_states(slots, now).select("slot_id", "route_no", "state", "text", F.lit(now).alias("tick"))
+
+
+def start_slot_states(spark: SparkSession, data_dir: str, out_dir: str | None = None, trigger: str | None = None,
+                      ticks: DataFrame | None = None) -> list[StreamingQuery]:
+    """Start reclassifying the fixed day schedule as the local clock moves.
+
+    The clock is the newest time in the vehicle feed and in ``ticks``, as in ``start_screen``.
+    """
     out = stream_dir(spark, "slot_state_stream", data_dir, out_dir)
     checkpoint_root(spark)
     # The schedule does not change while the clock ticks: derive it once.
-    slots = schedule.day_schedule(load_table(spark, data_dir, "routes"), load_table(spark, data_dir, "buses"),
-                                  load_table(spark, data_dir, "timetable")).checkpoint(eager=True)
-    ticks = f"{out}/ticks"
+    slots = _day_slots(spark, data_dir).checkpoint(eager=True)
+    clock_log, states = f"{out}/ticks", append_batches(f"{out}/states")
 
     def tick(batch: DataFrame, batch_id: int) -> None:
         # The clock is the newest event time seen so far, kept in a one-row-per-batch log.
         seen = batch.agg(F.max("changed_at").alias("t"))
-        if path_exists(spark, ticks):
-            seen = seen.unionByName(spark.read.parquet(ticks).select("t"))
+        if path_exists(spark, clock_log):
+            seen = seen.unionByName(spark.read.parquet(clock_log).select("t"))
         latest = seen.agg(F.max("t").alias("t"))
-        latest.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(ticks)
-        clock = spark.read.parquet(ticks).where(F.col("batch_id") == batch_id).select(
+        latest.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(clock_log)
+        clock = spark.read.parquet(clock_log).where(F.col("batch_id") == batch_id).select(
             local_minute(F.max("t")).alias("m")).first()
         if clock is None or clock["m"] is None:
             return
         now = int(clock["m"])
-        states = schedule.slot_states(slots, now).select("slot_id", "route_no", "state", "text")
-        states.withColumns({"tick": F.lit(now), "batch_id": F.lit(batch_id).cast("long")}).write.mode(
-            "append").parquet(f"{out}/states")
+        states(_slot_screen(slots, now), batch_id)
 
     feed = read_stream(spark, data_dir, "bus_changes").select("changed_at")
+    if ticks is not None:
+        feed = feed.union(ticks.select("timestamp"))
     return [start(feed.writeStream.foreachBatch(tick), f"{out}/_checkpoint", trigger)]
 
 
 def current_slot_states(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Slot states at the newest tick."""
+    """Slot states at the newest tick; without rows before any event."""
     out = stream_dir(spark, "slot_state_stream", data_dir, out_dir)
-    return latest_batch(spark, f"{out}/states")
+    states = latest_batch(spark, f"{out}/states")
+    if states is None:
+        return _slot_screen(_day_slots(spark, data_dir), 0).limit(0).withColumn("batch_id", F.lit(None).cast("long"))
+    return states
 
 
 def slot_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -62,11 +62,13 @@ def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataF
     return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
-def latest_batch(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the newest batch appended to ``path``, each once."""
-    rows = spark.read.parquet(path)
-    newest = rows.agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, "batch_id", "left_semi").dropDuplicates()
+def latest_batch(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of the newest batch written under ``path``, each once; only that batch's folder is read."""
+    ids = _batch_ids(spark, path)
+    if not ids:
+        return None
+    rows = spark.read.parquet(f"{path}/batch_id={ids[-1]}").dropDuplicates()
+    return rows.withColumn("batch_id", F.lit(ids[-1]).cast("long"))
 
 
 def stream_dir(spark: SparkSession, job: str, data_dir: str, out_dir: str | None) -> str:
