@@ -66,9 +66,10 @@ def search_routes(routes: DataFrame, stops: DataFrame, search_log: DataFrame) ->
     by_number = search.search_routes_by_number(
         routes, req.where(F.col("mode") == "number").select("seq", F.col("rt").alias("route_text")), None)
     by_stops = search.search_journeys(routes, stops, req.where(F.col("mode") == "stops").select("seq", "from_t", "to_t"))
-    # Without texts there is one search, which lists every route once.
-    every = routes.where(F.col("route_no").isNotNull()).select("route_no").distinct().withColumn("mode", F.lit("all"))
-    by_all = every.join(req.where(F.col("mode") == "all").select("seq", "mode"), "mode")
+    # Requests without texts are all one search, which lists every route once.
+    unfiltered = req.where(F.col("mode") == "all").agg(F.min("seq")).scalar()
+    by_all = (routes.where(F.col("route_no").isNotNull()).select("route_no").distinct()
+              .withColumn("seq", unfiltered).where(F.col("seq").isNotNull()))
     matched = by_number.select("seq", "route_no").unionByName(by_stops.select("seq", "route_no")).unionByName(
         by_all.select("seq", "route_no"))
     return matched.join(req.select("seq", "mode", "window"), "seq").withColumnRenamed("seq", "search")
