@@ -27,7 +27,8 @@ SEGMENT_TOKENS = 1 << 19
 CACHED_WORDS = 2_500_000
 HEADER = "<4sII"
 MAGIC = b"PFR1"
-SEGMENT = "part int, segment int, n_tokens bigint, data binary"
+# ``start`` counts the token ids of the part before the segment.
+SEGMENT = "part int, start bigint, n_tokens bigint, data binary"
 TOKENS = "part int, doc_id bigint, first bigint, n_tokens bigint, ids binary"
 
 
@@ -163,13 +164,13 @@ def _write_segments(tokenizer, end_id: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = built_once(tokenizer, WordEncoder)
-        doc_ids, texts, size, segment, part = [], [], 0, 0, 0
+        doc_ids, texts, size, start, part = [], [], 0, 0, 0
 
         def flush() -> pa.RecordBatch:
             data = encode_segment(doc_ids, [len(t) // 4 for t in texts], np.frombuffer(b"".join(texts), "<u4"))
-            return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([segment], pa.int32()),
+            return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([start], pa.int64()),
                                                pa.array([size // 4], pa.int64()), pa.array([data], pa.binary())],
-                                              ["part", "segment", "n_tokens", "data"])
+                                              ["part", "start", "n_tokens", "data"])
 
         for batch in batches:
             for at, doc_id, text in zip(batch["part"], batch["doc_id"], text_bytes(batch["text"])):
@@ -179,7 +180,7 @@ def _write_segments(tokenizer, end_id: int):
                 size += len(texts[-1])
                 if size >= 4 * SEGMENT_TOKENS:
                     yield flush()
-                    doc_ids, texts, size, segment = [], [], 0, segment + 1
+                    doc_ids, texts, size, start = [], [], 0, start + size // 4
         if doc_ids:
             yield flush()
 
@@ -226,9 +227,6 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
     parts = (segments.groupBy(F.col("part").alias("p")).agg(F.sum("n_tokens").alias("n"))  # one row per written partition
              .select("p", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")))
-    within = Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    starts = segments.select(F.col("part").alias("p"), F.col("segment").alias("s"),
-                             F.coalesce(F.sum("n_tokens").over(within), F.lit(0)).alias("start")).join(parts, "p")
-    placed = segments.join(F.broadcast(starts), F.expr("part = p and segment = s"))  # one row per half million tokens
+    placed = segments.join(F.broadcast(parts), F.col("part") == F.col("p"))
     return (placed.select("part", (F.col("start") + F.col("offset")).alias("start"), "data").mapInArrow(_read_segments, TOKENS)
             .select("doc_id", F.col("first").alias("start"), "n_tokens", "ids"))
