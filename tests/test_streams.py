@@ -175,20 +175,55 @@ def test_continuous_run_reaches_the_batch_answer(spark):
     assert got == rows_of_spark(_batch_answer(spark, "pass_status_stream", src))
 
 
-def test_compacted_log_reads_the_same_current_rows(spark):
-    from transit_analytics.streaming.sinks import append_batches, compact_updates, current_rows
-
-    path = os.path.join(tempfile.mkdtemp(prefix="transit-log-test-"), "updates")
-    sink = append_batches(path)
-    sink(spark.createDataFrame([("P1", "pending"), ("P2", "pending")], "pass_id string, status string"), 0)
-    sink(spark.createDataFrame([("P1", "active")], "pass_id string, status string"), 1)
-    before = rows_of_spark(current_rows(spark, path, ["pass_id"]).select("pass_id", "status"))
-    compact_updates(spark, path, ["pass_id"])
-    sink(spark.createDataFrame([("P2", "rejected")], "pass_id string, status string"), 2)
-    sink(spark.createDataFrame([("P2", "rejected")], "pass_id string, status string"), 2)
-    after = rows_of_spark(current_rows(spark, path, ["pass_id"]).select("pass_id", "status"))
-    assert before == [("P1", "active"), ("P2", "pending")]
-    assert after == [("P1", "active"), ("P2", "rejected")]
+def test_an_event_log_stores_each_event_once(spark):
+    from pyspark.sql import functions as F
+
+    from transit_analytics.streaming.sinks import EventLog
+
+    log = EventLog(spark, os.path.join(tempfile.mkdtemp(prefix="transit-log-test-"), "events"))
+
+    def batch(*events):
+        rows = spark.createDataFrame(events, "seq long, at string")
+        return rows.select("seq", F.to_timestamp("at").alias("changed_at"))
+
+    first = [(1, "2026-01-01 10:00:00"), (1, "2026-01-01 10:00:00"), (2, "2026-01-02 10:00:00"), (None, None)]
+    for _ in range(2):  # a batch that is retried returns the same events
+        assert sorted(r.seq or 0 for r in log(batch(*first), 0).collect()) == [0, 1, 2]
+    assert [r.seq for r in log(batch((3, "2026-01-02 09:00:00"), *first), 1).collect()] == [3]
+    assert sorted(r.seq or 0 for r in log.stored().collect()) == [0, 1, 2, 3]
+
+
+def test_slot_changes_give_the_state_of_every_minute(spark):
+    from pyspark.sql import functions as F
+
+    from transit_analytics.operators import schedule
+
+    times = [("06:00", "07:10"), ("00:30", "01:00"), ("23:50", "00:20"), ("23:00", "30:05"), ("09:00", "08:00"), ("x", "08:00"), (None, None),
+             ("05:00", "05:02"), ("08:00", None)]
+    slots = spark.createDataFrame([(f"S{i}", "1", *t, days) for i, t in enumerate(times) for days in ("Daily", "not_planned")],
+                                  "slot_id string, route_no string, departure_time string, arrival_time string, days string").where(
+        "days = 'Daily' or slot_id = 'S0'").withColumn("slot_id", F.concat("slot_id", "days"))
+    minutes = slots.withColumn("minute", F.explode(F.sequence(F.lit(0), F.lit(1439))))
+    every = {(r.slot_id, r.minute): r.state for r in schedule.slot_states(minutes, F.col("minute")).collect()}
+    want = {(s, m): state for (s, m), state in every.items() if state != every[s, (m - 1) % 1440]}
+    assert {(r.slot_id, r.minute): r.state for r in schedule.slot_changes(slots).collect()} == want
+    across = bus_streams.slot_changes_between(schedule.slot_changes(slots), 1440 + 500, 3 * 1440 + 10).collect()
+    assert len(across) == sum((d, 500) < (d, m) or d > 1 for s, m in want for d in (1, 2)) + sum(m <= 10 for _, m in want)
+
+
+def test_slot_stream_skips_no_minute_between_batches(spark):
+    src = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="transit-slot-changes-test-")
+    folder = os.path.join(work, "data")
+    os.makedirs(folder)
+    files = _split_feed(src, folder, "bus_changes", ("buses", "routes", "timetable"))
+    for part in files:
+        _publish(part)
+        bus_streams.slot_state_stream(spark, folder, out_dir=f"{work}/steps")
+    steps = rows_of_spark(bus_streams.slot_state_changes(spark, folder, f"{work}/steps"))
+    bus_streams.slot_state_stream(spark, folder, out_dir=f"{work}/once")
+    assert steps == rows_of_spark(bus_streams.slot_state_changes(spark, folder, f"{work}/once"))
+    assert len({(r[3], r[4]) for r in steps}) > 100
 
 
 def test_screens_move_with_ticks_while_no_vehicle_reports(spark):
@@ -205,7 +240,7 @@ def test_screens_move_with_ticks_while_no_vehicle_reports(spark):
 
     screens = [(bus_streams.start_route_detail, lambda out: bus_streams.current_screen(spark, src, "route_detail_stream", None, out)),
                (bus_streams.start_slot_states, lambda out: bus_streams.current_slot_states(spark, src, out))]
-    for name, at in (("first", "2099-01-01 06:00:00"), ("second", "2099-01-01 06:07:00")):  # later than every event
+    for name, at in (("first", "2026-04-01 06:00:00"), ("second", "2026-04-01 06:07:00")):  # later than every event
         tick(name, at)
         for number, (start, current) in enumerate(screens):
             out = os.path.join(work, f"out-{number}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ranking import global_row_number, grouped_row_number
@@ -95,13 +95,18 @@ def stop_counts(stops: DataFrame) -> DataFrame:
     return stops.groupBy("route_no").agg(F.count(F.lit(1)).alias("n"), F.max("stop_index").alias("last_index"))
 
 
-def route_fares(routes: DataFrame, rates: dict[str, float] | None = None, default_rate: float = DEFAULT_FARE_RATE,
-                ac_fee: int = AC_FEE, ordinary_fee: int = ORDINARY_FEE) -> DataFrame:
-    """Whole-route fare: ``round(km * class rate)`` plus the A/C or ordinary fee."""
+def fare_parts(rates: dict[str, float] | None = None, default_rate: float = DEFAULT_FARE_RATE, ac_fee: int = AC_FEE,
+               ordinary_fee: int = ORDINARY_FEE) -> tuple[Column, Column]:
+    """``round(km * class rate)`` and the A/C or ordinary fee of a route."""
     rates = rates or FARE_RATES
     rate_map = F.create_map(*[x for k, v in rates.items() for x in (F.lit(k), F.lit(float(v)))])
     rate = F.coalesce(F.try_element_at(rate_map, F.col("bus_type")), F.lit(float(default_rate)))
     base = F.floor(F.col("distance_km").cast("double") * rate + 0.5).cast("int")
     fee = F.when(F.col("ac") == F.lit(True), F.lit(ac_fee)).otherwise(F.lit(ordinary_fee))
-    return routes.select("id", "route_no", base.alias("base"), fee.alias("fee")).withColumn(
-        "total", F.col("base") + F.col("fee"))
+    return base, fee
+
+
+def route_fares(routes: DataFrame) -> DataFrame:
+    """Whole-route fare: distance fare plus fee."""
+    base, fee = fare_parts()
+    return routes.select("id", "route_no", base.alias("base"), fee.alias("fee"), (base + fee).alias("total"))

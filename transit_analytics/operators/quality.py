@@ -44,24 +44,24 @@ def key_value(key: tuple[str, ...]) -> F.Column:
 def check_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Key values held by two or more rows, with how many rows and how many distinct versions.
 
-    Each table is first reduced to its distinct rows with their number of
-    copies; every version is then expanded into one entry per key, and all
-    tables' keys are counted in a single grouping.
+    Every row gives one entry per key with a digest of all its columns, so only
+    keys and digests are shuffled, and all tables are counted together.
     """
     frames = []
     for name, df in tables.items():
         keys = KEYS.get(name, ())
         if not keys:
             continue
-        versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        version = F.unhex(F.sha2(F.to_json(F.struct(*(F.col(c).cast("string").alias(c) for c in df.columns))), 256))
         entries = F.array(*[F.struct(F.lit(",".join(k)).alias("key_name"), key_value(k).alias("key_value"),
                                      reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in k]).alias("ok"))
                             for k in keys])
-        frames.append(versions.select(F.lit(name).alias("table_name"), F.explode(entries).alias("_k"), "_copies"))
-    e = _union(frames).where(F.col("_k.ok"))
-    g = (e.groupBy("table_name", F.col("_k.key_name").alias("key_name"), F.col("_k.key_value").alias("key_value"))
-         .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("versions")))
-    return g.where(F.col("rows") >= 2)
+        frames.append(df.select(F.lit(name).alias("table_name"), F.explode(entries).alias("_k"), version.alias("version")))
+    key = ["table_name", "key_name", "key_value"]
+    versions = (_union(frames).where(F.col("_k.ok")).select("table_name", "_k.key_name", "_k.key_value", "version")
+                .groupBy(*key, "version").agg(F.count(F.lit(1)).alias("copies")))
+    return (versions.groupBy(*key).agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("versions"))
+            .where(F.col("rows") >= 2))
 
 
 def orphans(child: DataFrame, routes: DataFrame) -> DataFrame:
@@ -75,9 +75,3 @@ def check_references(tables: dict[str, DataFrame], routes: DataFrame) -> DataFra
     frames = [orphans(tables[t], routes).select(F.lit(t).alias("table_name"), "id", "route_no")
               for t in ROUTE_CHILDREN if t in tables]
     return _union(frames).distinct()
-
-
-def bad_row_reason(table: str, df: DataFrame) -> F.Column:
-    """First constraint a row of a master table breaks, or NULL (route references checked separately)."""
-    v = violation_array(table, df)
-    return F.when(F.size(v) > 0, v[0]["rule"])

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from ..functions.clock import utc_date
 from ..functions.ranking import grouped_running_max
-from ..operators import maintenance, passes
+from ..operators import feed, maintenance, passes
 from ..schemas import ENUMS, NATURAL_KEY, NOT_NULL, SCHEMAS
 from ..session import work_dir
 from ..sources import load_table, read_stream, write_table
 from ..sources.storage import read_or_empty, stable_dir
+from ..streaming.sinks import EventLog, run_to_end, start
 
 SNAPSHOT_COLUMNS = ("registration", "route_no", "status", "seats_occupied", "delay_mins", "current_stop_index",
                  "last_gps_update")
@@ -43,20 +44,13 @@ def apply_defaults_job(spark: SparkSession, data_dir: str, table: str = "bus_sto
     return maintenance.apply_defaults(payload, table, as_of=F.col("_at"))
 
 
-def _quarantine_bus_events(changes: DataFrame, buses: DataFrame) -> DataFrame:
-    known = buses.select("registration").distinct().withColumn("_known", F.lit(True))
-    c = changes.join(known, "registration", "left")
-    reason = F.coalesce(maintenance.bus_event_problem(),
-                        F.when(F.col("_known").isNull(), F.lit("unknown_registration")))
-    return c.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_known")
-
-
 def apply_bus_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the vehicle change feed into a new bus snapshot; ignored events are quarantined with a reason."""
     out = out_dir or work_dir(spark, "apply_bus_changes")
     buses = load_table(spark, data_dir, "buses")
     changes = load_table(spark, data_dir, "bus_changes")
-    write_table(_quarantine_bus_events(changes.distinct(), buses), f"{out}/quarantine")
+    ignored = feed.with_reason(changes, buses).where(F.col("reason").isNotNull())
+    write_table(ignored.dropDuplicates(["seq"]), f"{out}/quarantine")
     snap = write_table(maintenance.apply_bus_changes(buses, changes), f"{out}/buses")
     return snap.select(*SNAPSHOT_COLUMNS)
 
@@ -71,56 +65,38 @@ def apply_pass_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
 # ---------------------------------------------------------------- landing the vehicle feed
 
 
-def land_bus_changes(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Stream the feed into day-partitioned landed events and a quarantine, exactly once.
+def land_bus_changes(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Stream the feed into one table of distinct events in folders by ``reason`` and day, and return it.
 
-    Both outputs are file sinks with their own checkpoints, so a rerun after a
-    stop resumes where it left off and never writes an event twice; events
-    repeated in the feed are dropped by ``seq`` with the seen ids kept in state.
+    Valid events have no reason; the others are the quarantine.  A rerun after
+    a stop resumes where it left off and never writes an event twice.
     """
-    known = (load_table(spark, data_dir, "buses", ["registration"]).distinct()
-             .withColumn("_known", F.lit(True)))
-    feed = (read_stream(spark, data_dir, "bus_changes").dropDuplicates(["seq"])
-            .withColumn("day", utc_date("changed_at"))
-            .join(known, "registration", "left"))
-    reason = F.coalesce(maintenance.bus_event_problem(),
-                        F.when(F.col("_known").isNull(), F.lit("unknown_registration")))
-    feed = feed.withColumn("reason", reason).drop("_known")
-    valid = feed.where(F.col("reason").isNull()).drop("reason")
-    bad = feed.where(F.col("reason").isNotNull())
-    queries = [
-        valid.writeStream.format("parquet").partitionBy("day").option("path", f"{out_dir}/events")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/events").trigger(availableNow=True).start(),
-        bad.writeStream.format("parquet").option("path", f"{out_dir}/quarantine")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/quarantine").trigger(availableNow=True).start(),
-    ]
-    for q in queries:
-        q.awaitTermination()
+    log = EventLog(spark, f"{out_dir}/events", by=["reason"])
+    events = feed.with_reason(read_stream(spark, data_dir, "bus_changes"), load_table(spark, data_dir, "buses"))
+    run_to_end([start(events.writeStream.foreachBatch(log), f"{out_dir}/_checkpoint")])
+    return log.stored()
 
 
 def bus_feed_day_counts(events: DataFrame, buses: DataFrame) -> DataFrame:
-    """Per UTC day: distinct events, invalid ones, those of unknown vehicles, and late ones.
+    """Per UTC day of distinct events: all, invalid ones, those of unknown vehicles, and late ones.
 
     An event is late when an earlier-numbered event of the same vehicle has a
     later ``changed_at``; the running maximum is computed range-partitioned so
     a chatty vehicle does not land in one task.
     """
-    e = events.distinct()
-    known = buses.select("registration").distinct().withColumn("_known", F.lit(True))
-    e = e.join(known, "registration", "left")
+    e = feed.with_known_vehicle(events.select("seq", "registration", "changed_at", "status", "seats_occupied"), buses)
+    e = e.select("seq", "registration", "changed_at", "known", maintenance.bus_event_problem().isNotNull().alias("invalid"))
     e = grouped_running_max(e, ["registration"], [F.col("seq")], "changed_at", "_prev_max")
     return (e.groupBy(utc_date("changed_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(maintenance.bus_event_problem().isNotNull()).alias("invalid"),
-        F.count_if(F.col("_known").isNull()).alias("unknown"),
+        F.count(F.lit(1)).alias("events"), F.count_if("invalid").alias("invalid"),
+        F.count_if(~F.col("known")).alias("unknown"),
         F.count_if(F.coalesce(F.col("changed_at") < F.col("_prev_max"), F.lit(False))).alias("late")))
 
 
 def ingest_bus_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the vehicle feed (deduplicated, validated, quarantined) and report daily counts."""
+    """Land the vehicle feed (deduplicated, validated, quarantined) and report daily counts of what has landed."""
     out = out_dir or stable_dir(spark, "ingest_bus_changes", data_dir)
-    land_bus_changes(spark, data_dir, out)
-    return bus_feed_day_counts(load_table(spark, data_dir, "bus_changes"), load_table(spark, data_dir, "buses"))
+    return bus_feed_day_counts(land_bus_changes(spark, data_dir, out), load_table(spark, data_dir, "buses"))
 
 
 # ---------------------------------------------------------------- nightly master-data load

@@ -148,32 +148,21 @@ def live_board_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_detail_frame(buses: DataFrame, routes: DataFrame, stops: DataFrame, now,
                        pinned: DataFrame | None = None) -> DataFrame:
     """One row per route and stop with the tracked bus's time and state; bare routes keep one row."""
-    r = catalog.route_rows(routes)
-    fares = catalog.route_fares(r).select("route_no", F.col("total").alias("fare"))
-    chosen = tracking.select_bus(buses, now, pinned)
-    bus = (buses.join(chosen.select("route_no", "registration", "tier"), ["route_no", "registration"], "left_semi")
-           .join(chosen.select("registration", "tier"), "registration"))
-    counts = catalog.stop_counts(stops)
-    b = (tracking.bus_positions(bus, stops, now).drop("n")
-         .join(counts.select("route_no", "n"), "route_no", "left")
-         .withColumn("n", F.coalesce("n", F.lit(tracking.ASSUMED_STOPS)).cast("long")))
-    b = b.withColumn("position", tracking.position_expr(now))
-    occ = tracking.estimated_occupancy(bus, routes, now).select("registration", "pct", "source", "advice")
-    phase = tracking.trip_phase(bus, now).select("registration", "phase")
+    base_fare, fee = catalog.fare_parts()
+    r = catalog.route_rows(routes).select("route_no", "capacity", (base_fare + fee).alias("fare"))
+    tracked = tracking.with_delayed_minutes(tracking.select_bus(
+        buses, now, pinned, ["departure_time", "arrival_time", "status", "seats_occupied", "delay_mins"]))
     fleet = tracking.fleet_activity(buses, now).select(
         "route_no", F.col("total").alias("fleet_total"), F.col("active").alias("fleet_active"),
         F.col("completed").alias("fleet_completed"))
-    tracked = (b.select("route_no", "registration", "tier", "departure_time", "arrival_time", "status", "d", "a",
-                        "dep", "position")
-               .join(occ, "registration", "left").join(phase, "registration", "left"))
-    rt = (r.select("route_no", "capacity", "from_stop", "to_stop").join(fares, "route_no")
-          .join(tracked, "route_no", "left").join(fleet, "route_no", "left")
-          .join(counts.select("route_no", "n", "last_index"), "route_no", "left")
-          .withColumns({"n": F.coalesce("n", F.lit(tracking.ASSUMED_STOPS)).cast("long"),
-                        "position": F.coalesce("position", F.lit(1)),
-                        "pct": F.when(F.col("registration").isNull(), F.lit(0)).otherwise(F.col("pct"))}))
-    rt = rt.withColumn("seats_left", (F.col("capacity") - F.floor(F.col("pct") / 100 * F.col("capacity") + 0.5))
-                       .cast("int"))
+    has_bus = F.col("registration").isNotNull()
+    rt = (r.join(tracked, "route_no", "left").join(fleet, "route_no", "left")
+          .join(catalog.stop_counts(stops), "route_no", "left")
+          .withColumn("n", F.coalesce("n", F.lit(tracking.ASSUMED_STOPS)).cast("long"))
+          .withColumns({"position": F.coalesce(tracking.position_expr(now), F.lit(1)), "phase": tracking.phase(now),
+                        "pct": F.when(has_bus, tracking.estimated_load(now)).otherwise(F.lit(0))}))
+    load = tracking.load_details()
+    rt = rt.withColumns(load | {c: F.when(has_bus, load[c]) for c in ("source", "advice")})
     s = stops.select(F.col("id").alias("stop_id"), "route_no", "stop_index", "stop_name")
     j = rt.join(s, "route_no", "left")
     minute = F.when(F.col("registration").isNotNull() & F.col("stop_id").isNotNull(),

@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-LAYOUT = "v3"
+LAYOUT = "v4"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

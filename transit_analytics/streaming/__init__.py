@@ -1,8 +1,7 @@
 """Structured Streaming jobs that keep passes, buses, searches and screens current.
 
-Each job reads a feed as a stream with its declared schema, keeps its state
-in Spark's checkpointed state store, and appends each micro-batch's changed
-rows to an output folder tagged with the batch id.  The current table is the
-newest row per key, so a batch that is retried after a failure only appends
-identical rows again.
+Each job reads a feed as a stream with its declared schema and merges every
+micro-batch into a table with one version per batch.  Merges take maxima or add
+events that were not stored before, so a batch that is retried after a failure,
+or an event that is delivered again, changes nothing.
 """

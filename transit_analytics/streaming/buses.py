@@ -1,7 +1,7 @@
 """The vehicle feed as a stream: the live bus snapshot and the screens built on it.
 
-The snapshot's state is one row per vehicle: for each changeable column the
-newest ``(changed_at, seq, value)`` set by a valid event.  Maxima are
+The snapshot has one row per vehicle: for each changeable column the newest
+``(changed_at, seq, value)`` set by a valid event.  Maxima are
 idempotent, so repeated or replayed events need no deduplication state, and
 a late event never replaces a newer value.
 """
@@ -12,42 +12,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.clock import local_wall_clock
+from ..functions.clock import MINUTES_PER_DAY, local_wall_clock
 from ..operators import maintenance, schedule
+from ..operators.feed import with_reason
 from ..sources import load_table, read_stream
-from ..sources.storage import path_exists
 from ..plans.screens import board_rows, route_detail_frame, search_routes
 from ..session import checkpoint_root
-from .sinks import SnapshotSink, append_batches, latest_batch, run_to_end, start, stream_dir
+from .sinks import EventLog, SnapshotSink, append_batches, latest_batch, run_to_end, start, stream_dir
 
 COLUMNS = maintenance.BUS_CHANGE_COLUMNS
 # Clock ticks enter the feed as events of this registration, which set nothing but the time.
 CLOCK = ""
 
 
-def _known(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "buses", ["registration"]).distinct().withColumn("_known", F.lit(True))
-
-
-def bus_state_updates(feed: DataFrame, known: DataFrame) -> DataFrame:
-    """Streaming aggregate per known vehicle of the newest valid value of each column, plus its clock.
+def combine_bus_values(fleet: DataFrame):
+    """Merges new events into the stored state of the vehicles in ``fleet``.
 
     Events are combined before the join, so a vehicle that reports very often
     reaches it as one row.
     """
-    aggs = [F.max(F.when(F.col(c).isNotNull(), F.struct("changed_at", "seq", F.col(c).alias("value")))).alias(c)
-            for c in COLUMNS]
-    latest = (feed.where(maintenance.bus_event_problem().isNull()).groupBy("registration")
-              .agg(*aggs, F.max("changed_at").alias("seen_at")))
-    return latest.join(known, "registration", "left_semi")
+    fleet = fleet.select("registration").distinct()
+
+    def merge(stored: DataFrame | None, events: DataFrame) -> DataFrame:
+        valid = events.where(maintenance.bus_event_problem().isNull())
+        values = [F.max(F.when(F.col(c).isNotNull(), F.struct("changed_at", "seq", F.col(c).alias("value")))).alias(c) for c in COLUMNS]
+        new = valid.groupBy("registration").agg(*values, F.max("changed_at").alias("seen_at")).join(fleet, "registration", "left_semi")
+        if stored is None:
+            return new
+        return stored.select(new.columns).unionByName(new).groupBy("registration").agg(*(F.max(c).alias(c) for c in new.columns[1:]))
+
+    return merge
 
 
-def ignored_bus_events(feed: DataFrame, known: DataFrame) -> DataFrame:
-    """Events the snapshot ignores, with the reason."""
-    f = feed.join(known, "registration", "left")
-    reason = F.coalesce(maintenance.bus_event_problem(),
-                        F.when(F.col("_known").isNull(), F.lit("unknown_registration")))
-    return f.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_known")
+def _bus_state(spark: SparkSession, out: str, fleet: DataFrame) -> SnapshotSink:
+    return SnapshotSink(spark, f"{out}/state", ["registration"], combine_bus_values(fleet))
 
 
 def current_buses(buses: DataFrame, latest: DataFrame) -> DataFrame:
@@ -55,28 +53,24 @@ def current_buses(buses: DataFrame, latest: DataFrame) -> DataFrame:
     return maintenance.merge_bus_values(buses, latest.select("registration", *COLUMNS))
 
 
-def _start_quarantine(spark: SparkSession, data_dir: str, out: str, trigger: str | None) -> StreamingQuery:
-    feed = read_stream(spark, data_dir, "bus_changes")
-    bad = ignored_bus_events(feed, _known(spark, data_dir))
-    return start(bad.writeStream.format("parquet").option("path", f"{out}/quarantine"),
-                 f"{out}/_checkpoint_quarantine", trigger)
-
-
 def start_bus_state(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                     trigger: str | None = None) -> list[StreamingQuery]:
-    """Start the snapshot upsert and, on the same feed, the quarantine of ignored events with their reason."""
-    out = stream_dir(spark, "bus_state_stream", data_dir, out_dir)
-    updates = bus_state_updates(read_stream(spark, data_dir, "bus_changes"), _known(spark, data_dir))
-    state = SnapshotSink(spark, f"{out}/state", ["registration"])
-    return [start(updates.writeStream.outputMode("update").foreachBatch(state), f"{out}/_checkpoint", trigger),
-            _start_quarantine(spark, data_dir, out, trigger)]
+    """Start the snapshot upsert; ignored events are stored once each in ``quarantine`` with their reason."""
+    out, buses = stream_dir(spark, "bus_state_stream", data_dir, out_dir), load_table(spark, data_dir, "buses")
+    state, quarantine = _bus_state(spark, out, buses), EventLog(spark, f"{out}/quarantine")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        state(batch, batch_id)
+        quarantine(batch.where(F.col("reason").isNotNull()), batch_id)
+
+    events = with_reason(read_stream(spark, data_dir, "bus_changes"), buses)
+    return [start(events.writeStream.foreachBatch(update), f"{out}/_checkpoint", trigger)]
 
 
 def current_bus_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The bus snapshot: stored buses overlaid with the newest valid values from the feed."""
-    out = stream_dir(spark, "bus_state_stream", data_dir, out_dir)
-    buses = load_table(spark, data_dir, "buses")
-    latest = SnapshotSink(spark, f"{out}/state", ["registration"]).latest()
+    out, buses = stream_dir(spark, "bus_state_stream", data_dir, out_dir), load_table(spark, data_dir, "buses")
+    latest = _bus_state(spark, out, buses).latest()
     cur = buses if latest is None else current_buses(buses, latest)
     return cur.select("registration", *COLUMNS)
 
@@ -84,8 +78,7 @@ def current_bus_state(spark: SparkSession, data_dir: str, out_dir: str | None =
 def bus_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the vehicle feed into the bus snapshot as a stream and return the snapshot table.
 
-    Ignored events (invalid values, unknown vehicles) are written to a
-    quarantine with their reason by a second query on the same feed.
+    Ignored events (invalid values, unknown vehicles) go to a quarantine with their reason.
     """
     run_to_end(start_bus_state(spark, data_dir, out_dir))
     return current_bus_state(spark, data_dir, out_dir)
@@ -107,9 +100,14 @@ def start_screen(spark: SparkSession, data_dir: str, job: str, build, out_dir: s
     A stream started with ticks needs them again when it resumes.
     """
     out = stream_dir(spark, job, data_dir, out_dir)
-    state = SnapshotSink(spark, f"{out}/state", ["registration"])
     screens = append_batches(f"{out}/screen")
     buses = load_table(spark, data_dir, "buses")
+    feed, fleet = read_stream(spark, data_dir, "bus_changes"), buses.select("registration")
+    if ticks is not None:
+        feed = feed.unionByName(ticks.select(F.lit(CLOCK).alias("registration"), F.col("timestamp").alias("changed_at")),
+                                allowMissingColumns=True)
+        fleet = fleet.union(spark.createDataFrame([(CLOCK,)], fleet.schema))
+    state = _bus_state(spark, out, fleet)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         state(batch, batch_id)
@@ -121,13 +119,7 @@ def start_screen(spark: SparkSession, data_dir: str, job: str, build, out_dir: s
         now = int(clock["m"])
         screens(build(current_buses(buses, snapshot), now).withColumn("tick", F.lit(now)), batch_id)
 
-    feed, known = read_stream(spark, data_dir, "bus_changes"), _known(spark, data_dir)
-    if ticks is not None:
-        feed = feed.unionByName(ticks.select(F.lit(CLOCK).alias("registration"), F.col("timestamp").alias("changed_at")),
-                                allowMissingColumns=True)
-        known = known.union(spark.createDataFrame([(CLOCK, True)], known.schema))
-    updates = bus_state_updates(feed, known)
-    return [start(updates.writeStream.outputMode("update").foreachBatch(refresh), f"{out}/_checkpoint", trigger)]
+    return [start(feed.writeStream.foreachBatch(refresh), f"{out}/_checkpoint", trigger)]
 
 
 def current_screen(spark: SparkSession, data_dir: str, job: str, build, out_dir: str | None = None) -> DataFrame:
@@ -199,31 +191,53 @@ def _slot_screen(slots: DataFrame, now: int) -> DataFrame:
     return schedule.slot_states(slots, now).select("slot_id", "route_no", "state", "text", F.lit(now).alias("tick"))
 
 
+def local_minute_number(ts: F.Column) -> F.Column:
+    """Minutes of local time since 1970."""
+    return F.unix_date(F.to_date(local_wall_clock(ts))).cast("long") * MINUTES_PER_DAY + local_minute(ts)
+
+
+def advance_clock(stored: DataFrame | None, minutes: DataFrame) -> DataFrame:
+    """``previous, newest``: the clock before and after a batch of ``minutes``; it never moves back."""
+    new = minutes.agg((F.min("minute") - 1).alias("previous"), F.max("minute").alias("newest"))
+    if stored is None:
+        return new
+    return (new.withColumn("previous", F.lit(None).cast("long"))
+            .unionByName(stored.select(F.coalesce("newest", "previous").alias("previous"), "newest"))
+            .agg(F.max("previous").alias("previous"), F.max("newest").alias("newest")))
+
+
+def slot_changes_between(day_changes: DataFrame, after: int, until: int) -> DataFrame:
+    """State changes at every minute later than ``after`` and up to ``until``."""
+    day = F.explode(F.sequence(F.lit(after // MINUTES_PER_DAY), F.lit(until // MINUTES_PER_DAY)))
+    at = F.col("day") * MINUTES_PER_DAY + F.col("minute")
+    return (day_changes.withColumn("day", day).where((at > after) & (at <= until))
+            .select("slot_id", "route_no", "state", F.date_from_unix_date(F.col("day").cast("int")).alias("local_date"), "minute"))
+
+
 def start_slot_states(spark: SparkSession, data_dir: str, out_dir: str | None = None, trigger: str | None = None,
                       ticks: DataFrame | None = None) -> list[StreamingQuery]:
-    """Start reclassifying the fixed day schedule as the local clock moves.
+    """Start reclassifying the fixed day schedule at every minute that the local clock passes.
 
-    The clock is the newest time in the vehicle feed and in ``ticks``, as in ``start_screen``.
+    The clock is the newest time in the vehicle feed and in ``ticks``, as in
+    ``start_screen``.  Each batch writes the states at its newest minute, and
+    the changes of all minutes since the batch before it.
     """
     out = stream_dir(spark, "slot_state_stream", data_dir, out_dir)
     checkpoint_root(spark)
     # The schedule does not change while the clock ticks: derive it once.
     slots = _day_slots(spark, data_dir).checkpoint(eager=True)
-    clock_log, states = f"{out}/ticks", append_batches(f"{out}/states")
+    day_changes = schedule.slot_changes(slots).checkpoint(eager=True)
+    clock = SnapshotSink(spark, f"{out}/clock", ["newest"], advance_clock)
+    states, changes = append_batches(f"{out}/states"), append_batches(f"{out}/changes")
 
     def tick(batch: DataFrame, batch_id: int) -> None:
-        # The clock is the newest event time seen so far, kept in a one-row-per-batch log.
-        seen = batch.agg(F.max("changed_at").alias("t"))
-        if path_exists(spark, clock_log):
-            seen = seen.unionByName(spark.read.parquet(clock_log).select("t"))
-        latest = seen.agg(F.max("t").alias("t"))
-        latest.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(clock_log)
-        clock = spark.read.parquet(clock_log).where(F.col("batch_id") == batch_id).select(
-            local_minute(F.max("t")).alias("m")).first()
-        if clock is None or clock["m"] is None:
+        clock(batch.select(local_minute_number(F.col("changed_at")).alias("minute")), batch_id)
+        at = clock.version(batch_id).first()
+        if at is None or at["newest"] is None:
             return
-        now = int(clock["m"])
-        states(_slot_screen(slots, now), batch_id)
+        after = at["newest"] - 1 if at["previous"] is None else at["previous"]
+        changes(slot_changes_between(day_changes, after, at["newest"]), batch_id)
+        states(_slot_screen(slots, at["newest"] % MINUTES_PER_DAY), batch_id)
 
     feed = read_stream(spark, data_dir, "bus_changes").select("changed_at")
     if ticks is not None:
@@ -231,6 +245,11 @@ def start_slot_states(spark: SparkSession, data_dir: str, out_dir: str | None =
     return [start(feed.writeStream.foreachBatch(tick), f"{out}/_checkpoint", trigger)]
 
 
+def slot_state_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every change of a slot's state that the started stream has seen, by local date and minute."""
+    return spark.read.parquet(f"{stream_dir(spark, 'slot_state_stream', data_dir, out_dir)}/changes").drop("batch_id").dropDuplicates()
+
+
 def current_slot_states(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Slot states at the newest tick; without rows before any event."""
     out = stream_dir(spark, "slot_state_stream", data_dir, out_dir)

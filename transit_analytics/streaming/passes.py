@@ -9,51 +9,55 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.passes import DECIDED_STATUSES
 from ..schemas import PASS_STATUSES
 from ..sources import load_table, read_stream
-from .sinks import append_batches, compact_updates, latest_per_key, run_to_end, start, stream_dir
+from .sinks import EventLog, SnapshotSink, run_to_end, start, stream_dir
 
+STATUS = "pass_id string, latest struct<changed_at: timestamp, seq: long, status: string>, events long"
 
-def pass_state_updates(changes: DataFrame, passes: DataFrame, pass_ids: DataFrame | None = None) -> DataFrame:
-    """Streaming aggregate per known pass: newest valid event by (changed_at, seq) and distinct event count.
 
-    Repeated events are dropped by ``seq`` before counting (the seen ids are
-    kept in state); a late event can never beat a newer one because the
-    maximum is taken over ``(changed_at, seq)``.
-    """
-    known = passes.select("pass_id").where(F.col("pass_id").isNotNull()).distinct()
-    if pass_ids is not None:
-        known = known.join(pass_ids.select("pass_id").distinct(), "pass_id", "left_semi")
-    valid = (changes.where(F.col("status").isin(*PASS_STATUSES))
-             .join(known, "pass_id", "left_semi")
-             .dropDuplicates(["seq"]))
-    return valid.groupBy("pass_id").agg(F.max(F.struct("changed_at", "seq", "status")).alias("_e"),
-                                        F.count(F.lit(1)).alias("events"))
+def combine_decisions(stored: DataFrame | None, decisions: DataFrame) -> DataFrame:
+    """Per pass: the newest decision by (changed_at, seq) and the number of decisions, stored and new together."""
+    new = decisions.groupBy("pass_id").agg(F.max(F.struct("changed_at", "seq", "status")).alias("latest"),
+                                           F.count(F.lit(1)).alias("events"))
+    rows = new if stored is None else stored.select(new.columns).unionByName(new)
+    return rows.groupBy("pass_id").agg(F.max("latest").alias("latest"), F.sum("events").alias("events"))
+
+
+def _statuses(spark: SparkSession, out: str) -> SnapshotSink:
+    return SnapshotSink(spark, f"{out}/status", ["pass_id"], combine_decisions)
 
 
 def start_pass_status(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      pass_ids: DataFrame | None = None, trigger: str | None = None) -> list[StreamingQuery]:
-    """Start the pass decision stream; ``pass_ids`` bounds the watched passes (and the state kept)."""
+                      trigger: str | None = None) -> list[StreamingQuery]:
+    """Start the pass decision stream.
+
+    Each batch's valid decisions are stored by day, and those that are new are
+    added to the statuses, so repeated ones never count twice.
+    """
     out = stream_dir(spark, "pass_status_stream", data_dir, out_dir)
-    updates = pass_state_updates(read_stream(spark, data_dir, "pass_changes"),
-                                 load_table(spark, data_dir, "epasses", ["pass_id"]), pass_ids)
-    return [start(updates.writeStream.outputMode("update").foreachBatch(append_batches(f"{out}/updates")),
+    log, statuses = EventLog(spark, f"{out}/decisions"), _statuses(spark, out)
+    valid = read_stream(spark, data_dir, "pass_changes").where(F.col("status").isin(*PASS_STATUSES))
+    return [start(valid.writeStream.foreachBatch(lambda batch, batch_id: statuses(log(batch, batch_id), batch_id)),
                   f"{out}/_checkpoint", trigger)]
 
 
-def current_pass_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each watched pass's current status, decision time and count of distinct valid events."""
-    out = stream_dir(spark, "pass_status_stream", data_dir, out_dir)
-    cur = latest_per_key(spark, f"{out}/updates", ["pass_id"])
-    return cur.select("pass_id", F.col("_e.status").alias("status"),
-                      F.when(F.col("_e.status").isin(*DECIDED_STATUSES), F.col("_e.changed_at")).alias("decided_at"),
-                      "events")
+def current_pass_status(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        pass_ids: DataFrame | None = None) -> DataFrame:
+    """Current status, decision time and count of distinct valid events of registered passes, or of those in ``pass_ids``."""
+    stored = _statuses(spark, stream_dir(spark, "pass_status_stream", data_dir, out_dir)).latest()
+    cur = spark.createDataFrame([], STATUS) if stored is None else stored
+    for wanted in (load_table(spark, data_dir, "epasses", ["pass_id"]), pass_ids):
+        if wanted is not None:
+            cur = cur.join(wanted.select("pass_id"), "pass_id", "left_semi")
+    status = F.col("latest.status")
+    return cur.select("pass_id", status.alias("status"),
+                      F.when(status.isin(*DECIDED_STATUSES), F.col("latest.changed_at")).alias("decided_at"), "events")
 
 
 def pass_status_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        pass_ids: DataFrame | None = None) -> DataFrame:
     """Run the pass decision stream to the end of what is available and return each pass's current state.
 
-    By default every pass in the register is watched.
+    By default every pass in the register is reported.
     """
-    run_to_end(start_pass_status(spark, data_dir, out_dir, pass_ids))
-    compact_updates(spark, f"{stream_dir(spark, 'pass_status_stream', data_dir, out_dir)}/updates", ["pass_id"])
-    return current_pass_status(spark, data_dir, out_dir)
+    run_to_end(start_pass_status(spark, data_dir, out_dir))
+    return current_pass_status(spark, data_dir, out_dir, pass_ids)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from ..sources.storage import path_exists, stable_dir
+from ..functions.clock import utc_date
+from ..sources.storage import read_or_empty, stable_dir
 
 
 def append_batches(path: str) -> Callable[[DataFrame, int], None]:
@@ -20,48 +22,6 @@ def append_batches(path: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
-def _compacted(spark: SparkSession, path: str) -> tuple[int, DataFrame] | None:
-    """The newest compacted base of an update log, with the last batch id it covers."""
-    ids = _committed_ids(spark, f"{path}_compacted", "upto")
-    if not ids:
-        return None
-    return ids[-1], spark.read.parquet(f"{path}_compacted/upto={ids[-1]}")
-
-
-def current_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Rows of the newest batch of each key in a batch-tagged update log.
-
-    Reads the newest compacted base and only the batch folders after it, so
-    the cost follows the current table, not the whole history.  Rows repeated
-    by a retried batch are identical and appear once.
-    """
-    base = _compacted(spark, path)
-    rows = spark.read.option("basePath", path).parquet(path)
-    if base is not None:
-        upto, old = base
-        rows = old.unionByName(rows.where(F.col("batch_id") > upto))
-    newest = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, [*keys, "batch_id"], "left_semi").dropDuplicates()
-
-
-def compact_updates(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
-    """Write the current rows of an update log as a new base, so later reads skip the batches it covers."""
-    cur = current_rows(spark, path, keys)
-    top = cur.agg(F.max("batch_id").alias("m")).first()
-    if top is None or top["m"] is None:
-        return
-    target = f"{path}_compacted/upto={int(top['m'])}"
-    if not path_exists(spark, f"{target}/_SUCCESS"):
-        cur.write.mode("append").parquet(target)
-
-
-def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Newest row per key (rows of one batch for one key are identical)."""
-    rows = current_rows(spark, path, keys)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-
-
 def latest_batch(spark: SparkSession, path: str) -> DataFrame | None:
     """Rows of the newest batch written under ``path``, each once; only that batch's folder is read."""
     ids = _batch_ids(spark, path)
@@ -94,12 +54,7 @@ def run_to_end(queries: Sequence[StreamingQuery]) -> None:
 
 
 def _batch_ids(spark: SparkSession, root: str) -> list[int]:
-    """Committed version ids under ``root`` (folders ``batch_id=N`` holding a success marker)."""
-    return _committed_ids(spark, root, "batch_id")
-
-
-def _committed_ids(spark: SparkSession, root: str, name: str) -> list[int]:
-    """Ids of folders ``<name>=N`` under ``root`` that hold a success marker, ascending."""
+    """Ids of the folders ``batch_id=N`` under ``root`` that hold a success marker, ascending."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -108,11 +63,38 @@ def _committed_ids(spark: SparkSession, root: str, name: str) -> list[int]:
     ids = []
     for status in fs.listStatus(path):
         entry = status.getPath().getName()
-        if entry.startswith(f"{name}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if entry.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             ids.append(int(entry.split("=", 1)[1]))
     return sorted(ids)
 
 
+class EventLog:
+    """A ``foreachBatch`` sink that stores every event once, in folders by UTC day.
+
+    Events are told apart by ``seq``.  One that is delivered again has its old
+    time, so only the days that occur in a batch are searched for it, and no
+    list of seen numbers is kept.  A retried batch finds its own rows in the
+    same way.  ``by`` names further columns to make folders of.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, by: Sequence[str] = ()):
+        self.spark, self.path, self.by = spark, path, list(by)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the events that are new, and return those stored by this batch."""
+        events = batch.withColumns({"day": utc_date("changed_at"), "batch_id": F.lit(batch_id).cast("long")})
+        days = [r["day"] for r in events.select("day").distinct().collect()]  # calendar days
+        on_days = F.col("day").isin([d for d in days if d is not None]) | F.col("day").isNull()
+        stored = read_or_empty(self.spark, self.path, events.schema).where(on_days)
+        new = events.dropDuplicates(["seq"]).join(stored.select(F.col("seq").alias("_seq")), F.expr("seq <=> _seq"), "left_anti")
+        new.write.mode("append").partitionBy(*self.by, "day").parquet(self.path)
+        return read_or_empty(self.spark, self.path, events.schema).where(on_days & (F.col("batch_id") == batch_id))
+
+    def stored(self) -> DataFrame:
+        """All stored events, once the log has been written."""
+        return self.spark.read.parquet(self.path)
+
+
 class SnapshotSink:
     """A ``foreachBatch`` sink keeping a keyed table as one version per micro-batch.
 
