@@ -42,7 +42,8 @@ def test_landing_the_feed_again_writes_no_duplicate(spark):
     again = rows_of_spark(maintenance.ingest_bus_changes(spark, folder, out_dir=out))
     assert again == counts
     assert spark.read.parquet(os.path.join(out, "events")).count() == n
-    quarantined = spark.read.parquet(os.path.join(out, "events")).where(F.col("reason").isNotNull())
+    quarantined = spark.read.parquet(os.path.join(out, "events")).where("quarantined = 'true'")
+    assert quarantined.where(F.col("reason").isNull()).count() == 0
     assert sorted(r[0] for r in quarantined.select("reason").distinct().collect()) == [
         "invalid_status", "negative_seats", "unknown_registration"]
 

@@ -66,13 +66,15 @@ def apply_pass_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def land_bus_changes(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Stream the feed into one table of distinct events in folders by ``reason`` and day, and return it.
+    """Stream the feed into one table of distinct events in folders by day, and return it.
 
-    Valid events have no reason; the others are the quarantine.  A rerun after
-    a stop resumes where it left off and never writes an event twice.
+    Events that cannot be applied are kept apart in folders ``quarantined=true``,
+    with their ``reason``.  A rerun after a stop resumes where it left off and
+    never writes an event twice.
     """
-    log = EventLog(spark, f"{out_dir}/events", by=["reason"])
+    log = EventLog(spark, f"{out_dir}/events", by=["quarantined"])
     events = feed.with_reason(read_stream(spark, data_dir, "bus_changes"), load_table(spark, data_dir, "buses"))
+    events = events.withColumn("quarantined", F.col("reason").isNotNull())
     run_to_end([start(events.writeStream.foreachBatch(log), f"{out_dir}/_checkpoint")])
     return log.stored()
 

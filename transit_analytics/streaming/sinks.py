@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..functions.clock import utc_date
-from ..sources.storage import read_or_empty, stable_dir
+from ..sources.storage import path_exists, read_or_empty, stable_dir
 
 
 def append_batches(path: str) -> Callable[[DataFrame, int], None]:
@@ -83,10 +83,12 @@ class EventLog:
     def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the events that are new, and return those stored by this batch."""
         events = batch.withColumns({"day": utc_date("changed_at"), "batch_id": F.lit(batch_id).cast("long")})
-        days = [r["day"] for r in events.select("day").distinct().collect()]  # calendar days
-        on_days = F.col("day").isin([d for d in days if d is not None]) | F.col("day").isNull()
-        stored = read_or_empty(self.spark, self.path, events.schema).where(on_days)
-        new = events.dropDuplicates(["seq"]).join(stored.select(F.col("seq").alias("_seq")), F.expr("seq <=> _seq"), "left_anti")
+        new, on_days = events.dropDuplicates(["seq"]), F.lit(True)
+        if path_exists(self.spark, self.path):
+            days = [r["day"] for r in events.select("day").distinct().collect()]  # calendar days
+            on_days = F.col("day").isin([d for d in days if d is not None]) | F.col("day").isNull()
+            stored = read_or_empty(self.spark, self.path, events.schema).where(on_days)
+            new = new.join(stored.select(F.col("seq").alias("_seq")), F.expr("seq <=> _seq"), "left_anti")
         new.write.mode("append").partitionBy(*self.by, "day").parquet(self.path)
         return read_or_empty(self.spark, self.path, events.schema).where(on_days & (F.col("batch_id") == batch_id))
 
