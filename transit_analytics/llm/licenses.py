@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,10 @@ from pyspark.sql import functions as F
 
 from .text import plain_words, text_bytes
 
-_COPYRIGHT = re.compile(rb"^\W*(?:copyright|\(c\)|\xc2\xa9|all rights reserved).*$", re.IGNORECASE | re.MULTILINE)
+# Lines that name the holder, but not lines of running text that happen to start with "copyright".
+_COPYRIGHT = re.compile(
+    rb"^\W*(?:(?i:copyright):?[ \t]+(?:(?i:\(c\))|[\xc2<\[{\d]|by\b|the\b|(?!(?i:holder|owner|notice|licen[cs]e|law|act|treaty|and|or|statement))[A-Z])"
+    rb"|(?i:\(c\))\s*(?:\d{4}|(?i:copyright))|\xc2\xa9|(?i:all rights reserved)).*$", re.MULTILINE)
 
 # Spellings that licence texts use interchangeably.
 SPELLINGS = {b"licence": b"license", b"licences": b"licenses", b"licenced": b"licensed", b"sublicence": b"sublicense",
@@ -47,6 +51,33 @@ Unless required by applicable law or agreed to in writing, software distributed
 BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
 governing permissions and limitations under the License."""
 
+_GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} General Public License
+as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} General Public License for more details.
+You should have received a copy of the GNU {name} General Public License along with this {work}. If not, see <https://www.gnu.org/licenses/>."""
+_MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
+If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+_TITLES = {"BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License", "Zlib": "zlib License"}
+
+
+def _whole_licenses() -> list[tuple[str, str]]:
+    """Full texts, whose files are named by SPDX identifier and, after a plus sign, edition; also as they are often shortened or titled."""
+    found = []
+    for file in sorted(files(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt").split("+")[0], file.read_text("utf-8")
+        texts = [text]
+        if _TERMS_END in text:  # instructions for authors follow
+            terms = text[:text.index(_TERMS_END)]
+            texts += [terms, terms + _TERMS_END]
+        if name in _TITLES:
+            texts.append(re.sub(r"^\s*\d\.\s", "", text, flags=re.MULTILINE))  # with bullets instead of numbers
+            texts += [f"{_TITLES[name]}\n\n{t}" for t in texts]
+        found += [(name, t) for t in texts]
+    return found
+
+
 # Known texts: SPDX identifier, whole licences and headers first, then usual one-line notices.
 KNOWN_TEXTS = [
     ("MIT", _MIT),
@@ -55,6 +86,10 @@ KNOWN_TEXTS = [
     ("ISC", _ISC),
     ("ISC", f"ISC License\n{_ISC}"),
     ("Apache-2.0", _APACHE),
+    *_whole_licenses(),
+    *((f"{short}-{version}.0-or-later", _GNU_HEADER.format(work=work, name=name, version=version))
+      for short, name, version in (("GPL", "", 2), ("GPL", "", 3), ("LGPL", "Lesser", 3), ("AGPL", "Affero", 3)) for work in ("program", "library")),
+    ("MPL-2.0", _MPL_HEADER),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),
