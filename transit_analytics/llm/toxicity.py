@@ -99,16 +99,20 @@ def _ratios(sample: DataFrame) -> tuple[dict[bytes, float], dict[str, float]]:
     return {w.encode(): r for w, r in found}, dict(map(tuple, backoff))
 
 
-def _fit_curve(rows: list[tuple[float, float, bool]]) -> tuple[float, float, float]:
-    """Weights of mean, peak and intercept by ridge-penalised logistic regression."""
+def _fit_curve(rows: list[tuple[float, float, bool, float]]) -> tuple[float, float, float]:
+    """Weights of mean, peak and intercept by ridge-penalised logistic regression; a row's last value is how many it stands for."""
     if not rows:
         return 0.0, 1.0, -math.log(9)
-    x = np.array([[m, p, 1.0] for m, p, _ in rows])
-    y, w = np.array([t for *_, t in rows], float), np.zeros(3)
+    x = np.array([[m, p, 1.0] for m, p, *_ in rows])
+    y, many, w = np.array([r[2] for r in rows], float), np.array([r[3] for r in rows]), np.zeros(3)
     penalty = np.diag([1.0, 0.01, 0.01])
+    loss = lambda w: many @ np.logaddexp(0, (1 - 2 * y) * (x @ w)) + w @ penalty @ w / 2
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w = w + np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, x.T @ (y - p) - penalty @ w)
+        step = np.linalg.solve((x * (many * p * (1 - p))[:, None]).T @ x + penalty, x.T @ (many * (y - p)) - penalty @ w)
+        while loss(w + step) > loss(w) and np.abs(step).max() > 1e-9:  # too far when classes are very uneven
+            step /= 2
+        w = w + step
     return tuple(map(float, w))
 
 
@@ -116,7 +120,8 @@ def train_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic"
     """Learn from documents marked toxic (1) or not (0); rows with a null label or text are left out.
 
     Four fifths of the documents, by hash of the id, give the word counts and
-    the others fit the curve.  Without examples of both classes every text gets
+    the others fit the curve.  Each class is sampled at its own share, and the
+    curve counts a document as the many it stands for.  Without examples of both classes every text gets
     the same low score.
     """
     spark = labelled.sparkSession
@@ -124,11 +129,12 @@ def train_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic"
     place = F.pmod(F.xxhash64(F.col(doc_id), F.lit("toxicity")), F.lit(1_000_000))
     rows = (labelled.where(F.col(text).isNotNull() & F.col(toxic).isNotNull())
             .select(F.col(text).alias("text"), (F.col(toxic) == 1).alias("toxic"), (place % 5 == 0).alias("curve"), (place / 1_000_000).alias("place")))
-    share = {r.toxic: TRAINING_DOCUMENTS / r["count"] for r in rows.groupBy("toxic").count().collect()}
-    words = rows.where("not curve").where(F.col("place") < F.when(F.col("toxic"), share.get(True, 1.0)).otherwise(share.get(False, 1.0)))
-    ratios = spark.sparkContext.broadcast({"data": _ratios(words)})
-    seen = rows.where("curve").where(F.col("place") < min(share.values(), default=1.0)).select(_evidence("text", ratios).alias("e"), "toxic")
-    return ToxicityModel(ratios, _fit_curve([tuple(r) for r in seen.select("e.mean", "e.peak", "toxic").collect()]))
+    share = {r.toxic: min(1.0, TRAINING_DOCUMENTS / r["count"]) for r in rows.groupBy("toxic").count().collect()}
+    own_share = F.when(F.col("toxic"), share.get(True, 1.0)).otherwise(share.get(False, 1.0))
+    sample = rows.where(F.col("place") < own_share)
+    ratios = spark.sparkContext.broadcast({"data": _ratios(sample.where("not curve"))})
+    seen = sample.where("curve").select(_evidence("text", ratios).alias("e"), "toxic", (1 / own_share).alias("many"))
+    return ToxicityModel(ratios, _fit_curve([tuple(r) for r in seen.select("e.mean", "e.peak", "toxic", "many").collect()]))
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
