@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
+from .byte_tokens import decode_ids, encode_texts, load_vocabulary
 from .decontaminate import benchmark_hits
 from .exact_dedup import exact_duplicates
 from .language_model import score_texts, train_language_model
@@ -15,10 +16,12 @@ from .licenses import license_scan
 from .mixing import mix_sources, repetition_rates
 from .near_dedup import near_duplicates
 from .quality import quality_decisions
+from .repeats import word_runs
 from .sharding import document_size, shard_documents, text_order
 from .text import beside_texts, read_documents
 from .token_files import read_tokens, write_tokens
 from .toxicity import toxicity, train_toxicity
+from .whitening import fit_whitening, whiten
 
 TOXIC_SCORE = 0.3
 
@@ -103,3 +106,41 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the known licences and notices that it is or holds as a line."""
     return license_scan(read_documents(spark, data_dir))
+
+
+def byte_token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's byte-level BPE ids, by number and digest, and a digest of the bytes that they decode to."""
+    vocabulary = load_vocabulary(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    coded = read_documents(spark, data_dir).select("doc_id", encode_texts("text", vocabulary).alias("ids"))
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(decode_ids("ids", vocabulary), 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete embedding along the 16 leading components of the distinct ones, in steps of 1/64.
+
+    Entries beyond 1e13 count as that.  Embeddings of another length than most are left out.
+    """
+    rows = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+    finite = F.forall("embedding", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf")))
+    step = lambda c: F.floor(F.greatest(F.least(c.cast("double"), F.lit(1e13)), F.lit(-1e13)) * 64) + 1_000_000
+    rows = rows.where(finite).select("vec_id", F.transform("embedding", step).alias("vector"))
+    fit = fit_whitening(rows)
+    found = rows.select("vec_id", whiten("vector", fit).alias("w")).where("w is not null")
+    explained = F.array(*map(F.lit, fit.explained.tolist())).cast("array<double>")
+    return (found.select("vec_id", "w.deviation", F.posexplode("w.whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("bigint").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("at")).alias("explained"), F.lit(fit.identity_error).alias("identity_error")))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Every document's runs of repeated words: their number, the strongest, and digests of all runs and of the text without repeats."""
+    found = docs.select("doc_id", word_runs("text").alias("found")).select("doc_id", "found.*")
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    stronger = lambda a, b: F.coalesce(b["length"] * a["period"] > a["length"] * b["period"], F.lit(True))
+    best = F.aggregate("runs", F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>"),
+                       lambda a, b: F.when(stronger(a, b), b).otherwise(a))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
