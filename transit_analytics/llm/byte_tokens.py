@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,8 +28,8 @@ from .text import built_once, text_bytes
 # How the vocabulary's texts are split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BATCH_CHARS = 1 << 21
-REMEMBERED = 400_000
-BETWEEN_WORDS = regex.compile(r"(?<=\S) (?=\S)")
+REMEMBERED = 800_000
+BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -126,50 +127,80 @@ class Encoder:
     """Encodes texts with a vocabulary; remembers a bounded number of merged pre-tokens."""
 
     def __init__(self, shared: tuple[Vocabulary, str]):
-        self.vocabulary, pattern = shared
-        self.split = regex.compile(pattern, regex.V1).findall
+        self.vocabulary, newer = shared
+        self.split = regex.compile(PATTERN).findall
+        # The standard library splits plain ASCII about twice as fast.
+        self.split_ascii = re.compile(PATTERN.replace(r"\s\p{L}\p{N}", r"\x09-\x0D a-zA-Z0-9").replace(r"\p{L}", "[a-zA-Z]")
+                                      .replace(r"\p{N}", "[0-9]").replace(r"\s", r"[\x09-\x0D ]").replace(r"\S", r"[^\x09-\x0D ]")).findall
+        self.newer = re.compile(f"[{newer}]").search if newer else lambda text: None
+        around_newer = PATTERN.replace(r"[^\s\p{L}\p{N}]", rf"[[^\s\p{{L}}\p{{N}}]{newer}]")
+        for kind in (r"\p{L}", r"\p{N}"):
+            around_newer = around_newer.replace(f" ?{kind}+", f" ?[{kind}--[{newer}]]+")
+        self.split_newer = regex.compile(around_newer, regex.V1).findall if newer else self.split
         self.pairs = dict(zip(*self.vocabulary.pairs.tolist()))
-        self.bytes = self.vocabulary.bytes.tolist()
+        one = self.vocabulary.bytes
+        self.byte_pairs = np.array([[self.pairs.get(a << 32 | b, -1) for b in one.tolist()] for a in one.tolist()])
         self.merged: dict[bytes, bytes] = {}
 
-    def merge(self, word: bytes) -> list[int]:
-        """Token ids of a pre-token, merging the neighbours of lowest rank first, the leftmost among equals."""
-        pairs, ids, n = self.pairs, [self.bytes[b] for b in word], len(word)
-        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        heap = [(rank, i) for i in range(n - 1) if (rank := pairs.get(ids[i] << 32 | ids[i + 1])) is not None]
-        heapq.heapify(heap)
-        while heap:
-            rank, i = heapq.heappop(heap)
-            j = after[i]
-            if ids[i] < 0 or j == n or pairs.get(ids[i] << 32 | ids[j]) != rank:
-                continue  # one of the two was merged meanwhile
-            ids[i], ids[j], after[i] = rank, -1, after[j]
-            if after[i] < n:
-                before[after[i]] = i
-            for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < n and (rank := pairs.get(ids[a] << 32 | ids[b])) is not None:
-                    heapq.heappush(heap, (rank, a))
-        return [t for t in ids if t >= 0]
-
-    def _merge_known(self, word: bytes) -> bytes:
-        if word not in self.merged:
-            if len(self.merged) >= REMEMBERED:
-                self.merged.clear()
-            self.merged[word] = np.array(self.merge(word), "<u4").tobytes()
-        return self.merged[word]
+    def merge(self, words: list[bytes]) -> Iterator[list[int]]:
+        """Token ids of pre-tokens, merging the neighbours of lowest rank first, the leftmost among equals.
+
+        A heap entry is the rank of a merge, then the place of its left part.
+        """
+        pairs, push, pop = self.pairs.get, heapq.heappush, heapq.heappop
+        data = np.frombuffer(b"".join(words), np.uint8)
+        ends = np.cumsum([len(w) for w in words], dtype=np.int64)
+        starts = np.append(0, ends[:-1])
+        merges = self.byte_pairs[data[:-1], data[1:]]
+        merges[ends[:-1] - 1] = -1
+        at = np.flatnonzero(merges >= 0)
+        entries = (merges[at] << 32 | at - starts[np.searchsorted(ends, at, side="right")]).tolist()
+        cuts = np.searchsorted(at, np.append(starts, len(data))).tolist()
+        tokens = self.vocabulary.bytes[data].tolist()
+        for first, end, a, b in zip(starts.tolist(), ends.tolist(), cuts, cuts[1:]):
+            ids, heap, n = tokens[first:end], entries[a:b], end - first
+            before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+            heap.sort()
+            while heap:
+                entry = pop(heap)
+                i, rank = entry & 0xFFFFFFFF, entry >> 32
+                j = after[i]
+                if j == n or pairs(ids[i] << 32 | ids[j]) != rank:
+                    continue  # one of the two was merged meanwhile
+                k = after[i] = after[j]
+                ids[i], ids[j], after[j] = rank, -1, n
+                if k < n:
+                    before[k] = i
+                    if (then := pairs(rank << 32 | ids[k])) is not None:
+                        push(heap, then << 32 | i)
+                k = before[i]
+                if k >= 0 and (then := pairs(ids[k] << 32 | rank)) is not None:
+                    push(heap, then << 32 | k)
+            yield [t for t in ids if t >= 0]
+
+    def _merged(self, words: list[bytes]) -> list[bytes]:
+        """Ids of pre-tokens that are no tokens themselves."""
+        known = self.merged
+        new = [w for w in words if w not in known]
+        found = {w: np.array(ids, "<u4").tobytes() for w, ids in zip(new, self.merge(new))} if new else {}
+        merged = [known[w] if w in known else found[w] for w in words]
+        if len(known) + len(found) > REMEMBERED:
+            known.clear()
+        known.update(found)
+        return merged
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         words, counts = [], []
         for text in texts:
-            found = self.split(text)
+            found = (self.split_ascii if text.isascii() else self.split_newer if self.newer(text) else self.split)(text)
             words += found
             counts.append(len(found))
         coded = pa.array(words, pa.large_string()).dictionary_encode()
         index, distinct = coded.indices.to_numpy(), coded.dictionary.cast(pa.large_binary())
         ranks = self.vocabulary.find(distinct)
         missed = ranks < 0
-        merged = [self._merge_known(w) for w in distinct.filter(pa.array(missed)).to_pylist()]
+        merged = self._merged(distinct.filter(pa.array(missed)).to_pylist())
         sizes = np.ones(len(ranks), np.int64)
         sizes[missed] = [len(m) // 4 for m in merged]
         ids = np.repeat(ranks, sizes).astype("<u4")
@@ -206,27 +237,27 @@ def _encode_all(encoder: Encoder, texts: pa.Array) -> Iterator[bytes]:
     yield from encoder.encode(waiting)
 
 
-def _newer_characters() -> str:
-    """Ranges of letters and digits that are too new for the tokenizer library's Unicode tables, which take them for signs."""
+def newer_characters() -> str:
+    """Ranges of letters and digits that are too new for the tokenizer library's Unicode tables.
+
+    The library takes them for signs; it shows by not merging them with a
+    letter or digit before.
+    """
     ranks = {bytes([b]): b for b in range(256)}
     ranks |= {lead + bytes([b]): len(ranks) + 256 * i + b for i, lead in enumerate((b"a", b"1")) for b in range(256)}
     probe = tiktoken.Encoding("probe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    characters = "".join(chr(c) for c in range(128, 0x110000) if not 0xD800 <= c < 0xE000)
-    newer = np.array(sorted(ord(c) for lead, kind in (("a", r"\p{L}"), ("1", r"\p{N}")) for c in regex.findall(kind, characters)
+    characters = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    newer = np.array(sorted(ord(c) for kind, lead in ((r"\p{L}", "a"), (r"\p{N}", "1")) for c in regex.findall(kind, characters)
                             if probe.encode_ordinary(lead + c)[0] < 256), np.int64)
-    return "".join(f"{chr(part[0])}-{chr(part[-1])}" for part in np.split(newer, np.flatnonzero(np.diff(newer) > 1) + 1) if len(part))
+    parts = np.split(newer, np.flatnonzero(np.diff(newer) > 1) + 1)
+    return "".join(f"{chr(part[0])}-{chr(part[-1])}" for part in parts if len(part))
 
 
 def load_vocabulary(spark: SparkSession, rank_file: str) -> Broadcast:
     """A vocabulary for ``encode_texts`` and ``decode_ids``, from a file of base64 tokens and their ranks from 0 on."""
     with open(rank_file, "rb") as file:
         ranks = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, file)}
-    pattern = PATTERN
-    if newer := _newer_characters():
-        pattern = PATTERN.replace(r"[^\s\p{L}\p{N}]", rf"[[^\s\p{{L}}\p{{N}}]{newer}]")
-        for kind in (r"\p{L}", r"\p{N}"):
-            pattern = pattern.replace(rf" ?{kind}+", rf" ?[{kind}--[{newer}]]+")
-    return spark.sparkContext.broadcast({"data": (Vocabulary([ranks[i] for i in range(len(ranks))]), pattern)})
+    return spark.sparkContext.broadcast({"data": (Vocabulary([ranks[i] for i in range(len(ranks))]), newer_characters())})
 
 
 def encode_texts(text: Column | str, vocabulary: Broadcast) -> Column:
@@ -247,7 +278,11 @@ def decode_ids(ids: Column | str, vocabulary: Broadcast) -> Column:
     @F.arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
         tokens = built_once(vocabulary, Encoder).vocabulary.tokens
-        return pa.array([b"".join(tokens.take(pa.array(np.frombuffer(raw, "<u4"))).to_pylist()) for raw in text_bytes(column)],
-                        pa.binary())
+
+        def spell(raw: bytes) -> bytes:
+            found = tokens.take(pa.array(np.frombuffer(raw, "<u4")))
+            return found.buffers()[2].to_pybytes() if len(found) else b""
+
+        return pa.array(map(spell, text_bytes(column)), pa.binary())
 
     return decode(ids)
