@@ -13,6 +13,7 @@ import heapq
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 BATCH_CHARS = 1 << 21
 REMEMBERED = 800_000
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+BEYOND_16_BITS = re.compile("[\U00010000-\U0010ffff]+").findall
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -127,62 +129,62 @@ class Encoder:
     """Encodes texts with a vocabulary; remembers a bounded number of merged pre-tokens."""
 
     def __init__(self, shared: tuple[Vocabulary, str]):
-        self.vocabulary, newer = shared
-        self.split = regex.compile(PATTERN).findall
-        # The standard library splits plain ASCII about twice as fast.
-        self.split_ascii = re.compile(PATTERN.replace(r"\s\p{L}\p{N}", r"\x09-\x0D a-zA-Z0-9").replace(r"\p{L}", "[a-zA-Z]")
-                                      .replace(r"\p{N}", "[0-9]").replace(r"\s", r"[\x09-\x0D ]").replace(r"\S", r"[^\x09-\x0D ]")).findall
-        self.newer = re.compile(f"[{newer}]").search if newer else lambda text: None
-        around_newer = PATTERN.replace(r"[^\s\p{L}\p{N}]", rf"[[^\s\p{{L}}\p{{N}}]{newer}]")
-        for kind in (r"\p{L}", r"\p{N}"):
-            around_newer = around_newer.replace(f" ?{kind}+", f" ?[{kind}--[{newer}]]+")
-        self.split_newer = regex.compile(around_newer, regex.V1).findall if newer else self.split
+        self.vocabulary, (quick, full, wide) = shared
+        self.split_quick, self.split_full = re.compile(quick).findall, re.compile(full).findall
+        self.is_wide = re.compile(wide).search
         self.pairs = dict(zip(*self.vocabulary.pairs.tolist()))
         one = self.vocabulary.bytes
         self.byte_pairs = np.array([[self.pairs.get(a << 32 | b, -1) for b in one.tolist()] for a in one.tolist()])
         self.merged: dict[bytes, bytes] = {}
 
-    def merge(self, words: list[bytes]) -> Iterator[list[int]]:
-        """Token ids of pre-tokens, merging the neighbours of lowest rank first, the leftmost among equals.
+    def merge(self, words: list[bytes]) -> Iterator[bytes]:
+        """Packed ids of pre-tokens, merging the neighbours of lowest rank first, the leftmost among equals.
 
-        A heap entry is the rank of a merge, then the place of its left part.
+        A heap entry is the rank of a merge, then the place of its left part;
+        it is out of date once that part has another merge ahead or none.
         """
         pairs, push, pop = self.pairs.get, heapq.heappush, heapq.heappop
         data = np.frombuffer(b"".join(words), np.uint8)
         ends = np.cumsum([len(w) for w in words], dtype=np.int64)
         starts = np.append(0, ends[:-1])
-        merges = self.byte_pairs[data[:-1], data[1:]]
-        merges[ends[:-1] - 1] = -1
+        merges = np.append(self.byte_pairs[data[:-1], data[1:]], -1)
+        merges[ends - 1] = -1
         at = np.flatnonzero(merges >= 0)
         entries = (merges[at] << 32 | at - starts[np.searchsorted(ends, at, side="right")]).tolist()
         cuts = np.searchsorted(at, np.append(starts, len(data))).tolist()
-        tokens = self.vocabulary.bytes[data].tolist()
+        tokens, merges = self.vocabulary.bytes[data].tolist(), merges.tolist()
         for first, end, a, b in zip(starts.tolist(), ends.tolist(), cuts, cuts[1:]):
-            ids, heap, n = tokens[first:end], entries[a:b], end - first
+            ids, ahead, heap, n = tokens[first:end], merges[first:end], entries[a:b], end - first
             before, after = list(range(-1, n - 1)), list(range(1, n + 1))
             heap.sort()
             while heap:
                 entry = pop(heap)
                 i, rank = entry & 0xFFFFFFFF, entry >> 32
+                if ahead[i] != rank:
+                    continue
                 j = after[i]
-                if j == n or pairs(ids[i] << 32 | ids[j]) != rank:
-                    continue  # one of the two was merged meanwhile
                 k = after[i] = after[j]
-                ids[i], ids[j], after[j] = rank, -1, n
+                ids[i], ids[j], ahead[i], ahead[j] = rank, -1, -1, -1
                 if k < n:
                     before[k] = i
                     if (then := pairs(rank << 32 | ids[k])) is not None:
+                        ahead[i] = then
                         push(heap, then << 32 | i)
                 k = before[i]
-                if k >= 0 and (then := pairs(ids[k] << 32 | rank)) is not None:
-                    push(heap, then << 32 | k)
-            yield [t for t in ids if t >= 0]
+                if k >= 0:
+                    if (then := pairs(ids[k] << 32 | rank)) is None:
+                        ahead[k] = -1
+                    else:
+                        ahead[k] = then
+                        push(heap, then << 32 | k)
+            ids = [t for t in ids if t >= 0]
+            yield pack(f"<{len(ids)}I", *ids)
 
     def _merged(self, words: list[bytes]) -> list[bytes]:
         """Ids of pre-tokens that are no tokens themselves."""
         known = self.merged
         new = [w for w in words if w not in known]
-        found = {w: np.array(ids, "<u4").tobytes() for w, ids in zip(new, self.merge(new))} if new else {}
+        found = dict(zip(new, self.merge(new))) if new else {}
         merged = [known[w] if w in known else found[w] for w in words]
         if len(known) + len(found) > REMEMBERED:
             known.clear()
@@ -193,7 +195,7 @@ class Encoder:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         words, counts = [], []
         for text in texts:
-            found = (self.split_ascii if text.isascii() else self.split_newer if self.newer(text) else self.split)(text)
+            found = (self.split_full if self.is_wide("".join(BEYOND_16_BITS(text))) else self.split_quick)(text)
             words += found
             counts.append(len(found))
         coded = pa.array(words, pa.large_string()).dictionary_encode()
@@ -237,27 +239,42 @@ def _encode_all(encoder: Encoder, texts: pa.Array) -> Iterator[bytes]:
     yield from encoder.encode(waiting)
 
 
-def newer_characters() -> str:
-    """Ranges of letters and digits that are too new for the tokenizer library's Unicode tables.
+def _ranges(characters: list[str]) -> str:
+    """Characters in ascending order as ranges for use within brackets."""
+    codes = np.array([ord(c) for c in characters])
+    return "".join(f"{re.escape(chr(part[0]))}-{re.escape(chr(part[-1]))}" for part in np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1))
 
-    The library takes them for signs; it shows by not merging them with a
-    letter or digit before.
+
+def split_patterns() -> tuple[str, str, str]:
+    """``PATTERN`` with spelt-out classes of characters, for the standard library.
+
+    The first pattern is quick, and right unless the third one finds a letter or
+    digit beyond 16 bits; the second is always right.  Letters and digits are
+    those in the tokenizer library's Unicode tables, which are older than
+    others: it shows them by merging them with a letter or digit before.
     """
     ranks = {bytes([b]): b for b in range(256)}
     ranks |= {lead + bytes([b]): len(ranks) + 256 * i + b for i, lead in enumerate((b"a", b"1")) for b in range(256)}
     probe = tiktoken.Encoding("probe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     characters = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
-    newer = np.array(sorted(ord(c) for kind, lead in ((r"\p{L}", "a"), (r"\p{N}", "1")) for c in regex.findall(kind, characters)
-                            if probe.encode_ordinary(lead + c)[0] < 256), np.int64)
-    parts = np.split(newer, np.flatnonzero(np.diff(newer) > 1) + 1)
-    return "".join(f"{chr(part[0])}-{chr(part[-1])}" for part in parts if len(part))
+    letters, digits = ([c for c in regex.findall(kind, characters) if probe.encode_ordinary(lead + c)[0] >= 256]
+                       for kind, lead in ((r"\p{L}", "a"), (r"\p{N}", "1")))
+    blank = _ranges(regex.findall(r"\s", characters))
+
+    def spelt_out(letter: str, digit: str) -> str:
+        return (PATTERN.replace(r"[^\s\p{L}\p{N}]", f"[^{blank}{letter}{digit}]").replace(r"\p{L}", f"[{letter}]")
+                .replace(r"\p{N}", f"[{digit}]").replace(r"\s", f"[{blank}]").replace(r"\S", f"[^{blank}]"))
+
+    short = lambda found: _ranges([c for c in found if c < "\U00010000"])
+    wide = sorted(c for c in letters + digits if c >= "\U00010000")
+    return spelt_out(short(letters), short(digits)), spelt_out(_ranges(letters), _ranges(digits)), f"[{_ranges(wide)}]"
 
 
 def load_vocabulary(spark: SparkSession, rank_file: str) -> Broadcast:
     """A vocabulary for ``encode_texts`` and ``decode_ids``, from a file of base64 tokens and their ranks from 0 on."""
     with open(rank_file, "rb") as file:
         ranks = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, file)}
-    return spark.sparkContext.broadcast({"data": (Vocabulary([ranks[i] for i in range(len(ranks))]), newer_characters())})
+    return spark.sparkContext.broadcast({"data": (Vocabulary([ranks[i] for i in range(len(ranks))]), split_patterns())})
 
 
 def encode_texts(text: Column | str, vocabulary: Broadcast) -> Column:

@@ -126,7 +126,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     step = lambda c: F.floor(F.greatest(F.least(c.cast("double"), F.lit(1e13)), F.lit(-1e13)) * 64) + 1_000_000
     rows = rows.where(finite).select("vec_id", F.transform("embedding", step).alias("vector"))
     fit = fit_whitening(rows)
-    found = rows.select("vec_id", whiten("vector", fit).alias("w")).where("w is not null")
+    found = rows.where(F.size("vector") == len(fit.sums)).select("vec_id", whiten("vector", fit).alias("w"))
     explained = F.array(*map(F.lit, fit.explained.tolist())).cast("array<double>")
     return (found.select("vec_id", "w.deviation", F.posexplode("w.whitened").alias("at", "whitened"))
             .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("bigint").alias("n"), "deviation", "whitened",
