@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.ranking import grouped_row_number
 from ..schemas import DEFAULTS, ENUMS, SCHEMAS
 from .maintenance import apply_updates, latest_values
 
@@ -88,3 +89,33 @@ def new_incidents(incidents: DataFrame, changes: DataFrame) -> DataFrame:
             .withColumn("id", F.lit(None).cast("string")))
     missing = F.coalesce(*(F.when(F.col(c).isNull(), F.lit(f"missing_{c}")) for c in REQUIRED))
     return rows.select(*(F.col(f.name).cast(f.dataType) for f in SCHEMAS["breakdown_cases"].fields), missing.alias("reason"))
+
+
+SEVERITY_ORDER = ("critical", "high", "medium", "low")
+
+
+def dispatch_replacements(incidents: DataFrame, buses: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+    """Every open incident with passengers, its priority on its route, and the spare bus of that route sent to it, if any.
+
+    The gravest incidents come first, then those with most passengers.  A bus
+    in the depot is spare unless an incident of its own is unresolved.  Both
+    sides are numbered per route and matched by number, so no bus goes twice.
+    ``orders`` (``id, registration``) were given before: while their incident
+    is open it keeps its bus, which is not sent elsewhere.
+    """
+    gravity = F.array_position(F.array(*map(F.lit, SEVERITY_ORDER)), F.col("severity"))
+    needs = incidents.where("status = 'open' and passengers_on_board > 0").select(
+        "id", "incident_id", "route_no", "passengers_on_board", F.when(gravity > 0, gravity).otherwise(len(SEVERITY_ORDER) + 1).alias("_gravity"))
+    needs = grouped_row_number(needs, ["route_no"], ["_gravity", F.col("passengers_on_board").desc(), "id"], "priority")
+    busy = incidents.where("status <> 'resolved'").select(F.col("bus_registration").alias("registration"))
+    waiting, kept = needs.withColumn("turn", F.col("priority")), None
+    if orders is not None:
+        held = orders.select("id", "registration").join(needs.select("id"), "id", "left_semi")
+        busy = busy.unionByName(held.select("registration"))
+        waiting = grouped_row_number(needs.join(held, "id", "left_anti"), ["route_no"], ["priority"], "turn")
+        kept = needs.join(held, "id")
+    spare = buses.where("status = 'depot'").select("registration", "route_no").join(busy, "registration", "left_anti")
+    found = waiting.join(grouped_row_number(spare, ["route_no"], ["registration"], "turn"), ["route_no", "turn"], "left")
+    columns = ["id", "incident_id", "route_no", "priority", F.col("registration").isNotNull().alias("sent"), "registration"]
+    found = found.select(*columns)
+    return found if kept is None else found.unionByName(kept.select(*columns))

@@ -85,3 +85,24 @@ def rider_tickets(tickets: DataFrame, buses: DataFrame, stops: DataFrame) -> Dat
             .join(place("board_index", "from_stop"), ["route_no", "board_index"], "left")
             .join(place("alight_index", "to_stop"), ["route_no", "alight_index"], "left")
             .select("user_id", "ticket_id", "recency", "service_date", "route_no", "from_stop", "to_stop", "fare", "month_trips", "month_spent"))
+
+
+def revenue_totals(tickets: DataFrame, buses: DataFrame, routes: DataFrame) -> DataFrame:
+    """Tickets and money per route, per bus class and for the network, each per service date and over all dates.
+
+    Tickets of an unknown vehicle or route count under ``unknown``.  They are
+    added up per vehicle and date before anything is joined.
+    """
+    sales = (tickets.select("ticket_id", "registration", "service_date", "fare").distinct().groupBy("registration", "service_date")
+             .agg(F.count("*").alias("tickets"), F.coalesce(F.sum("fare"), F.lit(0)).cast("decimal(20,2)").alias("revenue")))
+    known = _vehicle_routes(buses).join(catalog.route_rows(routes).select("route_no", "bus_type"), "route_no")
+    unknown = F.col("route_no").isNull()
+    sales = sales.join(known, "registration", "left").withColumns(
+        {"bus_type": F.when(unknown, F.lit("unknown")).otherwise(F.col("bus_type")), "route_no": F.coalesce("route_no", F.lit("unknown"))})
+    levels = [["bus_type", "route_no"], ["bus_type"], []]
+    sets = [[F.col(c) for c in level + date] for level in levels for date in (["service_date"], [])]
+    level = F.when(F.grouping("route_no") == 0, "route").when(F.grouping("bus_type") == 0, "class").otherwise("network")
+    return (sales.groupingSets(sets, "bus_type", "route_no", "service_date")
+            .agg(level.alias("level"), F.count("*").alias("groups"), F.sum("tickets").alias("tickets"),
+                 F.sum("revenue").cast("decimal(20,2)").alias("revenue"))
+            .where("groups > 0").select("level", "bus_type", "route_no", "service_date", "tickets", "revenue"))

@@ -163,8 +163,8 @@ def _check_master(table: str, df: DataFrame, known: DataFrame | None) -> DataFra
 # ---------------------------------------------------------------- passes and routes registers
 
 
-def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str) -> None:
-    """Append the rows whose ``key`` is not yet stored at ``path`` (creating it on first use)."""
+def append_new(spark: SparkSession, rows: DataFrame, path: str, key: str | list[str]) -> None:
+    """Append the rows whose ``key`` (one or more columns) is not yet stored at ``path`` (creating it on first use)."""
     stored = read_or_empty(spark, path, rows.schema)
     rows.join(stored.select(key), key, "left_anti").write.mode("append").parquet(path)
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import alerts, availability, incidents, passes, tickets
+from ..operators import alerts, availability, forecast, incidents, journeys, nearby, passes, refunds, scorecard, tickets
 from ..session import work_dir
 from ..sources import load_table, write_table
-from ..sources.storage import stable_dir
+from ..sources.storage import folder_values, next_run, path_exists, stable_dir
 from .maintenance import append_new
 from .reports import SERVICE_MINUTE
 
@@ -50,14 +50,23 @@ def localized_announcements(spark: SparkSession, data_dir: str) -> DataFrame:
 def renew_passes(spark: SparkSession, data_dir: str, as_of: str = RENEWAL_DATE, out_dir: str | None = None) -> DataFrame:
     """Renew or expire passes on a date, write the new register, and collect each renewal's charge once.
 
-    Charges are kept per date and source; a second run for the date adds none.
+    A night starts from the register that the last earlier night wrote, with
+    passes added that were issued since; the first one starts from the source.
+    Charges of all nights lie together, one per pass and paid-until date.  A
+    second run for a date finds the same changes and writes nothing.
     """
+    out = out_dir or stable_dir(spark, "renew_passes", data_dir)
     register = load_table(spark, data_dir, "epasses")
+    nights = folder_values(spark, f"{out}/register", "as_of")
+    if earlier := [night for night in nights if night < as_of]:
+        last = spark.read.schema(register.schema).parquet(f"{out}/register/as_of={earlier[-1]}")
+        register = last.unionByName(register.join(last.select("id"), "id", "left_anti"))
     changed = passes.renewals(register, as_of)
-    write_table(passes.apply_renewals(register, changed), f"{work_dir(spark, 'renew_passes') if out_dir is None else out_dir}/epasses-{as_of}",
-                "ignore")
-    charges = changed.where("action = 'renew'").select("id", "pass_id", "charge", F.lit(as_of).cast("date").alias("charged_on"))
-    append_new(spark, charges, f"{out_dir or stable_dir(spark, 'renew_passes', data_dir)}/charges-{as_of}", "id")
+    if as_of not in nights:
+        write_table(passes.apply_renewals(register, changed), f"{out}/register/as_of={as_of}", "append")
+    charges = changed.where("action = 'renew'").select("id", "pass_id", F.col("valid_until").alias("paid_until"), "charge",
+                                                       F.lit(as_of).cast("date").alias("charged_on"))
+    append_new(spark, charges, f"{out}/charges", ["id", "paid_until"])
     return changed
 
 
@@ -72,3 +81,59 @@ def apply_incident_changes(spark: SparkSession, data_dir: str, out_dir: str | No
     write_table(reported.where(F.col("reason").isNotNull()), f"{out}/incomplete_incidents")
     register = incidents.update_incidents(stored, changes).unionByName(reported.where(F.col("reason").isNull()).drop("reason"))
     return write_table(register, f"{out}/breakdown_cases")
+
+
+def plan_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best journey for every searched pair of stops, with one change of bus where no single route goes there."""
+    return journeys.plan_journeys(load_table(spark, data_dir, "search_log", ["from_stop", "to_stop"]),
+                                  load_table(spark, data_dir, "bus_stops", ["route_no", "stop_index", "stop_name"]),
+                                  load_table(spark, data_dir, "routes", ["route_no"]))
+
+
+def forecast_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets expected per route and hour on the latest service date, from earlier dates only, beside those sold."""
+    return forecast.forecast_ridership(load_table(spark, data_dir, "tickets"), load_table(spark, data_dir, "buses"))
+
+
+def breakdown_refunds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tickets to refund because a breakdown hit the ride; each is paid once, and tickets of unknown buses or routes are quarantined."""
+    out = out_dir or stable_dir(spark, "breakdown_refunds", data_dir)
+    sold, buses, routes, cases = (load_table(spark, data_dir, t) for t in ("tickets", "buses", "routes", "breakdown_cases"))
+    append_new(spark, tickets.unpriced_vehicles(sold, buses, routes), f"{out}/quarantine", "ticket_id")
+    due = write_table(refunds.breakdown_refunds(sold, buses, routes, cases), f"{work_dir(spark, 'breakdown_refunds')}/due")
+    append_new(spark, due, f"{out}/refunds", "ticket_id")
+    return due
+
+
+def revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket revenue per route, bus class and day, with every subtotal and the grand total."""
+    return tickets.revenue_totals(*(load_table(spark, data_dir, t) for t in ("tickets", "buses", "routes")))
+
+
+def dispatch_replacements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Spare buses for open breakdowns with passengers; a later run leaves standing orders as they are and adds new ones."""
+    path = f"{out_dir or stable_dir(spark, 'dispatch_replacements', data_dir)}/orders"
+    orders = spark.read.parquet(path) if path_exists(spark, path) else None
+    found = incidents.dispatch_replacements(load_table(spark, data_dir, "breakdown_cases"), load_table(spark, data_dir, "buses"), orders)
+    found = write_table(found, f"{work_dir(spark, 'dispatch_replacements')}/decisions")
+    append_new(spark, found.where("sent"), path, "id")
+    return found
+
+
+def nearby_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every stop, the other routes within a 500-metre walk and their nearest stop."""
+    return nearby.nearby_routes(load_table(spark, data_dir, "bus_stops"), load_table(spark, data_dir, "routes"))
+
+
+def route_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Riders, tickets and delays per route over each day and the six before it, from stored daily summaries.
+
+    Every run stores the summaries of its days anew; the newest run of a day counts.
+    """
+    path = f"{out_dir or stable_dir(spark, 'route_scorecard', data_dir)}/summaries"
+    summaries = scorecard.daily_summaries(*(load_table(spark, data_dir, t) for t in ("tickets", "bus_changes", "buses")))
+    run = next_run(spark, path)
+    summaries.write.parquet(f"{path}/run={run}")
+    stored = spark.read.parquet(path)
+    newest = stored.groupBy("day").agg(F.max("run").alias("run"))
+    return scorecard.route_scorecard(stored.join(F.broadcast(newest), ["day", "run"], "left_semi").drop("run"))

@@ -29,6 +29,21 @@ def stable_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{root}/transit-jobs/{LAYOUT}/{job}/{tag}"
 
 
+def folder_values(spark: SparkSession, path: str, name: str) -> list[str]:
+    """Values of the complete ``name=value`` folders under ``path``, in order."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [s.getPath() for s in fs.listStatus(root)] if fs.exists(root) else []
+    return sorted(p.getName().split("=", 1)[1] for p in found
+                  if p.getName().startswith(f"{name}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
+def next_run(spark: SparkSession, path: str) -> int:
+    """The number for the next ``run=N`` folder under ``path``."""
+    return max(map(int, folder_values(spark, path, "run")), default=0) + 1
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """The table at ``path``, or an empty one with ``schema`` when nothing was written yet."""
     if path_exists(spark, path):
