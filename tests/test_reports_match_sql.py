@@ -6,6 +6,7 @@ from transit_analytics.plans import maintenance, reports, screens, service
 from transit_analytics.streaming import buses as bus_streams
 from transit_analytics.streaming import passes as pass_streams
 from transit_analytics.streaming import searches as search_streams
+from transit_analytics.streaming import tickets as ticket_streams
 from transit_analytics.plans.sql_statements import report_sql
 
 from .compare import data_dir, diff, duck, rows_of_spark, rows_of_sql
@@ -18,6 +19,8 @@ JOBS = {
     "pass_status_stream": pass_streams.pass_status_stream,
     "bus_state_stream": bus_streams.bus_state_stream,
     "recent_searches_stream": search_streams.recent_searches_stream,
+    "search_sessions": search_streams.search_sessions,
+    "popular_routes": ticket_streams.popular_routes,
     "live_board": screens.live_board,
     "live_board_searches": screens.live_board_searches,
     "timetable_board": screens.timetable_board,

@@ -71,25 +71,29 @@ def _batch_ids(spark: SparkSession, root: str) -> list[int]:
 class EventLog:
     """A ``foreachBatch`` sink that stores every event once, in folders by UTC day.
 
-    Events are told apart by ``seq``.  One that is delivered again has its old
-    time, so only the days that occur in a batch are searched for it, and no
-    list of seen numbers is kept.  A retried batch finds its own rows in the
-    same way.  ``by`` names further columns to make folders of.
+    Events are told apart by ``key``.  One that is delivered again has its old
+    time ``at``, so only the days that occur in a batch are searched for it, and
+    no list of seen keys is kept.  A retried batch finds its own rows in the
+    same way.  ``by`` names further columns to make folders of.  A day's events
+    are gathered in a few tasks first, so a batch adds few files to a folder.
     """
 
-    def __init__(self, spark: SparkSession, path: str, by: Sequence[str] = ()):
-        self.spark, self.path, self.by = spark, path, list(by)
+    FILES = 4
+
+    def __init__(self, spark: SparkSession, path: str, by: Sequence[str] = (), key: str = "seq", at: str = "changed_at"):
+        self.spark, self.path, self.by, self.key, self.at = spark, path, list(by), key, at
 
     def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the events that are new, and return those stored by this batch."""
-        events = batch.withColumns({"day": utc_date("changed_at"), "batch_id": F.lit(batch_id).cast("long")})
-        new, on_days = events.dropDuplicates(["seq"]), F.lit(True)
+        events = batch.withColumns({"day": utc_date(self.at), "batch_id": F.lit(batch_id).cast("long")})
+        file = F.pmod(F.xxhash64(self.key), F.lit(self.FILES))
+        new, on_days = events.withColumn("_file", file).repartition("day", "_file").dropDuplicates(["day", "_file", self.key]), F.lit(True)
         if path_exists(self.spark, self.path):
             days = [r["day"] for r in events.select("day").distinct().collect()]  # calendar days
             on_days = F.col("day").isin([d for d in days if d is not None]) | F.col("day").isNull()
             stored = read_or_empty(self.spark, self.path, events.schema).where(on_days)
-            new = new.join(stored.select(F.col("seq").alias("_seq")), F.expr("seq <=> _seq"), "left_anti")
-        new.write.mode("append").partitionBy(*self.by, "day").parquet(self.path)
+            new = new.join(stored.select(F.col(self.key).alias("_key")), F.expr(f"{self.key} <=> _key"), "left_anti").repartition("day", "_file")
+        new.drop("_file").write.mode("append").partitionBy(*self.by, "day").parquet(self.path)
         return read_or_empty(self.spark, self.path, events.schema).where(on_days & (F.col("batch_id") == batch_id))
 
     def stored(self) -> DataFrame:
