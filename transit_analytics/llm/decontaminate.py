@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
@@ -100,17 +101,23 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", it
     wanted = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).where("text is not null").distinct()
     size = wanted.agg(F.coalesce(F.sum(F.octet_length("text") + 16), F.lit(0))).first()[0]
     groups = -(-size // automaton_bytes) or 1
-    scans = docs
-    for g in range(groups):
-        part = wanted.where(F.pmod(F.xxhash64("id", "text"), F.lit(groups)) == g).collect()  # about automaton_bytes
-        now = scan_for_items(F.col(text), spark.sparkContext.broadcast({"data": [tuple(r) for r in part]}), window)
-        if g == 0:
-            scans = docs.withColumn("benchmark", now)
-        else:
-            scans = scans.withColumn("_now", now).withColumn("benchmark", F.struct(
-                F.col("benchmark.n_words"), F.concat("benchmark.spans", "_now.spans").alias("spans"),
-                F.array_sort(F.array_union("benchmark.items", "_now.items")).alias("items"))).drop("_now")
-        if groups > 1:  # so that one automaton is in memory at a time
-            checkpoint_root(spark)
-            scans = scans.checkpoint()
+
+    def automaton(group: int) -> Column:
+        part = wanted.where(F.pmod(F.xxhash64("id", "text"), F.lit(groups)) == group).collect()  # about automaton_bytes
+        return scan_for_items(F.col(text), spark.sparkContext.broadcast({"data": [tuple(r) for r in part]}), window)
+
+    if groups == 1:
+        scans = docs.withColumn("benchmark", automaton(0))
+    else:
+        # One automaton is in memory at a time: the documents are written once, and each pass keeps only what it finds.
+        checkpoint_root(spark)
+        scans = docs.withColumn("_row", F.monotonically_increasing_id()).withColumn("benchmark", automaton(0)).checkpoint()
+        found = [scans.select("_row", automaton(g).alias("b")).where("size(b.spans) > 0").select("_row", "b.spans", "b.items").checkpoint()
+                 for g in range(1, groups)]
+        more = reduce(DataFrame.unionByName, found).groupBy("_row").agg(
+            F.flatten(F.collect_list("spans")).alias("_spans"), F.flatten(F.collect_list("items")).alias("_items"))
+        joined = lambda old, new: F.concat(old, F.coalesce(new, F.array()))
+        scans = scans.join(more, "_row", "left").withColumn("benchmark", F.struct(
+            F.col("benchmark.n_words"), joined("benchmark.spans", F.col("_spans")).alias("spans"),
+            F.array_sort(F.array_distinct(joined("benchmark.items", F.col("_items")))).alias("items"))).drop("_row", "_spans", "_items")
     return scans.withColumn("benchmark", F.col("benchmark").withField("n_hit", covered_words(F.col("benchmark.spans"))))

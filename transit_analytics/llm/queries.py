@@ -17,10 +17,10 @@ from .mixing import mix_sources, repetition_rates
 from .near_dedup import near_duplicates
 from .quality import quality_decisions
 from .repeats import word_runs
-from .sharding import document_size, shard_documents, text_order
-from .text import beside_texts, read_documents
+from .sharding import document_size, shard_documents, text_place
+from .text import read_documents
 from .token_files import read_tokens, write_tokens
-from .toxicity import toxicity, train_toxicity
+from .toxicity import toxicity, train_on_labels
 from .whitening import fit_whitening, whiten
 
 TOXIC_SCORE = 0.3
@@ -54,7 +54,7 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_dimensions() -> list[Column]:
     """Metadata by which documents are kept together: language, source and length."""
-    return [text_order("lang"), text_order("source"), F.log2(document_size("text"))]
+    return [text_place("lang"), text_place("source"), F.log2(document_size("text"))]
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,18 +72,12 @@ def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, text, toxic, quality`` of the labelled documents."""
-    marks = labels.select(F.col("doc_id").alias("_id"), "toxic", "quality")
-    return docs.select("doc_id", "text").join(beside_texts(marks), F.col("doc_id") == F.col("_id")).drop("_id")
-
-
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity; a quarter of the documents is held out from learning."""
     docs = read_documents(spark, data_dir)
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    model = train_toxicity(labelled_documents(docs, labels.where(~held_out)))
+    model = train_on_labels(docs, labels.where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity("text", model).alias("score"))
             .withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int")))
 

@@ -40,10 +40,9 @@ class Split:
 SPLIT = "node int, dimension int, low double, high double, right int, cut long"
 
 
-def text_order(column: Column | str) -> Column:
-    """A number that orders strings by their first seven bytes; null is 0."""
-    head = F.rpad(F.substring(F.encode(column, "UTF-8"), 1, 7), 7, F.lit(b"\x00"))
-    return F.coalesce(F.conv(F.hex(head), 16, 10).cast("double"), F.lit(0.0))
+def text_place(column: Column | str) -> Column:
+    """A number by which equal strings lie together and apart from others, however alike; nulls lie together too."""
+    return F.shiftrightunsigned(F.xxhash64(column), 11).cast("double")
 
 
 def document_size(text: Column | str) -> Column:

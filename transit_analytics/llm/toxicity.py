@@ -28,8 +28,9 @@ STEM_LETTERS = 5
 PASSAGE_WORDS = 2
 # About so many documents of each class are learned from at most; they are chosen by a hash of their id.
 TRAINING_DOCUMENTS = 10_000
-# Rarer words than this, and than a millionth of the training text, are left to their stems.
+# What is taken off every count; words and stems that are no more frequent in either class are left to what lies below them.
 RARE = 2
+# Words and stems kept at most, each: those that tell the classes apart best.
 MAX_EXPRESSIONS = 1_000_000
 
 
@@ -85,17 +86,17 @@ def _ratios(sample: DataFrame) -> tuple[dict[bytes, float], dict[str, float]]:
     n = {c: words.agg(F.sum(c)).first()[0] or 0 for c in classes.values()}
     if not all(n.values()):
         return {}, {}
-    rare = max(RARE, sum(n.values()) / MAX_EXPRESSIONS)
     types = words.count()
-    freed = {(name, c): table.agg(F.sum(F.least(F.col(c), F.lit(rare)))).first()[0] / n[c]
+    freed = {(name, c): table.agg(F.sum(F.least(F.col(c), F.lit(RARE)))).first()[0] / n[c]
              for name, table in (("word", words), ("stem", stems)) for c in classes.values()}
-    kept = lambda c: F.greatest(F.col(c) - rare, F.lit(0.0)) / n[c]
+    kept = lambda c: F.greatest(F.col(c) - RARE, F.lit(0.0)) / n[c]
     stems = stems.select("stem", "types", F.greatest("toxic", "plain").alias("most"),
                          *((kept(c) + freed["stem", c] * F.col("types") / types).alias(f"stem_{c}") for c in classes.values()))
-    words = words.where(F.greatest("toxic", "plain") > rare).join(stems, "stem")
+    words = words.where(F.greatest("toxic", "plain") > RARE).join(stems, "stem")
     likelihood = lambda c: kept(c) + freed["word", c] * F.col(f"stem_{c}") / F.col("types")
-    found = words.select("word", F.ln(likelihood("toxic") / likelihood("plain"))).collect()  # MAX_EXPRESSIONS at most
-    backoff = stems.where(F.col("most") > rare).select("stem", F.ln(F.col("stem_toxic") / F.col("stem_plain"))).collect()
+    telling = lambda table: table.orderBy(F.abs("ratio").desc()).limit(MAX_EXPRESSIONS).collect()
+    found = telling(words.select("word", F.ln(likelihood("toxic") / likelihood("plain")).alias("ratio")))
+    backoff = telling(stems.where(F.col("most") > RARE).select("stem", F.ln(F.col("stem_toxic") / F.col("stem_plain")).alias("ratio")))
     return {w.encode(): r for w, r in found}, dict(map(tuple, backoff))
 
 
@@ -116,25 +117,45 @@ def _fit_curve(rows: list[tuple[float, float, bool, float]]) -> tuple[float, flo
     return tuple(map(float, w))
 
 
+def _sample(labelled: DataFrame, doc_id: str, toxic: str) -> DataFrame:
+    """Labelled rows chosen by a hash of their id, with ``_toxic``, ``_curve`` and ``_many``, the rows that each stands for.
+
+    Each class is sampled at its own share.
+    """
+    place = F.pmod(F.xxhash64(F.col(doc_id), F.lit("toxicity")), F.lit(1_000_000))
+    rows = labelled.where(F.col(toxic).isNotNull()).withColumns({"_toxic": F.col(toxic) == 1, "_curve": place % 5 == 0})
+    share = {r["_toxic"]: min(1.0, TRAINING_DOCUMENTS / r["count"]) for r in rows.groupBy("_toxic").count().collect()}
+    own_share = F.when(F.col("_toxic"), share.get(True, 1.0)).otherwise(share.get(False, 1.0))
+    return rows.where(place / 1_000_000 < own_share).withColumn("_many", 1 / own_share)
+
+
+def _train(sample: DataFrame, text: str) -> ToxicityModel:
+    """Four fifths of the sample give the word counts, and the others fit the curve."""
+    spark = sample.sparkSession
+    checkpoint_root(spark)
+    rows = sample.where(F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col("_toxic").alias("toxic"), "_curve", "_many")
+    ratios = spark.sparkContext.broadcast({"data": _ratios(rows.where("not _curve"))})
+    seen = rows.where("_curve").select(_evidence("text", ratios).alias("e"), "toxic", "_many")
+    return ToxicityModel(ratios, _fit_curve([tuple(r) for r in seen.select("e.mean", "e.peak", "toxic", "_many").collect()]))
+
+
 def train_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic", doc_id: str = "doc_id") -> ToxicityModel:
     """Learn from documents marked toxic (1) or not (0); rows with a null label or text are left out.
 
-    Four fifths of the documents, by hash of the id, give the word counts and
-    the others fit the curve.  Each class is sampled at its own share, and the
-    curve counts a document as the many it stands for.  Without examples of both classes every text gets
-    the same low score.
+    About ``TRAINING_DOCUMENTS`` of each class are used at most.  Without
+    examples of both classes every text gets the same low score.
     """
-    spark = labelled.sparkSession
-    checkpoint_root(spark)
-    place = F.pmod(F.xxhash64(F.col(doc_id), F.lit("toxicity")), F.lit(1_000_000))
-    rows = (labelled.where(F.col(text).isNotNull() & F.col(toxic).isNotNull())
-            .select(F.col(text).alias("text"), (F.col(toxic) == 1).alias("toxic"), (place % 5 == 0).alias("curve"), (place / 1_000_000).alias("place")))
-    share = {r.toxic: min(1.0, TRAINING_DOCUMENTS / r["count"]) for r in rows.groupBy("toxic").count().collect()}
-    own_share = F.when(F.col("toxic"), share.get(True, 1.0)).otherwise(share.get(False, 1.0))
-    sample = rows.where(F.col("place") < own_share)
-    ratios = spark.sparkContext.broadcast({"data": _ratios(sample.where("not curve"))})
-    seen = sample.where("curve").select(_evidence("text", ratios).alias("e"), "toxic", (1 / own_share).alias("many"))
-    return ToxicityModel(ratios, _fit_curve([tuple(r) for r in seen.select("e.mean", "e.peak", "toxic", "many").collect()]))
+    return _train(_sample(labelled.where(F.col(text).isNotNull()), doc_id, toxic), text)
+
+
+def train_on_labels(docs: DataFrame, labels: DataFrame, text: str = "text", toxic: str = "toxic", doc_id: str = "doc_id") -> ToxicityModel:
+    """As ``train_toxicity``, with the labels in a table of their own.
+
+    The labels are sampled before they meet the documents, so that few enough
+    travel to the texts at any size, and no text is shuffled.
+    """
+    chosen = _sample(labels.select(F.col(doc_id).alias("_id"), toxic), "_id", toxic).select("_id", "_toxic", "_curve", "_many")
+    return _train(docs.select(doc_id, text).join(F.broadcast(chosen), F.col(doc_id) == F.col("_id")), text)
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
