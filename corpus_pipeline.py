@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from transit_analytics.llm.decontaminate import benchmark_hits
 from transit_analytics.llm.mixing import mix_sources, repetition_rates
 from transit_analytics.llm.near_dedup import keep_one_per_group
-from transit_analytics.llm.queries import TOXIC_SCORE, document_dimensions, labelled_documents
+from transit_analytics.llm.queries import TOXIC_SCORE, document_dimensions
 from transit_analytics.llm.sharding import arrange_in_shards
 from transit_analytics.llm.text import read_documents
-from transit_analytics.llm.toxicity import toxicity, train_toxicity
+from transit_analytics.llm.toxicity import toxicity, train_on_labels
 from transit_analytics.session import work_dir
 
 SHARD_BYTES = 32 << 20
@@ -23,7 +23,7 @@ SHARD_BYTES = 32 << 20
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that the model trained on the labelled ones finds toxic."""
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
-    model = train_toxicity(labelled_documents(docs, labels))
+    model = train_on_labels(docs, labels)
     return docs.where(toxicity("text", model) < TOXIC_SCORE)
 
 
