@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import alerts, availability, forecast, incidents, journeys, nearby, passes, refunds, scorecard, tickets
+from ..operators import alerts, availability, forecast, incidents, journeys, nearby, passes, refunds, scorecard, tickets, travel
 from ..session import work_dir
 from ..sources import load_table, write_table
 from ..sources.storage import folder_values, next_run, path_exists, stable_dir
@@ -125,6 +125,12 @@ def nearby_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearby.nearby_routes(load_table(spark, data_dir, "bus_stops"), load_table(spark, data_dir, "routes"))
 
 
+def travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least riding time from the busiest stop to every other, with any number of changes."""
+    return travel.travel_times(load_table(spark, data_dir, "bus_stops", ["route_no", "stop_index", "stop_name"]),
+                               load_table(spark, data_dir, "routes", ["route_no", "duration_mins", "created_at", "id"]))
+
+
 def route_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Riders, tickets and delays per route over each day and the six before it, from stored daily summaries.
 
