@@ -22,7 +22,7 @@ def arrival_alerts(riders: DataFrame, buses: DataFrame, stops: DataFrame, dictio
     waiting = riders.where(F.col("notifications")).select("user_id", "lang", "route_no", "stop_index")
     places = (waiting.select("route_no", "stop_index").distinct().join(stops.select("route_no", "stop_index"), ["route_no", "stop_index"], "left_semi")
               .join(stop_counts(stops).select("route_no", "n"), "route_no"))
-    arrivals = (tracking.with_delayed_minutes(buses).select("route_no", "registration", "status", "d", "a").join(places, "route_no")
+    arrivals = (tracking.calling_between(buses, stops, F.lit(now + notice)).select("route_no", "registration", "status", "d", "a").join(places, "route_no")
                 .withColumn("minute", tracking.scheduled_minute(F.col("stop_index"), F.col("n")))
                 .where(F.col("minute") >= now + notice))
     nearest = arrivals.groupBy("route_no", "stop_index").agg(F.min(F.struct("minute", "registration", "status")).alias("bus"))
