@@ -52,6 +52,19 @@ def test_merging_leaves_one_entry_per_text_however_the_runs_lie(spark, partition
     assert {bytes(r.digest): (r.keep_id, r.group_size) for r in got} == {d: (max(v), len(v)) for d, v in want.items()}
 
 
+def test_runs_longer_than_an_arrow_batch_merge_across_batches(spark, make_docs):
+    texts = [f"text {i % 30}" for i in range(200)]
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "7")
+    try:
+        got = {r.doc_id: (r.keep_id, r.group_size) for r in exact_duplicates(make_docs(texts), partitions=1).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    same = {i: [j for j in range(200) if j % 30 == i % 30] for i in range(200)}
+    assert got == {i: (max(ids), len(ids)) for i, ids in same.items()}
+
+
 def test_exact_duplicates_with_repeated_and_missing_ids(make_docs):
     got = exact_duplicates(make_docs(["a", "A", "b", "b", "c"], ids=[5, 5, None, 2, None])).collect()
     assert sorted((r.doc_id or -1, r.keep_id or -1, r.group_size, r.kept) for r in got) == [

@@ -45,7 +45,7 @@ def _merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         run = pa.Table.from_batches([batch])
         if held is not None:
-            run = pa.concat_tables([held, run])
+            run = pa.concat_tables([held, run], promote_options="default")  # the batches' columns may be declared non-null
         run = (run.group_by(TEXT, use_threads=False).aggregate([("keep_id", "max"), ("group_size", "sum")])
                .select([*TEXT, "keep_id_max", "group_size_sum"]).rename_columns([*TEXT, "keep_id", "group_size"]))
         if run.num_rows:
