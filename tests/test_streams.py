@@ -12,6 +12,7 @@ from transit_analytics.sources import load_table
 from transit_analytics.streaming import buses as bus_streams
 from transit_analytics.streaming import passes as pass_streams
 from transit_analytics.streaming import searches as search_streams
+from transit_analytics.streaming.sinks import latest_batch, whole_batches
 
 from .compare import data_dir, rows_of_spark
 
@@ -248,3 +249,14 @@ def test_screens_move_with_ticks_while_no_vehicle_reports(spark):
                 query.awaitTermination()
             rows = current(out).select("tick").distinct().collect()
             assert [r.tick for r in rows] == [_local_minute(spark.sql(f"select timestamp'{at}'").first()[0])]
+
+
+def test_a_retried_screen_is_read_from_its_last_whole_attempt(spark, tmp_path):
+    path = str(tmp_path / "screen")
+    write = whole_batches(spark, path)
+    for batch_id, rows in ((0, 3), (10, 5), (10, 5), (2, 7)):
+        write(spark.range(rows), batch_id)
+    (tmp_path / "screen" / "batch_id=10.2").mkdir()  # cut short: without a success marker
+    latest = latest_batch(spark, path)
+    assert sorted((r.id, r.batch_id) for r in latest.collect()) == [(i, 10) for i in range(5)]
+    assert "Aggregate" not in latest._jdf.queryExecution().executedPlan().toString()

@@ -25,6 +25,8 @@ from ..sources import load_table
 from .reports import SERVICE_MINUTE
 
 STOP_WINDOW, DEFAULT_WINDOW = 180, 60
+BOARD_COLUMNS = ["window", "route_no", "bus_type", "from_stop", "to_stop", "registration", "departure_time", "arrival_time",
+                 "status", "fallback", "is_primary", "badge", "departs_in", "pct", "band"]
 
 
 # ------------------------------------------------------------------ live board
@@ -72,7 +74,8 @@ def search_routes(routes: DataFrame, stops: DataFrame, search_log: DataFrame) ->
               .withColumn("seq", unfiltered).where(F.col("seq").isNotNull()))
     matched = by_number.select("seq", "route_no").unionByName(by_stops.select("seq", "route_no")).unionByName(
         by_all.select("seq", "route_no"))
-    return matched.join(req.select("seq", "mode", "window"), "seq").withColumnRenamed("seq", "search")
+    # Matches outnumber searches by far; they pass by a hash table of the searches instead of being sorted.
+    return matched.join(req.select("seq", "mode", "window").hint("shuffle_hash"), "seq").withColumnRenamed("seq", "search")
 
 
 def route_board(buses: DataFrame, routes: DataFrame, now, windows=(DEFAULT_WINDOW, STOP_WINDOW)) -> DataFrame:
@@ -92,6 +95,11 @@ def route_board(buses: DataFrame, routes: DataFrame, now, windows=(DEFAULT_WINDO
     return out.withColumns({"badge": board.badge(now), "band": board.board_band("pct")}).drop("_primary")
 
 
+def boards_of_searches(matched: DataFrame, boards: DataFrame) -> DataFrame:
+    """The boards of all routes that each search matches."""
+    return matched.join(boards.hint("shuffle_hash"), ["route_no", "window"]).select("search", "mode", *BOARD_COLUMNS)
+
+
 def board_rows(matched: DataFrame, buses: DataFrame, routes: DataFrame, now, bus_type: str | None = None,
                quick: str | None = None, route_text: str | None = None) -> DataFrame:
     """Board rows for searches already matched to routes (see :func:`search_routes`).
@@ -99,8 +107,7 @@ def board_rows(matched: DataFrame, buses: DataFrame, routes: DataFrame, now, bus
     The class filter always applies; then the ``seats`` or ``express`` quick
     filter, or else a route text the numbers must contain (ignoring case).
     """
-    rb = route_board(buses, routes, now)
-    rows = matched.join(rb, ["route_no", "window"])
+    rows = boards_of_searches(matched, route_board(buses, routes, now))
     if bus_type:
         rows = rows.where(F.col("bus_type") == bus_type)
     if quick == "express":
@@ -111,9 +118,7 @@ def board_rows(matched: DataFrame, buses: DataFrame, routes: DataFrame, now, bus
         rows = rows.join(keep.select("search", "route_no"), ["search", "route_no"], "left_semi")
     elif route_text is not None and route_text.strip():
         rows = rows.where(F.lower("route_no").contains(route_text.strip().lower()))
-    return rows.select("search", "mode", "window", "route_no", "bus_type", "from_stop", "to_stop", "registration",
-                       "departure_time", "arrival_time", "status", "fallback", "is_primary", "badge", "departs_in",
-                       "pct", "band")
+    return rows
 
 
 def live_board_frame(buses: DataFrame, routes: DataFrame, stops: DataFrame, search_log: DataFrame, now,

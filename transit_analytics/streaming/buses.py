@@ -16,9 +16,9 @@ from ..functions.clock import MINUTES_PER_DAY, local_wall_clock
 from ..operators import maintenance, schedule
 from ..operators.feed import with_reason
 from ..sources import load_table, read_stream
-from ..plans.screens import board_rows, route_detail_frame, search_routes
+from ..plans.screens import BOARD_COLUMNS, boards_of_searches, route_board, route_detail_frame, search_routes
 from ..session import checkpoint_root
-from .sinks import EventLog, SnapshotSink, append_batches, latest_batch, run_to_end, start, stream_dir
+from .sinks import EventLog, SnapshotSink, append_batches, latest_batch, run_to_end, start, stream_dir, whole_batches
 
 COLUMNS = maintenance.BUS_CHANGE_COLUMNS
 # Clock ticks enter the feed as events of this registration, which set nothing but the time.
@@ -93,14 +93,14 @@ def start_screen(spark: SparkSession, data_dir: str, job: str, build, out_dir: s
                  trigger: str | None = None, ticks: DataFrame | None = None) -> list[StreamingQuery]:
     """Keep a screen current: per micro-batch, refresh the bus snapshot and rebuild the screen at the newest time seen.
 
-    ``build(buses, now)`` returns the screen for a bus snapshot and a local
+    ``build(buses, now)`` returns the screen, each row once, for a bus snapshot and a local
     minute; each rebuilt screen gets a folder of its own.  ``ticks`` is a stream
     with a column ``timestamp``, such as Spark's ``rate`` source, that moves the
     clock while no vehicle reports; without it time stands still between events.
     A stream started with ticks needs them again when it resumes.
     """
     out = stream_dir(spark, job, data_dir, out_dir)
-    screens = append_batches(f"{out}/screen")
+    screens = whole_batches(spark, f"{out}/screen")
     buses = load_table(spark, data_dir, "buses")
     feed, fleet = read_stream(spark, data_dir, "bus_changes"), buses.select("registration")
     if ticks is not None:
@@ -144,13 +144,14 @@ def _board_builder(spark: SparkSession, data_dir: str):
     log = load_table(spark, data_dir, "search_log")
     checkpoint_root(spark)
     matched = search_routes(routes, stops, log).checkpoint(eager=True)
-    return lambda buses, now: board_rows(matched, buses, routes, now)
+    # A search matches a route once, so distinct boards of routes give distinct rows.
+    return lambda buses, now: boards_of_searches(matched, route_board(buses, routes, now).select(*BOARD_COLUMNS).distinct())
 
 
 def _tracker_builder(spark: SparkSession, data_dir: str, pinned: DataFrame | None):
     routes = load_table(spark, data_dir, "routes")
     stops = load_table(spark, data_dir, "bus_stops")
-    return lambda buses, now: route_detail_frame(buses, routes, stops, now, pinned)
+    return lambda buses, now: route_detail_frame(buses, routes, stops, now, pinned).distinct()
 
 
 def start_live_board(spark: SparkSession, data_dir: str, out_dir: str | None = None, trigger: str | None = None,
@@ -188,7 +189,7 @@ def _day_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _slot_screen(slots: DataFrame, now: int) -> DataFrame:
-    return schedule.slot_states(slots, now).select("slot_id", "route_no", "state", "text", F.lit(now).alias("tick"))
+    return schedule.slot_states(slots, now).select("slot_id", "route_no", "state", "text", F.lit(now).alias("tick")).distinct()
 
 
 def local_minute_number(ts: F.Column) -> F.Column:
@@ -228,7 +229,7 @@ def start_slot_states(spark: SparkSession, data_dir: str, out_dir: str | None =
     slots = _day_slots(spark, data_dir).checkpoint(eager=True)
     day_changes = schedule.slot_changes(slots).checkpoint(eager=True)
     clock = SnapshotSink(spark, f"{out}/clock", ["newest"], advance_clock)
-    states, changes = append_batches(f"{out}/states"), append_batches(f"{out}/changes")
+    states, changes = whole_batches(spark, f"{out}/states"), append_batches(f"{out}/changes")
 
     def tick(batch: DataFrame, batch_id: int) -> None:
         clock(batch.select(local_minute_number(F.col("changed_at")).alias("minute")), batch_id)

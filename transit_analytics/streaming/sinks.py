@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +23,28 @@ def append_batches(path: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
+def whole_batches(spark: SparkSession, path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each attempt at a batch to a folder of its own.
+
+    The first is ``batch_id=N``, the next ``batch_id=N.1`` and so on, so a batch
+    that is retried never stands twice in one folder, however large it is.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        names = (f"{path}/batch_id={batch_id}{suffix}" for suffix in chain([""], (f".{n}" for n in count(1))))
+        batch.write.parquet(next(name for name in names if not path_exists(spark, name)))
+
+    return sink
+
+
 def latest_batch(spark: SparkSession, path: str) -> DataFrame | None:
-    """Rows of the newest batch written under ``path``, each once; only that batch's folder is read."""
-    ids = _batch_ids(spark, path)
-    if not ids:
+    """Rows of the newest batch that ``whole_batches`` wrote under ``path``; only that batch's last whole attempt is read."""
+    names = _written(spark, path)
+    if not names:
         return None
-    rows = spark.read.parquet(f"{path}/batch_id={ids[-1]}").dropDuplicates()
-    return rows.withColumn("batch_id", F.lit(ids[-1]).cast("long"))
+    batch_id, attempt = names[-1]
+    rows = spark.read.parquet(f"{path}/batch_id={batch_id}" + (f".{attempt}" if attempt else ""))
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
 
 def stream_dir(spark: SparkSession, job: str, data_dir: str, out_dir: str | None) -> str:
@@ -53,8 +69,8 @@ def run_to_end(queries: Sequence[StreamingQuery]) -> None:
         q.awaitTermination()
 
 
-def _batch_ids(spark: SparkSession, root: str) -> list[int]:
-    """Ids of the folders ``batch_id=N`` under ``root`` that hold a success marker, ascending."""
+def _written(spark: SparkSession, root: str) -> list[tuple[int, int]]:
+    """Batch and attempt of the folders ``batch_id=N`` and ``batch_id=N.A`` under ``root`` that hold a success marker, ascending."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -64,10 +80,15 @@ def _batch_ids(spark: SparkSession, root: str) -> list[int]:
     for status in fs.listStatus(path):
         entry = status.getPath().getName()
         if entry.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(entry.split("=", 1)[1]))
+            batch_id, _, attempt = entry.split("=", 1)[1].partition(".")
+            ids.append((int(batch_id), int(attempt or 0)))
     return sorted(ids)
 
 
+def _batch_ids(spark: SparkSession, root: str) -> list[int]:
+    return [batch_id for batch_id, _ in _written(spark, root)]
+
+
 class EventLog:
     """A ``foreachBatch`` sink that stores every event once, in folders by UTC day.
 
