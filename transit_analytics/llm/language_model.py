@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root, work_dir
-from .text import shuffle_partitions
+from .text import pieces, shuffle_partitions, word_list
 
 RESTAURANTS = 4096
 ENDING_LETTERS = 2
@@ -59,32 +59,17 @@ def _ending(word: bytes) -> bytes:
     return word[-ENDING_LETTERS:] if word.isascii() else word.decode(errors="replace")[-ENDING_LETTERS:].encode(errors="replace")
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows with about ``CHUNK_BYTES`` of text at a time; a longer text is a piece of its own."""
-    for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
-        start = 0
-        while start < batch.num_rows:
-            read = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, read + CHUNK_BYTES, "right")))
-            yield batch.slice(start, stop - start)
-            start = stop
-
-
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Tokens of some texts at a time: documents, lengths, word numbers, restaurants, hashes."""
     rooms = _Rooms()
-    for batch in _pieces(batches):
+    for batch in pieces(batches, CHUNK_BYTES):
         split = pc.ascii_split_whitespace(pc.ascii_lower(batch["text"].fill_null("")))
         coded = split.flatten().dictionary_encode()
         # A text that starts or ends with a blank has an empty piece there, which is no word.
         numbers, sizes = coded.indices.to_numpy(), pc.list_value_length(split).to_numpy().astype(np.int64)
-        texts = coded.dictionary.cast(pa.large_binary())
-        offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
-        is_word = np.diff(offsets)[numbers] > 0
+        is_word = (pc.binary_length(coded.dictionary).to_numpy() > 0)[numbers]
         lengths = np.bincount(np.repeat(np.arange(len(sizes)), sizes)[is_word], minlength=len(sizes)) + 1
-        data, places = (texts.buffers()[2] or pa.py_buffer(b"")).to_pybytes(), offsets.tolist()
-        words = [data[start:end] for start, end in zip(places, places[1:])] + [END]
+        words = [*word_list(coded.dictionary), END]
         ids = np.full(lengths.sum(), len(words) - 1)
         inside = np.ones(len(ids), bool)
         inside[np.cumsum(lengths) - 1] = False

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +34,26 @@ def text_bytes(texts: pa.Array) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
+def pieces(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Rows with about ``size`` bytes of ``text`` at a time; a longer text is a piece of its own."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            read = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, read + size, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
+def word_list(words: pa.Array) -> list[bytes]:
+    """An Arrow column of words without nulls as a list; much faster than Arrow's own for short values."""
+    words = words.cast(pa.large_binary())
+    places = np.frombuffer(words.buffers()[1], np.int64, len(words) + 1, words.offset * 8).tolist()
+    data = (words.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+    return [data[start:end] for start, end in zip(places, places[1:])]
+
+
 def plain_words(text: bytes) -> list[bytes]:
     """Runs of letters, digits and non-ASCII characters, with A-Z lower-cased."""
     return text.translate(PLAIN_WORDS).split()

@@ -12,19 +12,22 @@ from __future__ import annotations
 import string
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from .text import built_once, shuffle_partitions, text_bytes
+from .text import built_once, pieces, shuffle_partitions, word_list
 
 BLOCK = 1024
 FITTING = 0.9
 SEGMENT_TOKENS = 1 << 19
 CACHED_WORDS = 2_500_000
+PIECE_BYTES = 1 << 24
 HEADER = "<4sII"
 MAGIC = b"PFR1"
 # ``start`` counts the token ids of the part before the segment.
@@ -102,7 +105,7 @@ def decode_segment(data: bytes) -> tuple[list[int | None], np.ndarray, np.ndarra
     return [int(d) if k else None for d, k in zip(doc_ids, known)], counts, ids
 
 
-class WordEncoder(dict):
+class WordEncoder:
     """Token ids of white-space separated words as little-endian unsigned 32-bit bytes.
 
     The tokenizer drops white space and never joins characters across it, so a
@@ -111,9 +114,11 @@ class WordEncoder(dict):
     """
 
     def __init__(self, tokenizer_json: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.whole = {i for t, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if t.endswith("</w>")}
+        self.known: dict[bytes, bytes] = {}
+        self.lowers = self._encode(string.ascii_uppercase) == self._encode(string.ascii_lowercase)
+        self.marks = lru_cache(1 << 16)(self._encode)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -126,37 +131,43 @@ class WordEncoder(dict):
             ends = [k + 1 for k, t in enumerate(ids) if t in self.whole]
             if len(ends) == len(part) and ends[-1] == len(ids):
                 raw = np.array(ids, "<u4").tobytes()
-                self.update((w.encode(), raw[4 * a:4 * b]) for w, a, b in zip(part, [0, *ends], ends))
+                self.known.update((w.encode(), raw[4 * a:4 * b]) for w, a, b in zip(part, [0, *ends], ends))
             else:
-                self.update((w.encode(), self._encode(w)) for w in part)
+                self.known.update((w.encode(), self._encode(w)) for w in part)
 
     def learn(self, words: set[bytes]) -> None:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        parts, letters = [], {}
+        """Remember the ids of words that are not known yet."""
+        parts, letters = [], set()
         for raw in words:
-            if raw in self:
-                continue
             word = raw.decode(errors="replace")
             core = word.strip(string.punctuation)
             if core.isalpha() and core.lower().isalpha() and "<|" not in word and "'" not in word:
                 lead, core, tail = word.partition(core)
-                letters[core] = None
-                if lead or tail:
-                    parts.append((raw, lead, core, tail))
+                core = core.lower() if self.lowers and core.isascii() else core
+                letters.add(core)
+                if core != word:
+                    parts.append((raw, lead, core.encode(), tail))
             else:
-                self[raw] = self._encode(word)
-        self._learn_letters([w for w in letters if w.encode() not in self])
+                self.known[raw] = self._encode(word)
+        self._learn_letters([w for w in letters if w.encode() not in self.known])
         for raw, lead, core, tail in parts:
-            for piece in (lead, tail):
-                if piece.encode() not in self:
-                    self[piece.encode()] = self._encode(piece)
-            self[raw] = self[lead.encode()] + self[core.encode()] + self[tail.encode()]
-
-    def text(self, text: bytes, end: bytes) -> bytes:
-        words = text.split()
-        self.learn({w for w in words if w not in self})
-        return b"".join([*map(self.__getitem__, words), end])
+            self.known[raw] = self.marks(lead) + self.known[core] + self.marks(tail)
+
+    def texts(self, texts: pa.Array, end: bytes) -> Iterator[bytes]:
+        """The ids of each text and ``end``; a word that the texts repeat is looked up once."""
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        coded = split.flatten().dictionary_encode()
+        words = word_list(coded.dictionary)
+        if new := set(words).difference(self.known):
+            if len(self.known) > CACHED_WORDS:
+                self.known.clear()
+                new = set(words)
+            self.learn(new)
+        ids = pa.array([*map(self.known.__getitem__, words)], pa.large_binary()).take(coded.indices)
+        places = np.frombuffer(ids.buffers()[1], np.int64, len(ids) + 1, ids.offset * 8) if len(ids) else np.zeros(1, np.int64)
+        data = memoryview(ids.buffers()[2] or b"")
+        ends = places[split.offsets.to_numpy()].tolist()
+        return (b"".join([data[a:b], end]) for a, b in zip(ends, ends[1:]))
 
 
 def _write_segments(tokenizer, end_id: int):
@@ -172,11 +183,10 @@ def _write_segments(tokenizer, end_id: int):
                                                pa.array([size // 4], pa.int64()), pa.array([data], pa.binary())],
                                               ["part", "start", "n_tokens", "data"])
 
-        for batch in batches:
-            for at, doc_id, text in zip(batch["part"], batch["doc_id"], text_bytes(batch["text"])):
-                part = at.as_py()
-                doc_ids.append(doc_id.as_py())
-                texts.append(encoder.text(text, end))
+        for piece in pieces(batches, PIECE_BYTES):
+            for part, doc_id, ids in zip(piece["part"].to_pylist(), piece["doc_id"].to_pylist(), encoder.texts(piece["text"], end)):
+                doc_ids.append(doc_id)
+                texts.append(ids)
                 size += len(texts[-1])
                 if size >= 4 * SEGMENT_TOKENS:
                     yield flush()
