@@ -233,12 +233,14 @@ def test_quality_keeps_trusted_language_and_drops_noise(spark, make_docs):
     assert quality_decisions(docs.where("false"), trusted).count() == 0
 
 
+def _letter_groups(text):
+    padded = "\n\n" + "".join("\n" + word for word in (text or "").split()) + "\n"
+    return [padded[i:i + 4] for i in range(len(padded) - 3)]
+
+
 def _letter_chances(texts):
     """Kneser-Ney probabilities of letter groups by plain counting."""
-    counts = Counter()
-    for word in " ".join(texts).split():
-        padded = "\n\n\n" + word + "\n"
-        counts.update(padded[i:i + 4] for i in range(len(padded) - 3))
+    counts = Counter(group for text in texts for group in _letter_groups(text))
     orders = [counts]
     for _ in range(3):
         orders.append(Counter(g[1:] for g in orders[-1]))
@@ -270,11 +272,17 @@ def test_perplexity_uses_every_letter_group(spark, make_docs, monkeypatch, frequ
     chance = _letter_chances(texts[:13])
     assert len(got) == len(texts)
     for i, text in enumerate(texts):
-        padded = ["\n\n\n" + word + "\n" for word in (text or "").split()]
-        logs = [math.log(chance(p[k:k + 4])) for p in padded for k in range(len(p) - 3)]
+        logs = [math.log(chance(group)) for group in _letter_groups(text)]
         assert got[i] == (pytest.approx(math.exp(-sum(logs) / len(logs))) if logs else None)
 
 
+def test_perplexity_depends_on_the_order_of_words(spark, make_docs):
+    docs = make_docs(["rot wan rot wan rot wan"] * 20 + ["rot wan rot wan", "rot rot wan wan"])
+    trusted = spark.createDataFrame([(i,) for i in range(20)], "doc_id long")
+    got = {r.doc_id: r.perplexity for r in quality_decisions(docs, trusted).collect()}
+    assert got[20] < 0.8 * got[21]
+
+
 def test_a_large_corpus_keeps_the_groups_of_a_small_language(spark, make_docs):
     docs = make_docs(["lorem ipsum dolor ", *["zyxwvu"] * 10], langs=["la", *["xx"] * 10])
     docs = docs.withColumn("text", F.when(F.col("doc_id") == 0, F.repeat("text", F.lit(3_000_000))).otherwise(F.col("text")))

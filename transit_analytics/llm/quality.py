@@ -1,7 +1,8 @@
 """Text quality as perplexity under a Kneser-Ney model of trusted text.
 
-The model predicts each letter of a word from the three before it, by
-interpolated modified Kneser-Ney smoothing.  The letter groups of all documents
+The model reads a text from start to end and predicts each letter, and each gap
+between words, from the three letters and gaps before it, by interpolated
+modified Kneser-Ney smoothing.  The letter groups of all documents
 are counted, with their counts in trusted text, which may be 0: joins of each
 order's counts with those of its contexts and of the next shorter order then
 give the probability of every group that a document can ask for.  The groups
@@ -15,62 +16,78 @@ number with 21 bits a letter.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from .text import beside_texts, text_bytes
+from .text import beside_texts, pieces, word_list
 
 ORDER = 4
 LETTER_BITS = 21
-# Stands before and after every word; words hold no white space.
-GAP = b"\n"
+# Stands for the white space between words, before a text and after it.
+GAP = "\n"
 # Groups sent to executors at most (24 bytes each).
 FREQUENT_GROUPS = 4_000_000
 TRUSTED_QUANTILE = 0.99
-CHUNK_WORDS = 1 << 17
+CHUNK_BYTES = 1 << 23
 
 COUNTS = "context bigint, letter int, n bigint, used bigint"
 SCORE = "struct<total: double, letters: bigint, rest: array<struct<context: bigint, letter: int>>>"
 
 
-def _groups(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Contexts and letters of all words in turn, each word with its end, and the places of their words in the list."""
-    gap = GAP * (ORDER - 1)
-    text = (gap + gap.join(words) + gap).decode(errors="replace")
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
-    blank = codes == ord(GAP)
-    at = np.flatnonzero(~(blank[ORDER - 1:] & blank[ORDER - 2:-1])) + ORDER - 1
+def _parts(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Distinct parts of texts that hold each of their letter groups once, then the part and text of every occurrence.
+
+    A word with the gaps around it is one part, and two letters on either side
+    of a gap are another, so that repeated words are taken apart only once.
+    """
+    split = pc.ascii_split_whitespace(texts.fill_null(""))
+    coded = split.flatten().dictionary_encode()
+    # A text that starts or ends with a blank has an empty piece there, which is no word.
+    word, sizes = coded.indices.to_numpy(), pc.list_value_length(split).to_numpy()
+    is_word = (pc.binary_length(coded.dictionary).to_numpy() > 0)[word]
+    word, text = word[is_word], np.repeat(np.arange(len(sizes)), sizes)[is_word]
+    words = [w.decode(errors="replace") for w in word_list(coded.dictionary)]
+
+    heads = pa.array([(w + GAP)[:2] for w in words], pa.string()).dictionary_encode()
+    tails = pa.array([*((GAP + w)[-2:] for w in words), GAP + GAP], pa.string()).dictionary_encode()
+    before = np.roll(word, 1)
+    before[np.diff(text, prepend=-1) > 0] = len(words)  # the start of a text
+    border = tails.indices.to_numpy()[before].astype(np.int64) * len(heads.dictionary) + heads.indices.to_numpy()[word]
+    borders = pa.array(border).dictionary_encode()
+    head, tail = heads.dictionary.to_pylist(), tails.dictionary.to_pylist()
+    parts = [GAP + w + GAP for w in words]
+    parts += [tail[b // len(head)] + GAP + head[b % len(head)] for b in borders.dictionary.to_pylist()]
+    return parts, np.stack([borders.indices.to_numpy() + len(words), word], 1).ravel(), np.repeat(text, 2)
+
+
+def _groups(parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Contexts and letters of all groups inside the parts, and the places of their parts in the list."""
+    codes = np.frombuffer("".join(part + " " for part in parts).encode("utf-32-le"), np.uint32).astype(np.int64)
+    end = codes == ord(" ")  # parts hold no blank
+    part = np.cumsum(end) - end
+    at = np.flatnonzero((part[ORDER - 1:] == part[:1 - ORDER]) & ~end[ORDER - 1:]) + ORDER - 1
     context = np.zeros(len(at), np.int64)
     for back in range(ORDER - 1, 0, -1):
         context = context << LETTER_BITS | codes[at - back]
-    return context, codes[at].astype(np.int32), np.cumsum(blank[at]) - blank[at]
+    return context, codes[at].astype(np.int32), part[at]
 
 
 def _count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def flush() -> Iterator[pa.RecordBatch]:
-        for trusted, counter in words.items():
-            context, letter, word = _groups(list(counter))
-            used = np.fromiter(counter.values(), np.int64, len(counter))[word]
-            table = pa.table({"context": context, "letter": letter, "n": used * trusted, "used": used})
-            sums = table.group_by(["context", "letter"]).aggregate([("n", "sum"), ("used", "sum")])
-            yield from sums.select(["context", "letter", "n_sum", "used_sum"]).rename_columns(["context", "letter", "n", "used"]).to_batches()
-            counter.clear()
-
-    words = {True: Counter(), False: Counter()}
-    for batch in batches:
-        for text, trusted in zip(text_bytes(batch["text"]), batch["trusted"].to_pylist()):
-            words[trusted].update(text.split())
-            if len(words[trusted]) >= CHUNK_WORDS:
-                yield from flush()
-    yield from flush()
+    for batch in pieces(batches, CHUNK_BYTES):
+        parts, part, text = _parts(batch["text"])
+        trusted = batch["trusted"].to_numpy(zero_copy_only=False)[text]
+        context, letter, place = _groups(parts)
+        n, used = (np.bincount(p, minlength=len(parts))[place] for p in (part[trusted], part))
+        sums = pa.table({"context": context, "letter": letter, "n": n, "used": used}).group_by(["context", "letter"]).aggregate(
+            [("n", "sum"), ("used", "sum")])
+        yield from sums.select(["context", "letter", "n_sum", "used_sum"]).rename_columns(["context", "letter", "n", "used"]).to_batches()
 
 
 def _shorter(letters: int) -> Column:
@@ -135,39 +152,30 @@ def _frequent(groups: DataFrame) -> Broadcast:
 
 def _score(text: Column | str, frequent: Broadcast) -> Column:
     """Sum of a text's log probabilities over frequent groups, its number of letters, and its other groups."""
-    def chunk(ids: list[np.ndarray], words: list[bytes]) -> pa.Array:
+    def chunk(texts: pa.Array) -> pa.Array:
         keys, contexts, chances = frequent.value
-        context, letter, word = _groups(words)
+        parts, part, doc = _parts(texts)
+        context, letter, place = _groups(parts)
         wanted = _key(context, letter)
         at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
         there = (keys[at] == wanted) & (contexts[at] == context) if len(keys) else np.zeros(len(wanted), bool)
-        known = np.bincount(word[there], chances[at[there]], len(words))
+        known = np.bincount(place[there], chances[at[there]], len(parts))
         others = np.flatnonzero(~there)
-        other = np.bincount(word[others], minlength=len(words))
+        other = np.bincount(place[others], minlength=len(parts))
 
-        doc, token = np.repeat(np.arange(len(ids)), [len(i) for i in ids]), np.concatenate(ids)
-        each = other[token]
-        rest = others[np.repeat((np.cumsum(other) - other)[token] - (np.cumsum(each) - each), each) + np.arange(each.sum())]
-        ends = np.cumsum(np.bincount(doc, each, len(ids)))
+        each = other[part]
+        rest = others[np.repeat((np.cumsum(other) - other)[part] - (np.cumsum(each) - each), each) + np.arange(each.sum())]
+        ends = np.cumsum(np.bincount(doc, each, len(texts)))
         groups = pa.StructArray.from_arrays([pa.array(context[rest]), pa.array(letter[rest])], ["context", "letter"])
         return pa.StructArray.from_arrays(
-            [pa.array(np.bincount(doc, known[token], len(ids))),
-             pa.array(np.bincount(doc, np.bincount(word, minlength=len(words))[token], len(ids)).astype(np.int64)),
+            [pa.array(np.bincount(doc, known[part], len(texts))),
+             pa.array(np.bincount(doc, np.bincount(place, minlength=len(parts))[part], len(texts)).astype(np.int64)),
              pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), groups)], ["total", "letters", "rest"])
 
     @F.arrow_udf(SCORE)
     def score(texts: pa.Array) -> pa.Array:
-        out, ids, numbers = [], [], defaultdict(count().__next__)
-        for text in text_bytes(texts):
-            found = text.split()
-            ids.append(np.fromiter(map(numbers.__getitem__, found), np.int64, len(found)))
-            if len(numbers) >= CHUNK_WORDS:
-                out.append(chunk(ids, list(numbers)))
-                ids, numbers = [], defaultdict(count().__next__)
-        if ids:
-            out.append(chunk(ids, list(numbers)))
-        return pa.concat_arrays(out) if out else pa.array([], pa.struct([
-            ("total", pa.float64()), ("letters", pa.int64()), ("rest", pa.list_(pa.struct([("context", pa.int64()), ("letter", pa.int32())])))]))
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        return pa.concat_arrays([chunk(piece["text"]) for piece in pieces(iter([batch]), CHUNK_BYTES)] or [chunk(texts)])
 
     return score(text)
 
