@@ -11,10 +11,11 @@ from importlib.resources import files
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from transit_analytics.llm import quality, token_files
+from transit_analytics.llm import language_model, quality, token_files
 from transit_analytics.llm import toxicity as toxicity_model
 from transit_analytics.llm.decontaminate import benchmark_hits
 from transit_analytics.llm.language_model import DISCOUNT, STRENGTH, score_texts, train_language_model
@@ -314,13 +315,45 @@ def test_language_model_counts_exactly_and_beats_single_words(spark, make_docs):
 def test_language_model_probabilities_sum_to_one(make_docs):
     rng = random.Random(9)
     model = train_language_model(make_docs([_sentences(rng, ["aa", "bb", "cc", "dd"], 30) for _ in range(50)]))
-    totals, words = model.totals, model.words.collect()
-    shared = sum(float(totals.root(w.tables, w.root_tables)) for w in words) + totals.unseen()
+    totals, words, pairs = model.totals, model.words.collect(), model.pairs.collect()
+    shared = sum(float(totals.root(w.customers, w.root_tables)) for w in words) + totals.unseen()
     assert shared == pytest.approx(1)
-    for room in {r for w in words for r in w.rooms}:
-        kept = sum(k for w in words for r, k in zip(w.rooms, w.kept) if r == room)
-        size = STRENGTH + totals.customers[room]
-        assert kept / size + (STRENGTH + DISCOUNT * totals.tables[room]) / size * shared == pytest.approx(1, abs=1e-5)
+    assert {w.word for w in words} == {p.context for p in pairs}
+    for context in words:
+        kept = sum(p.n - DISCOUNT * p.tables for p in pairs if p.context == context.word)
+        size = STRENGTH + context.n
+        assert kept / size + (STRENGTH + DISCOUNT * context.tables) / size * shared == pytest.approx(1, abs=1e-5)
+
+
+def test_language_model_tells_contexts_with_the_same_ending_apart(spark, make_docs):
+    model = train_language_model(make_docs(["nation builds", "button presses"] * 50))
+    got = {r.doc_id: r.score for r in score_texts(make_docs(["nation builds", "nation presses", "button presses", "button builds"]), model).collect()}
+    assert got[0] > got[1] + 1 and got[2] > got[3] + 1
+
+
+@pytest.mark.parametrize("frequent", [0, 5, 1000])
+def test_language_model_scores_equal_plain_sums(spark, make_docs, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)
+    monkeypatch.setattr(language_model, "FREQUENT_ENTRIES", frequent)
+    rng = random.Random(10)
+    texts = [None, "", *(_sentences(rng, ["aa", "bb", "cc", "dd", "ee"], rng.randrange(1, 30)) for _ in range(40))]
+    model = train_language_model(make_docs(texts))
+    totals, number = model.totals, lambda word: xxhash.xxh64_intdigest(word) - (xxhash.xxh64_intdigest(word) >> 63 << 64)
+    words, pairs = {w.word: w for w in model.words.collect()}, {(p.context, p.word): p for p in model.pairs.collect()}
+
+    def chance(context, word):
+        served, room, pair = words.get(word), words.get(context), pairs.get((context, word))
+        shared = totals.root(served.customers, served.root_tables) if served else totals.unseen()
+        kept, opening, size = (pair.n - DISCOUNT * pair.tables if pair else 0), STRENGTH, STRENGTH
+        if room:
+            opening, size = STRENGTH + DISCOUNT * room.tables, STRENGTH + room.n
+        return (kept + opening * shared) / size
+
+    texts += ["aa new ee", "ee ee ee ee aa"]
+    rows = {r.doc_id: r.score for r in score_texts(make_docs(texts), model).collect()}
+    for i, text in enumerate(texts):
+        tokens = [number(w.encode()) for w in ["\n", *(text or "").lower().split(), "\n"]]
+        assert rows[i] == pytest.approx(sum(math.log10(chance(*pair)) for pair in zip(tokens, tokens[1:])), rel=1e-5)
 
 
 # ------------------------------------------------------------------- licences

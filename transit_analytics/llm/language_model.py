@@ -1,67 +1,65 @@
 """A hierarchical Pitman-Yor language model over a whole corpus.
 
-A word's probability depends on how the word before it ends: each ending has a
-restaurant in which the words that follow are seated at tables, and every table
-sends one customer to the restaurant of single words that all endings share,
-which itself falls back to equal chances for every word.  Endings are hashed
-into a fixed number of restaurants, so what is known about all of them is small.
-
-Seatings are sampled by Gibbs sweeps.  Given the number of tables in every
-restaurant, words can be seated independently, so a sweep is one pass over the
-table of words, and the passes exchange only table counts.  Predictions use
-seatings averaged over several samples.
-
-Texts are scored in one pass.  The most frequent words travel to the executors;
-only the rare ones are joined with the full table of words, so no join key is hot.
+A word's probability depends on the whole word before it: each word has a
+restaurant in which the words that follow it are seated at tables, and every
+table sends one customer to the restaurant of single words that all share, which
+itself falls back to equal chances for every word.  Every pair of neighbouring
+words is kept with its count.
+
+Seatings are sampled by Gibbs sweeps over the table of pairs; the sweeps exchange
+table counts by word.  A pair that occurs once always has one table, so only
+repeated pairs are seated.  Predictions use seatings averaged over several samples.
+
+A text's log probability is a sum over its words, as if no pair were known, and
+over its known pairs, which make it likelier.  The words and pairs that occur
+most travel to the executors; the others are dealt out by key, together with the
+places in texts where they occur, and summed up there.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root, work_dir
 from .text import pieces, shuffle_partitions, word_list
 
-RESTAURANTS = 4096
-ENDING_LETTERS = 2
 DISCOUNT, STRENGTH = 0.8, 10.0
 SWEEPS, SAMPLES = 2, 3
 CHUNK_BYTES = 1 << 21
-# Words sent to executors, and entries of all their restaurants together (8 bytes each).
-FREQUENT_WORDS = 80_000
-FREQUENT_ENTRIES = 8_000_000
+# Words whose restaurants are sent to the table of pairs, and words and pairs sent to texts (20 bytes each).
+FREQUENT_WORDS = 500_000
+FREQUENT_ENTRIES = 3_000_000
+# Words and pairs that are looked up together.
+PART_ENTRIES = 1_000_000
 END = b"\n"
 
-COUNTS = "word bigint, room int, n bigint"
-SEATED = "word bigint, n bigint, tables double, root_tables double, rooms array<int>, kept array<float>"
-PARTIAL = "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, word bigint, room int"
+PAIRS = "context bigint, word bigint, n bigint"
+SEATED = "context bigint, word bigint, n bigint, tables double"
+WORDS = "word bigint, n bigint, customers double, tables double, root_tables double"
+ENTRIES = "key bigint, seen bigint, n bigint, value float"
+DEALT = "part int, keys array<bigint>, n array<bigint>, value array<float>"
+PARTIAL = ("part int, row bigint, docs array<int>, keys array<bigint>, "
+           "doc_id bigint, n_tokens bigint, n_known bigint, base double, score double")
+SUMS = "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base double, score double"
 
 
-class _Rooms(dict):
-    """The restaurant that each word ending leads to."""
-
-    def __missing__(self, ending: bytes) -> int:
-        self[ending] = room = zlib.crc32(ending) % RESTAURANTS
-        return room
-
-
-def _ending(word: bytes) -> bytes:
-    return word[-ENDING_LETTERS:] if word.isascii() else word.decode(errors="replace")[-ENDING_LETTERS:].encode(errors="replace")
+def _before(tokens: np.ndarray) -> np.ndarray:
+    """The token before each; the first follows the last, which is an end."""
+    return np.concatenate([tokens[-1:], tokens[:-1]])
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Tokens of some texts at a time: documents, lengths, word numbers, restaurants, hashes."""
-    rooms = _Rooms()
+    """Tokens of some texts at a time: documents, lengths, word numbers, hashes of the words before, hashes by number."""
     for batch in pieces(batches, CHUNK_BYTES):
         split = pc.ascii_split_whitespace(pc.ascii_lower(batch["text"].fill_null("")))
         coded = split.flatten().dictionary_encode()
@@ -74,16 +72,15 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         inside = np.ones(len(ids), bool)
         inside[np.cumsum(lengths) - 1] = False
         ids[inside] = numbers[is_word]
-        leads_to = np.fromiter(map(rooms.__getitem__, map(_ending, words)), np.int32, len(words))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
-        yield batch["doc_id"], lengths, ids, leads_to[np.concatenate([ids[-1:], ids[:-1]])], hashes
+        yield batch["doc_id"], lengths, ids, hashes[_before(ids)], hashes
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, _, ids, rooms, hashes in _chunks(batches):
-        pairs, n = np.unique(ids * RESTAURANTS + rooms, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(hashes[pairs // RESTAURANTS]), pa.array((pairs % RESTAURANTS).astype(np.int32)),
-                                          pa.array(n)], ["word", "room", "n"])
+    for _, _, ids, _, hashes in _chunks(batches):
+        pairs, n = np.unique(_before(ids) * len(hashes) + ids, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(hashes[pairs // len(hashes)]), pa.array(hashes[pairs % len(hashes)]), pa.array(n)],
+                                         ["context", "word", "n"])
 
 
 def _seat(n: np.ndarray, new_table: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -107,10 +104,8 @@ def _seat(n: np.ndarray, new_table: np.ndarray, rng: np.random.Generator) -> np.
 
 @dataclass
 class Totals:
-    """Customers and tables of every restaurant, and those of the shared one."""
+    """Customers and tables of the shared restaurant, and the number of distinct words."""
 
-    customers: np.ndarray
-    tables: np.ndarray
     root_customers: float
     root_tables: float
     types: int
@@ -119,66 +114,71 @@ class Totals:
         """Probability of one word that the shared restaurant does not serve."""
         return (STRENGTH + DISCOUNT * self.root_tables) / (STRENGTH + self.root_customers) / (self.types + 1)
 
-    def root(self, tables, root_tables):
-        """Probability of a word in the shared restaurant."""
-        return (tables - DISCOUNT * root_tables) / (STRENGTH + self.root_customers) + self.unseen()
+    def root(self, customers, root_tables):
+        """Probability of a word in the shared restaurant; numbers or columns."""
+        return (customers - DISCOUNT * root_tables) / (STRENGTH + self.root_customers) + self.unseen()
 
 
-def _sample(totals: Totals, samples: int):
-    """One sweep to forget the start, then seatings averaged over ``samples`` sweeps."""
+def _seat_pairs(samples: int):
+    """Tables of repeated pairs, averaged over ``samples`` seatings."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            offsets = batch["counts"].offsets.to_numpy()
-            entries = batch["counts"].flatten()
-            rooms, n = entries.field("room").to_numpy(), entries.field("n").to_numpy()
-            first, sizes = offsets[:-1] - offsets[0], np.diff(offsets)
-            rng = np.random.default_rng(int(batch["word"][0].as_py()) & 0xFFFFFFFF)
-            opening = STRENGTH + DISCOUNT * totals.tables[rooms]
-            customers, root_tables = sizes.astype(np.float64), np.ones(len(sizes))
-            mean, mean_root = np.zeros(len(n)), np.zeros(len(sizes))
-            for sweep in range(samples + 1):
-                tables = _seat(n, opening * np.repeat(totals.root(customers, root_tables), sizes), rng)
-                customers = np.add.reduceat(tables, first)
-                root_tables = _seat(customers.astype(np.int64), np.full(len(sizes), (STRENGTH + DISCOUNT * totals.root_tables) / (totals.types + 1)), rng)
-                if sweep:
-                    mean += tables / samples
-                    mean_root += root_tables / samples
-            lists = lambda values: pa.ListArray.from_arrays(pa.array(np.concatenate([first, [len(n)]]).astype(np.int32)), values)
-            yield pa.RecordBatch.from_arrays(
-                [batch["word"], pa.array(np.add.reduceat(n, first)), pa.array(np.add.reduceat(mean, first)), pa.array(mean_root),
-                 lists(pa.array(rooms)), lists(pa.array((n - DISCOUNT * mean).astype(np.float32)))],
-                ["word", "n", "tables", "root_tables", "rooms", "kept"])
+            if batch.num_rows:
+                n, weight = batch["n"].to_numpy(), batch["weight"].to_numpy()
+                rng = np.random.default_rng(batch["word"][0].as_py() & 0xFFFFFFFF)
+                tables = sum(_seat(n, weight, rng) for _ in range(samples)) / samples
+                yield pa.RecordBatch.from_arrays([batch["context"], batch["word"], batch["n"], pa.array(tables)],
+                                                 ["context", "word", "n", "tables"])
 
     return run
 
 
-def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What customers keep in every restaurant, then tables and root tables of all words."""
-    kept, tables, root_tables = np.zeros(RESTAURANTS), 0.0, 0.0
-    for batch in batches:
-        kept += np.bincount(batch["rooms"].flatten().to_numpy(), batch["kept"].flatten().to_numpy(), RESTAURANTS)
-        tables += batch["tables"].to_numpy().sum()
-        root_tables += batch["root_tables"].to_numpy().sum()
-    yield pa.RecordBatch.from_arrays([pa.array(range(RESTAURANTS + 2), pa.int32()), pa.array([*kept, tables, root_tables])], ["at", "total"])
+def _seat_words(totals: Totals, samples: int):
+    """Tables of words in the shared restaurant, averaged over ``samples`` seatings."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opening = (STRENGTH + DISCOUNT * totals.root_tables) / (totals.types + 1)
+        for batch in batches:
+            if batch.num_rows:
+                customers = np.rint(batch["customers"].to_numpy()).astype(np.int64)
+                rng = np.random.default_rng(batch["word"][0].as_py() & 0xFFFFFFFF)
+                tables = sum(_seat(customers, np.full(len(customers), opening), rng) for _ in range(samples)) / samples
+                yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(tables)], ["word", "n", "customers", "tables", "root_tables"])
 
+    return run
 
-def _totals(seated: DataFrame, customers: np.ndarray, types: int) -> Totals:
-    """Tables after a sweep; a restaurant's follow from what its customers kept."""
-    sums = np.zeros(RESTAURANTS + 2)
-    for at, total in seated.mapInArrow(_sums, "at int, total double").groupBy("at").agg(F.sum("total")).collect():
-        sums[at] = total
-    return Totals(customers, (customers - sums[:RESTAURANTS]) / DISCOUNT, *map(float, sums[RESTAURANTS:]), types)
+
+def _least_count(table: DataFrame, count: str, rows: int) -> int:
+    """The least count for which at most ``rows`` rows of ``table`` have a greater one."""
+    for value, n in sorted(table.groupBy(count).count().collect(), reverse=True):  # one row per distinct count
+        rows -= n
+        if rows < 0:
+            return value
+    return 0
+
+
+def _weigh(pairs: DataFrame, words: DataFrame, totals: Totals, rare: int) -> DataFrame:
+    """Pairs with the ``weight`` of a new table for the word in the restaurant of its context.
+
+    Words that occur more than ``rare`` times are sent to the pairs; only pairs with a rarer word are shuffled.
+    """
+    contexts = words.select(F.col("word").alias("context"), (STRENGTH + DISCOUNT * F.col("tables")).alias("opening"), F.col("n").alias("times"))
+    shared = words.select("word", totals.root(F.col("customers"), F.col("root_tables")).alias("shared"), F.col("n").alias("times"))
+    frequent = lambda side: F.broadcast(side.where(F.col("times") > rare).drop("times"))
+    near = pairs.join(frequent(contexts), "context", "left").join(frequent(shared), "word", "left")
+    weight = F.col("opening") * F.col("shared")
+    far = near.where(weight.isNull()).select(*pairs.columns).join(contexts.drop("times"), "context").join(shared.drop("times"), "word")
+    return near.where(weight.isNotNull()).unionByName(far).select(*pairs.columns, weight.alias("weight"))
 
 
 @dataclass
 class LanguageModel:
-    """Seated words, one row per distinct word of the training texts, and the totals of the restaurants."""
+    """Pairs of neighbouring words and single words of the training texts, with their customers and tables."""
 
+    pairs: DataFrame
     words: DataFrame
     totals: Totals
     tokens: int
+    rare: int
 
 
 def train_language_model(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> LanguageModel:
@@ -186,36 +186,68 @@ def train_language_model(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     spark = docs.sparkSession
     checkpoint_root(spark)
     folder = work_dir(spark, "language-model")
-    (docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInArrow(_count, COUNTS)
-     .repartition(shuffle_partitions(spark), "word").groupBy("word", "room").agg(F.sum("n").alias("n"))
-     .groupBy("word").agg(F.collect_list(F.struct("room", "n")).alias("counts"))  # at most RESTAURANTS entries
-     .write.parquet(f"{folder}/counts"))
-    counts = spark.read.parquet(f"{folder}/counts")
-    customers, tables = np.zeros((2, RESTAURANTS))
-    for room, n, words in (counts.select(F.explode("counts").alias("e")).groupBy("e.room")
-                           .agg(F.sum("e.n"), F.count("*")).collect()):  # one row per restaurant
-        customers[room], tables[room] = n, words
-    types = counts.count()
-    totals = Totals(customers, tables, float(tables.sum()), float(types), types)
-    for _ in range(SWEEPS):
-        totals = _totals(counts.mapInArrow(_sample(totals, 1), SEATED), customers, types)
-    counts.mapInArrow(_sample(totals, SAMPLES), SEATED).write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
-    return LanguageModel(words, _totals(words, customers, types), int(customers.sum()))
-
-
-class _Frequent:
-    """The frequent words' counts, tables and restaurant entries as sorted arrays."""
-
-    def __init__(self, words: DataFrame):
-        words = words.withColumn("entries", F.array_sort(F.arrays_zip("rooms", "kept"))).select(
-            "word", "n", "tables", "root_tables", F.col("entries.rooms").alias("rooms"), F.col("entries.kept").alias("kept"))
-        table = words.orderBy("word").toArrow().combine_chunks()
-        self.words, self.n, self.tables, self.root_tables = (table[c].to_numpy() for c in table.column_names[:4])
-        rooms = table["rooms"].combine_chunks()
-        self.keys = np.repeat(np.arange(len(self.words), dtype=np.int32), pc.list_value_length(rooms)) * np.int32(RESTAURANTS)
-        self.keys += rooms.flatten().to_numpy()
-        self.kept = table["kept"].combine_chunks().flatten().to_numpy()
+
+    def kept(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    pairs = kept(docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInArrow(_count, PAIRS)
+                 .repartition(shuffle_partitions(spark), "context").groupBy("context", "word").agg(F.sum("n").alias("n"))
+                 .sortWithinPartitions("context"), "pairs")
+    # Every word is also a context, since the end of a text comes before its first word.
+    first = kept(pairs.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").cast("double").alias("customers"))
+                 .join(pairs.groupBy(F.col("context").alias("word")).agg(F.count("*").cast("double").alias("tables")), "word")
+                 .select("word", "n", "customers", "tables", F.lit(1.0).alias("root_tables")), "words")
+
+    def totals_of(words: DataFrame) -> tuple[Totals, int]:
+        types, tokens, *root = words.agg(F.count("*"), F.sum("n"), F.sum("customers"), F.sum("root_tables")).first()
+        return Totals(*(x or 0.0 for x in root), types), tokens or 0
+
+    words, (totals, tokens) = first, totals_of(first)
+    rare = _least_count(words, "n", FREQUENT_WORDS)
+    for sweep in range(SWEEPS + 1):
+        samples = SAMPLES if sweep == SWEEPS else 1
+        seated = _weigh(pairs.where("n > 1"), words, totals, rare).mapInArrow(_seat_pairs(samples), SEATED)
+        if sweep == SWEEPS:
+            seated = kept(seated, "repeated")
+        more, none = F.col("tables") - 1, F.lit(0.0)
+        sides = F.array(F.struct(F.col("word"), more.alias("customers"), none.alias("tables")),
+                        F.struct(F.col("context").alias("word"), none.alias("customers"), more.alias("tables")))
+        added = (seated.where("tables > 1").select(F.explode(sides).alias("side")).groupBy("side.word")
+                 .agg(F.sum("side.customers").alias("more_customers"), F.sum("side.tables").alias("more_tables")))
+        words = kept(first.join(added, "word", "left").select(
+            "word", "n", (F.col("customers") + F.coalesce("more_customers", none)).alias("customers"),
+            (F.col("tables") + F.coalesce("more_tables", none)).alias("tables")).mapInArrow(_seat_words(totals, samples), WORDS), f"words-{sweep}")
+        totals = totals_of(words)[0]
+    once = pairs.where("n = 1").withColumn("tables", F.lit(1.0))
+    return LanguageModel(once.unionByName(seated), words, totals, tokens, rare)
+
+
+def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    turned = contexts.view(np.uint64)
+    return (turned << np.uint64(1) | turned >> np.uint64(63)).view(np.int64) ^ words
+
+
+def _pair_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How much likelier a known pair is than its word would be after a context that it never followed."""
+    for batch in batches:
+        context, word, n, tables, weight = (column.to_numpy() for column in batch.columns)
+        value = np.log10(1 + (n - DISCOUNT * tables) / weight).astype(np.float32)
+        yield pa.RecordBatch.from_arrays([pa.array(_pair_keys(context, word)), batch["n"], pa.array(np.zeros(len(n), np.int64)), pa.array(value)],
+                                         ["key", "seen", "n", "value"])
+
+
+def _entries(model: LanguageModel, seen: str) -> DataFrame:
+    """What known words and pairs add to a text's score, for those whose count fulfils ``seen``.
+
+    A word's value is relative to an unknown word; ``n`` is 0 for pairs.
+    """
+    totals = model.totals
+    chance = totals.root(F.col("customers"), F.col("root_tables")) * (STRENGTH + DISCOUNT * F.col("tables")) / (STRENGTH + F.col("n"))
+    words = model.words.where(f"n {seen}").select(F.col("word").alias("key"), F.col("n").alias("seen"), "n",
+                                                  F.log10(chance / totals.unseen()).cast("float").alias("value"))
+    return words.unionByName(_weigh(model.pairs.where(f"n {seen}"), model.words, totals, model.rare)
+                             .select("context", "word", "n", "tables", "weight").mapInArrow(_pair_entries, ENTRIES))
 
 
 def _find(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -226,42 +258,73 @@ def _find(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np
     return at, sorted_values[at] == wanted
 
 
-def _score_frequent(frequent, totals: Totals, tokens: int):
-    """One row per document with what its frequent words add, and one for each other word.
+def _deal(keys: np.ndarray, parts: int, *columns: np.ndarray) -> list[pa.Array]:
+    """Keys and their columns as one row of lists per part."""
+    part = (keys.view(np.uint64) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    order, sizes = np.argsort(part, kind="stable"), np.bincount(part, minlength=parts)
+    used = np.flatnonzero(sizes)
+    offsets = pa.array(np.concatenate([[0], np.cumsum(sizes[used])]).astype(np.int32))
+    return [pa.array(used.astype(np.int32)), *(pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in (keys, *columns))]
 
-    A document's row has its own number for a word, so that these rows are dealt
-    out evenly when words are joined; its sums are complete and stay as they are.
+
+def _deal_entries(parts: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, 50):
+            table = pa.Table.from_batches(some)
+            keys, n, value = (table[name].to_numpy() for name in ("key", "n", "value"))
+            yield pa.RecordBatch.from_arrays(_deal(keys, parts, n, value), ["part", "keys", "n", "value"])
+
+    return run
+
+
+def _score_frequent(frequent, totals: Totals, tokens: int, parts: int):
+    """One row per document with what its frequent words and pairs add, and rows of the others by part.
+
+    A document's row has its own number, to which its other words and pairs refer.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = frequent.value
+        keys, n, value = frequent.value
         row = TaskContext.get().partitionId() << 33
-        room_size = STRENGTH + totals.customers
-        fallback = (STRENGTH + DISCOUNT * totals.tables) / room_size
-        for doc_ids, lengths, ids, rooms, hashes in _chunks(batches):
-            place, there = _find(known.words, hashes)
-            doc = np.repeat(np.arange(len(doc_ids)), lengths)
-            mine = there[ids]
-            at, room = place[ids[mine]], rooms[mine]
-            entry, served = _find(known.keys, (at * RESTAURANTS + room).astype(np.int32))
-            kept = np.where(served, known.kept[entry], 0.0) if len(known.kept) else np.zeros(len(at))
-            chance = kept / room_size[room] + fallback[room] * totals.root(known.tables[at], known.root_tables[at])
-            base = np.log10((known.n[at] + 1) / (tokens + totals.types + 1))
-            total = lambda weights: pa.array(np.bincount(doc[mine], weights, len(doc_ids)))
-            rows = np.arange(row, row + len(doc_ids))
-            row += len(doc_ids)
-            none = lambda size, kind: pa.nulls(size, kind)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows), doc_ids, pa.array(lengths), pa.array(np.bincount(doc[mine], minlength=len(doc_ids))),
-                 total(base), total(np.log10(chance)), pa.array(rows), none(len(rows), pa.int32())], list(_PARTIAL_COLUMNS))
-            size = int((~mine).sum())
+        names = [column.split()[0] for column in PARTIAL.split(", ")]
+        for doc_ids, lengths, ids, before, hashes in _chunks(batches):
+            size, doc = len(doc_ids), np.repeat(np.arange(len(doc_ids), dtype=np.int32), lengths)
+            place, there = _find(keys, hashes)
+            at, word = place[ids], there[ids]
+            pair_keys = _pair_keys(before, hashes[ids])
+            pair_at, pair = _find(keys, pair_keys)
+            total = lambda docs, weights=None: np.bincount(docs, weights, size)
+            rows = np.arange(row, row + size)
+            base = total(doc[word], np.log10(n[at[word]] + 1)) - lengths * np.log10(tokens + totals.types + 1)
+            score = total(doc[word], value[at[word]]) + total(doc[pair], value[pair_at[pair]]) + lengths * np.log10(totals.unseen())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rows[doc[~mine]]), none(size, pa.int64()), none(size, pa.int64()), none(size, pa.int64()), none(size, pa.float64()),
-                 none(size, pa.float64()), pa.array(hashes[ids[~mine]]), pa.array(rooms[~mine])], list(_PARTIAL_COLUMNS))
+                [pa.array((rows % parts).astype(np.int32)), pa.array(rows), pa.nulls(size, pa.list_(pa.int32())), pa.nulls(size, pa.list_(pa.int64())),
+                 doc_ids, pa.array(lengths), pa.array(total(doc[word])), pa.array(base), pa.array(score)], names)
+            part, others, docs = _deal(np.concatenate([hashes[ids[~word]], pair_keys[~pair]]), parts, np.concatenate([doc[~word], doc[~pair]]))
+            none = [pa.nulls(len(part), kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+            yield pa.RecordBatch.from_arrays([part, pa.array(np.full(len(part), row)), docs, others, *none], names)
+            row += size
 
     return run
 
 
-_PARTIAL_COLUMNS = tuple(column.split()[0] for column in PARTIAL.split(", "))
+def _flat(column: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(column).to_numpy()
+
+
+def _score_others(texts: pa.Table, entries: pa.Table) -> pa.Table:
+    """Sums per document over one part of the words and pairs; documents' own rows stay as they are."""
+    own = texts.filter(pc.is_valid(texts["n_tokens"])).select(["row", "doc_id", "n_tokens", "n_known", "base", "score"])
+    texts = texts.filter(pc.is_valid(texts["keys"]))
+    keys, n, value = (_flat(entries[name]) for name in ("keys", "n", "value"))
+    order = np.argsort(keys)
+    at, there = _find(keys[order], _flat(texts["keys"]))
+    at = order[at[there]] if len(order) else at[there]
+    rows = (np.repeat(texts["row"].to_numpy(), pc.list_value_length(texts["keys"]).to_numpy()) + _flat(texts["docs"]))[there]
+    rows, place = np.unique(rows, return_inverse=True)
+    total = lambda weights: pa.array(np.bincount(place, weights, len(rows)).astype(np.float64))  # whole numbers if there are no rows
+    sums = pa.table([pa.array(rows, pa.int64()), pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.int64()),
+                     total(n[at] > 0).cast(pa.int64()), total(np.log10(n[at] + 1)), total(value[at])], own.column_names)
+    return pa.concat_tables([own, sums])
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -272,27 +335,16 @@ def score_texts(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", t
     ``n_known`` the tokens seen in training.  Null texts are empty, repeated rows
     and rows without an id are scored one by one, and no other column is read.
     """
-    spark, totals = docs.sparkSession, model.totals
-    top = model.words.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-    entries = F.sum(F.size("rooms")).over(Window.orderBy(F.desc("n"), "word"))  # over FREQUENT_WORDS rows at most
-    top = top.withColumn("entries", entries).where(F.col("entries") <= FREQUENT_ENTRIES).drop("entries")
-    frequent = spark.sparkContext.broadcast(_Frequent(top))
-    parts = (docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-             .mapInArrow(_score_frequent(frequent, totals, model.tokens), PARTIAL))
-    rooms = spark.createDataFrame([(i, float(STRENGTH + c), float((STRENGTH + DISCOUNT * t) / (STRENGTH + c)))
-                                   for i, (c, t) in enumerate(zip(totals.customers, totals.tables))],
-                                  "room int, room_size double, fallback double")
-    words = model.words.select(F.col("word").alias("known"), "n", "rooms", "kept", (
-        (F.col("tables") - DISCOUNT * F.col("root_tables")) / (STRENGTH + totals.root_customers) + totals.unseen()).alias("shared"))
-    joined = parts.join(words, F.col("word") == F.col("known"), "left").join(F.broadcast(rooms), "room", "left")
-    kept = F.coalesce(F.get("kept", F.array_position("rooms", F.col("room")).cast("int") - 1), F.lit(0.0))
-    chance = kept / F.col("room_size") + F.col("fallback") * F.coalesce("shared", F.lit(totals.unseen()))
-    base = (F.coalesce("n", F.lit(0)) + 1) / F.lit(float(model.tokens + totals.types + 1))
-    each: dict[str, Column] = {
-        "n_known": F.coalesce("n_known", F.col("n").isNotNull().cast("bigint")),
-        "base": F.coalesce("base", F.log10(base)),
-        "score": F.coalesce("score", F.log10(chance)),
-    }
-    return (joined.select("row", "doc_id", "n_tokens", *(c.alias(name) for name, c in each.items()))
+    spark = docs.sparkSession
+    counts = model.pairs.select("n").unionByName(model.words.select("n"))
+    bar = _least_count(counts, "n", FREQUENT_ENTRIES)
+    top = _entries(model, f"> {bar}").select("key", "n", "value").toArrow()
+    order = np.argsort(top["key"].to_numpy())
+    frequent = spark.sparkContext.broadcast(tuple(top[name].to_numpy()[order] for name in ("key", "n", "value")))
+    parts = max(shuffle_partitions(spark), counts.count() // PART_ENTRIES)
+    texts = (docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+             .mapInArrow(_score_frequent(frequent, model.totals, model.tokens, parts), PARTIAL))
+    others = _entries(model, f"<= {bar}").mapInArrow(_deal_entries(parts), DEALT)
+    return (texts.groupBy("part").cogroup(others.groupBy("part")).applyInArrow(_score_others, SUMS)
             .groupBy("row").agg(F.max("doc_id").alias(doc_id), F.max("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
                                 F.sum("base").alias("base_score"), F.sum("score").alias("score")).drop("row"))
