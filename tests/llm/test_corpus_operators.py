@@ -331,6 +331,16 @@ def test_language_model_tells_contexts_with_the_same_ending_apart(spark, make_do
     assert got[0] > got[1] + 1 and got[2] > got[3] + 1
 
 
+def test_language_model_frees_the_disk_of_its_steps(spark, make_docs):
+    rng = random.Random(11)
+    docs = make_docs([" ".join(str(rng.randrange(10**6)) for _ in range(500)) for _ in range(100)])  # 50,000 pairs of 16 bytes
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {path: os.path.getsize(path) for path in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in path}
+    before = shuffled()
+    train_language_model(docs)
+    assert sum(size for path, size in shuffled().items() if path not in before) < 400_000
+
+
 @pytest.mark.parametrize("frequent", [0, 5, 1000])
 def test_language_model_scores_equal_plain_sums(spark, make_docs, monkeypatch, frequent):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent)

@@ -26,11 +26,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ..session import checkpoint_root, work_dir
+from ..session import checkpoint_root, shuffles_freed, work_dir
 from .text import pieces, shuffle_partitions, word_list
 
 DISCOUNT, STRENGTH = 0.8, 10.0
@@ -39,10 +40,12 @@ CHUNK_BYTES = 1 << 21
 # Words whose restaurants are sent to the table of pairs, and words and pairs sent to texts (20 bytes each).
 FREQUENT_WORDS = 500_000
 FREQUENT_ENTRIES = 3_000_000
-# Words and pairs that are looked up together.
+# Bytes of text whose pairs are added up together, and words and pairs that are looked up together.
+PART_BYTES = 1 << 24
 PART_ENTRIES = 1_000_000
 END = b"\n"
 
+COUNTED = "part int, contexts array<bigint>, words array<bigint>, n array<int>"
 PAIRS = "context bigint, word bigint, n bigint"
 SEATED = "context bigint, word bigint, n bigint, tables double"
 WORDS = "word bigint, n bigint, customers double, tables double, root_tables double"
@@ -76,11 +79,28 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield batch["doc_id"], lengths, ids, hashes[_before(ids)], hashes
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, _, ids, _, hashes in _chunks(batches):
-        pairs, n = np.unique(_before(ids) * len(hashes) + ids, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(hashes[pairs // len(hashes)]), pa.array(hashes[pairs % len(hashes)]), pa.array(n)],
-                                         ["context", "word", "n"])
+def _count(parts: int):
+    """Pairs of some texts at a time with their counts, as one row of lists per part."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, ids, _, hashes in _chunks(batches):
+            pairs, n = np.unique(_before(ids) * len(hashes) + ids, return_counts=True)
+            contexts, words = hashes[pairs // len(hashes)], hashes[pairs % len(hashes)]
+            # Pairs of one context stay close together, but those of a very frequent one are spread over 16 parts.
+            part, _, *lists = _deal(contexts + (words & 15), parts, contexts, words, n.astype(np.int32))
+            yield pa.RecordBatch.from_arrays([part, *lists], ["part", "contexts", "words", "n"])
+
+    return run
+
+
+def _add_up(counted: pa.Table) -> pa.Table:
+    """Each pair of one part once, by context; those that occur once come first, so that readers can skip them."""
+    context, word, n = (_flat(counted[name]) for name in ("contexts", "words", "n"))
+    order = np.lexsort((word, context))
+    context, word = context[order], word[order]
+    first = np.flatnonzero(np.concatenate([[True], (context[1:] != context[:-1]) | (word[1:] != word[:-1])]))
+    n = np.add.reduceat(n[order], first, dtype=np.int64)
+    order = np.argsort(n > 1, kind="stable")
+    return pa.table({"context": context[first][order], "word": word[first][order], "n": n[order]})
 
 
 def _seat(n: np.ndarray, new_table: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -156,18 +176,44 @@ def _least_count(table: DataFrame, count: str, rows: int) -> int:
     return 0
 
 
-def _weigh(pairs: DataFrame, words: DataFrame, totals: Totals, rare: int) -> DataFrame:
+def _kept(table: DataFrame, path: str) -> DataFrame:
+    """``table`` as written to ``path``, without the shuffle files that it took."""
+    with shuffles_freed(table.sparkSession):
+        table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _weigh_frequent(frequent):
+    """Adds the ``weight`` of pairs whose words are both frequent; that of others is null."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, opening, shared = frequent.value
+        for batch in batches:
+            room, has_room = _find(words, batch["context"].to_numpy())
+            dish, has_dish = _find(words, batch["word"].to_numpy())
+            both, weight = has_room & has_dish, np.zeros(batch.num_rows)
+            weight[both] = opening[room[both]] * shared[dish[both]]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(weight, mask=~both)], [*batch.schema.names, "weight"])
+
+    return run
+
+
+def _rooms(words: DataFrame, totals: Totals, rare: int) -> tuple[DataFrame, Broadcast]:
+    """What a pair's weight takes from its context and its word; the broadcast has the words that occur more than ``rare`` times."""
+    rooms = words.select("word", "n", (STRENGTH + DISCOUNT * F.col("tables")).alias("opening"),
+                         totals.root(F.col("customers"), F.col("root_tables")).alias("shared"))
+    top = rooms.where(F.col("n") > rare).drop("n").toArrow().sort_by("word")
+    return rooms, words.sparkSession.sparkContext.broadcast(tuple(column.to_numpy() for column in top.columns))
+
+
+def _weigh(pairs: DataFrame, rooms: DataFrame, frequent: Broadcast) -> tuple[DataFrame, DataFrame]:
     """Pairs with the ``weight`` of a new table for the word in the restaurant of its context.
 
-    Words that occur more than ``rare`` times are sent to the pairs; only pairs with a rarer word are shuffled.
+    Frequent words are looked up where the pairs are; only pairs with a rarer word, the second table, are shuffled.
     """
-    contexts = words.select(F.col("word").alias("context"), (STRENGTH + DISCOUNT * F.col("tables")).alias("opening"), F.col("n").alias("times"))
-    shared = words.select("word", totals.root(F.col("customers"), F.col("root_tables")).alias("shared"), F.col("n").alias("times"))
-    frequent = lambda side: F.broadcast(side.where(F.col("times") > rare).drop("times"))
-    near = pairs.join(frequent(contexts), "context", "left").join(frequent(shared), "word", "left")
-    weight = F.col("opening") * F.col("shared")
-    far = near.where(weight.isNull()).select(*pairs.columns).join(contexts.drop("times"), "context").join(shared.drop("times"), "word")
-    return near.where(weight.isNotNull()).unionByName(far).select(*pairs.columns, weight.alias("weight"))
+    weighed = pairs.mapInArrow(_weigh_frequent(frequent), StructType([*pairs.schema, StructField("weight", DoubleType())]))
+    far = (weighed.where("weight is null").drop("weight").join(rooms.select(F.col("word").alias("context"), "opening"), "context")
+           .join(rooms.select("word", "shared"), "word").select(*pairs.columns, (F.col("opening") * F.col("shared")).alias("weight")))
+    return weighed.where("weight is not null"), far
 
 
 @dataclass
@@ -186,14 +232,11 @@ def train_language_model(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     spark = docs.sparkSession
     checkpoint_root(spark)
     folder = work_dir(spark, "language-model")
-
-    def kept(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    pairs = kept(docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInArrow(_count, PAIRS)
-                 .repartition(shuffle_partitions(spark), "context").groupBy("context", "word").agg(F.sum("n").alias("n"))
-                 .sortWithinPartitions("context"), "pairs")
+    kept = lambda table, name: _kept(table, f"{folder}/{name}")
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    parts = max(4 * shuffle_partitions(spark), size // PART_BYTES)
+    pairs = kept(docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInArrow(_count(parts), COUNTED)
+                 .groupBy("part").applyInArrow(_add_up, PAIRS), "pairs")
     # Every word is also a context, since the end of a text comes before its first word.
     first = kept(pairs.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").cast("double").alias("customers"))
                  .join(pairs.groupBy(F.col("context").alias("word")).agg(F.count("*").cast("double").alias("tables")), "word")
@@ -207,7 +250,9 @@ def train_language_model(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     rare = _least_count(words, "n", FREQUENT_WORDS)
     for sweep in range(SWEEPS + 1):
         samples = SAMPLES if sweep == SWEEPS else 1
-        seated = _weigh(pairs.where("n > 1"), words, totals, rare).mapInArrow(_seat_pairs(samples), SEATED)
+        rooms, frequent = _rooms(words, totals, rare)
+        near, far = _weigh(pairs.where("n > 1"), rooms, frequent)
+        seated = near.unionByName(far).mapInArrow(_seat_pairs(samples), SEATED)
         if sweep == SWEEPS:
             seated = kept(seated, "repeated")
         more, none = F.col("tables") - 1, F.lit(0.0)
@@ -219,6 +264,7 @@ def train_language_model(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
             "word", "n", (F.col("customers") + F.coalesce("more_customers", none)).alias("customers"),
             (F.col("tables") + F.coalesce("more_tables", none)).alias("tables")).mapInArrow(_seat_words(totals, samples), WORDS), f"words-{sweep}")
         totals = totals_of(words)[0]
+        frequent.destroy()  # every executor has a copy on its disk
     once = pairs.where("n = 1").withColumn("tables", F.lit(1.0))
     return LanguageModel(once.unionByName(seated), words, totals, tokens, rare)
 
@@ -237,7 +283,7 @@ def _pair_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                          ["key", "seen", "n", "value"])
 
 
-def _entries(model: LanguageModel, seen: str) -> DataFrame:
+def _entries(model: LanguageModel, rooms: tuple[DataFrame, Broadcast], seen: str) -> DataFrame:
     """What known words and pairs add to a text's score, for those whose count fulfils ``seen``.
 
     A word's value is relative to an unknown word; ``n`` is 0 for pairs.
@@ -246,15 +292,21 @@ def _entries(model: LanguageModel, seen: str) -> DataFrame:
     chance = totals.root(F.col("customers"), F.col("root_tables")) * (STRENGTH + DISCOUNT * F.col("tables")) / (STRENGTH + F.col("n"))
     words = model.words.where(f"n {seen}").select(F.col("word").alias("key"), F.col("n").alias("seen"), "n",
                                                   F.log10(chance / totals.unseen()).cast("float").alias("value"))
-    return words.unionByName(_weigh(model.pairs.where(f"n {seen}"), model.words, totals, model.rare)
-                             .select("context", "word", "n", "tables", "weight").mapInArrow(_pair_entries, ENTRIES))
+    near, far = (side.select("context", "word", "n", "tables", "weight").mapInArrow(_pair_entries, ENTRIES)
+                 for side in _weigh(model.pairs.where(f"n {seen}"), *rooms))
+    # Pairs with a rare word are written first, so that their shuffle files are gone before texts are looked up.
+    return words.unionByName(near).unionByName(_kept(far, f"{work_dir(far.sparkSession, 'language-model')}/rare"))
 
 
 def _find(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the wanted values, and which of them are there."""
+    """Places of the wanted values, and which of them are there.
+
+    They are looked up in ascending order, which is several times faster in a long table.
+    """
     if not len(sorted_values):
         return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(sorted_values, wanted), len(sorted_values) - 1)
+    order, at = np.argsort(wanted), np.empty(len(wanted), np.int64)
+    at[order] = np.minimum(np.searchsorted(sorted_values, wanted[order]), len(sorted_values) - 1)
     return at, sorted_values[at] == wanted
 
 
@@ -338,13 +390,14 @@ def score_texts(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", t
     spark = docs.sparkSession
     counts = model.pairs.select("n").unionByName(model.words.select("n"))
     bar = _least_count(counts, "n", FREQUENT_ENTRIES)
-    top = _entries(model, f"> {bar}").select("key", "n", "value").toArrow()
+    rooms = _rooms(model.words, model.totals, model.rare)
+    top = _entries(model, rooms, f"> {bar}").select("key", "n", "value").toArrow()
     order = np.argsort(top["key"].to_numpy())
     frequent = spark.sparkContext.broadcast(tuple(top[name].to_numpy()[order] for name in ("key", "n", "value")))
     parts = max(shuffle_partitions(spark), counts.count() // PART_ENTRIES)
     texts = (docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
              .mapInArrow(_score_frequent(frequent, model.totals, model.tokens, parts), PARTIAL))
-    others = _entries(model, f"<= {bar}").mapInArrow(_deal_entries(parts), DEALT)
+    others = _entries(model, rooms, f"<= {bar}").mapInArrow(_deal_entries(parts), DEALT)
     return (texts.groupBy("part").cogroup(others.groupBy("part")).applyInArrow(_score_others, SUMS)
             .groupBy("row").agg(F.max("doc_id").alias(doc_id), F.max("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
                                 F.sum("base").alias("base_score"), F.sum("score").alias("score")).drop("row"))
