@@ -4,7 +4,8 @@ from fnmatch import fnmatchcase
 
 import pytest
 
-from transit_analytics.operators.journeys import plan_journeys
+from transit_analytics.functions.text import rarer_first
+from transit_analytics.operators.journeys import plan_journeys, single_rides
 
 from .helpers import route, stops, table
 
@@ -24,6 +25,22 @@ def best_journeys(network, searches):
     return found
 
 
+def joined_rows(frame):
+    """How many rows each join of a collected query gave."""
+    plans, found = [frame._jdf.queryExecution().executedPlan()], []
+    while plans:
+        plan = plans.pop()
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        elif kind.endswith("JoinExec"):
+            found.append(plan.metrics().apply("numOutputRows").value())
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+    return found
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_small_networks_with_hubs_and_loops(spark, seed):
     draw = random.Random(seed)
@@ -46,3 +63,19 @@ def test_small_networks_with_hubs_and_loops(spark, seed):
 def test_no_searches(spark):
     empty = [table(spark, name, []) for name in ("search_log", "bus_stops", "routes")]
     assert plan_journeys(*empty).collect() == []
+
+
+def test_pairs_start_from_the_text_with_fewer_matches(spark):
+    matches = spark.createDataFrame([("%", r) for r in "ABC"] + [("hub", r) for r in "AB"] + [("mu", "A"), (None, "A")], "term string, route_no string")
+    pairs = spark.createDataFrame([("%", "mu"), ("mu", "%"), ("hub", "hub"), ("hub", "%"), ("nowhere", "mu"), (None, "mu")], "a string, b string")
+    found = sorted(tuple(r) for r in rarer_first(pairs, "a", "b", matches).collect())
+    assert found == [("hub", "%", True), ("hub", "hub", True), ("mu", "%", False), ("mu", "%", True)]
+
+
+def test_a_text_that_matches_every_route_is_not_listed_for_each_pair(spark):
+    routes = [f"{n}K" for n in range(200)]
+    positions = spark.createDataFrame([("%", r, [1, 2]) for r in routes] + [(f"stop {r}", r, [2]) for r in routes], "term string, route_no string, at array<int>")
+    pairs = spark.createDataFrame([("%", f"stop {r}") for r in routes] + [(f"stop {r}", "%") for r in routes], "origin string, target string")
+    rides = single_rides(pairs, positions)
+    assert {tuple(r) for r in rides.collect()} == {("%", f"stop {r}", 1, r) for r in routes}
+    assert max(joined_rows(rides)) == len(pairs.collect())

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import contains_match, strip_ws
+from ..functions.text import contains_match, rarer_first, strip_ws
 from ..session import checkpoint_root
 
 
@@ -43,7 +43,11 @@ def _shortest_gap(starts: Column, ends: Column) -> Column:
 def single_rides(pairs: DataFrame, positions: DataFrame) -> DataFrame:
     """The shortest ride of each ``(origin, target)`` that one route serves: ``length, first_route``."""
     side = lambda term: positions.select(F.col("term").alias(term), "route_no", F.col("at").alias(f"{term}_at"))
-    rides = (pairs.join(side("origin"), "origin").join(side("target"), ["target", "route_no"])
+    pick = lambda ordered, swapped: F.when(F.col("in_order"), F.col(ordered)).otherwise(F.col(swapped))
+    rides = (rarer_first(pairs, "origin", "target", positions)
+             .join(side("rarer"), "rarer").join(side("commoner"), ["commoner", "route_no"])
+             .select(pick("rarer", "commoner").alias("origin"), pick("commoner", "rarer").alias("target"), "route_no",
+                     pick("rarer_at", "commoner_at").alias("origin_at"), pick("commoner_at", "rarer_at").alias("target_at"))
              .where(F.array_min("origin_at") < F.array_max("target_at"))
              .select("origin", "target", F.struct(_shortest_gap(F.col("origin_at"), F.col("target_at")).alias("length"),
                                                   F.col("route_no").alias("first_route")).alias("ride")))
