@@ -7,7 +7,7 @@ import pytest
 from transit_analytics.functions.text import rarer_first
 from transit_analytics.operators.journeys import plan_journeys, single_rides
 
-from .helpers import route, stops, table
+from .helpers import joined_rows, route, stops, table
 
 
 def best_journeys(network, searches):
@@ -25,22 +25,6 @@ def best_journeys(network, searches):
     return found
 
 
-def joined_rows(frame):
-    """How many rows each join of a collected query gave."""
-    plans, found = [frame._jdf.queryExecution().executedPlan()], []
-    while plans:
-        plan = plans.pop()
-        kind = plan.getClass().getSimpleName()
-        if kind == "AdaptiveSparkPlanExec":
-            plans.append(plan.executedPlan())
-        elif kind.endswith("QueryStageExec"):
-            plans.append(plan.plan())
-        elif kind.endswith("JoinExec"):
-            found.append(plan.metrics().apply("numOutputRows").value())
-        plans += [plan.children().apply(i) for i in range(plan.children().size())]
-    return found
-
-
 @pytest.mark.parametrize("seed", range(3))
 def test_small_networks_with_hubs_and_loops(spark, seed):
     draw = random.Random(seed)

@@ -3,7 +3,7 @@
 from transit_analytics.operators import search
 from transit_analytics.plans import screens
 
-from .helpers import bus, route, stops, table
+from .helpers import bus, joined_rows, route, stops, table
 
 
 def _requests(spark, *pairs):
@@ -19,6 +19,24 @@ def test_termini_of_two_versions_of_a_route_are_not_mixed(spark):
     assert {(r.seq, r.by_stops, r.by_endpoints) for r in journeys.collect()} == {(1, False, True), (2, False, True)}
 
 
+def test_direct_routes_of_odd_requests(spark):
+    asked = spark.createDataFrame([(1, "Mill", "dock"), (1, "Mill", "dock"), (2, "MILL", "Dock"), (3, "dock", "mill"), (4, "%", "dock"), (5, "mill", "%"),
+                                   (6, "m_ll", "m_ll"), (7, "nowhere", "dock"), (8, None, "dock"), (None, "mill", "dock")], "seq long, from_t string, to_t string")
+    served = stops("1A", 3, ["Mill", "Dock", "Mill"]) + stops("2B", 2, ["Dock", "MILL "]) + stops("3C", 2, [None, "Dock"]) + stops(None, 2, ["Mill", "Dock"])
+    found = search.direct_routes(table(spark, "bus_stops", served), asked).collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(1, "1A"), (1, "1A"), (2, "1A"), (3, "1A"), (3, "2B"), (4, "1A"), (5, "1A"), (6, "1A"), (None, "1A")], key=str)
+
+
+def test_a_text_that_matches_every_route_is_not_listed_for_each_pair(spark):
+    lines = {f"{n}K": ["Depot", f"Stop {n}K"] for n in range(100, 200)}
+    served = table(spark, "bus_stops", sum((stops(r, 2, names) for r, names in lines.items()), []))
+    pairs = spark.createDataFrame([("%", f"stop {r}") for r in lines] + [(f"stop {r}", "%") for r in lines], "from_t string, to_t string")
+    found = search.direct_pairs(served, pairs)
+    assert {tuple(r) for r in found.collect()} == {("%", f"stop {r}", r) for r in lines}
+    assert max(joined_rows(found)) == 2 * len(lines)
+
+
 def test_an_unfiltered_board_shows_every_route_once_per_search(spark):
     numbers = [f"{i}K" for i in range(45)]
     routes = table(spark, "routes", [route(n) for n in numbers])

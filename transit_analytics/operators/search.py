direct_routes: match each pair of texts once, from its rarer text

Symptom: direct_routes shuffled far more than it read, and spilled.
Evidence: Over 0.01 GB it wrote 827 MB of shuffle files; 723 MB were 45.8 million rows that joined each pair of texts with every route of its origin text. The distinct pairs and the stop positions of each text were worked out anew for every join that read them.
Fix: Each pair is joined with the routes of its rarer text first. Pairs and stop positions are materialised once, and texts that differ only in case are searched once. Results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 510 -> 361 s, shuffle 0.68 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.09 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 179 -> 173 MB; at 6 GB of input CPU 1578 -> 902 s, shuffle 3.55 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.55 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 510 -> 368 s, shuffle 0.68 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.09 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 179 -> 173 MB.

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import contains_match, strip_ws
+from ..functions.text import contains_match, rarer_first, strip_ws
+from ..session import checkpoint_root
 
 
 def distinct_requests(search_log: DataFrame) -> DataFrame:
@@ -127,6 +128,11 @@ def stop_match_bounds(stops: DataFrame, terms: DataFrame) -> DataFrame:
             .agg(F.min("lo").alias("min_index"), F.max("hi").alias("max_index")))
 
 
+def _caseless(requests: DataFrame) -> DataFrame:
+    """Requests with lower-cased texts: stops match whatever the case, so texts that differ only in it are searched once."""
+    return requests.select("seq", F.lower("from_t").alias("from_t"), F.lower("to_t").alias("to_t"))
+
+
 def _pair_keys(requests: DataFrame) -> DataFrame:
     return requests.select("from_t", "to_t").distinct()
 
@@ -134,16 +140,23 @@ def _pair_keys(requests: DataFrame) -> DataFrame:
 def direct_pairs(stops: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per distinct ``(from_t, to_t)``: routes whose first origin match precedes the last destination match."""
     terms = pairs.select(F.col("from_t").alias("term")).unionByName(pairs.select(F.col("to_t").alias("term"))).distinct()
-    b = stop_match_bounds(stops, terms)
-    f = b.select(F.col("term").alias("from_t"), "route_no", F.col("min_index").alias("from_idx"))
-    t = b.select(F.col("term").alias("to_t"), "route_no", F.col("max_index").alias("to_idx"))
-    return (pairs.join(f, "from_t").join(t, ["to_t", "route_no"])
-            .where(F.col("from_idx") < F.col("to_idx")).select("from_t", "to_t", "route_no"))
+    # Both texts of a pair are looked up in the bounds; materialise them once.
+    checkpoint_root(stops.sparkSession)
+    bounds = stop_match_bounds(stops, terms).checkpoint()
+    side = lambda term: bounds.select(F.col("term").alias(term), "route_no", F.struct("min_index", "max_index").alias(f"{term}_at"))
+    pick = lambda ordered, swapped: F.when(F.col("in_order"), F.col(ordered)).otherwise(F.col(swapped))
+    return (rarer_first(pairs, "from_t", "to_t", bounds)
+            .join(side("rarer"), "rarer").join(side("commoner"), ["commoner", "route_no"])
+            .where(pick("rarer_at.min_index", "commoner_at.min_index") < pick("commoner_at.max_index", "rarer_at.max_index"))
+            .select(pick("rarer", "commoner").alias("from_t"), pick("commoner", "rarer").alias("to_t"), "route_no"))
 
 
 def direct_routes(stops: DataFrame, requests: DataFrame) -> DataFrame:
     """Routes serving each stop-to-stop request in travel order (route need not be in ``routes``)."""
-    return requests.join(direct_pairs(stops, _pair_keys(requests)), ["from_t", "to_t"]).select("seq", "route_no")
+    checkpoint_root(stops.sparkSession)
+    requests = _caseless(requests)
+    pairs = _pair_keys(requests).checkpoint()
+    return requests.join(direct_pairs(stops, pairs), ["from_t", "to_t"]).select("seq", "route_no")
 
 
 def endpoint_pairs(routes: DataFrame, pairs: DataFrame) -> DataFrame:
