@@ -28,6 +28,20 @@ def test_direct_routes_of_odd_requests(spark):
         [(1, "1A"), (1, "1A"), (2, "1A"), (3, "1A"), (3, "2B"), (4, "1A"), (5, "1A"), (6, "1A"), (None, "1A")], key=str)
 
 
+def test_journeys_look_up_texts_of_any_case_once(spark, monkeypatch):
+    asked = spark.createDataFrame([(1, "Mill", "dock"), (1, "Mill", "dock"), (2, "MILL", "Dock"), (3, "mill", "DOCK"), (4, "dock", "Mill"),
+                                   (5, "m_ll", "dock"), (6, None, "dock"), (None, "mill", "dock")], "seq long, from_t string, to_t string")
+    looked_up, journey_pairs = [], search.journey_pairs
+    monkeypatch.setattr(search, "journey_pairs", lambda r, s, pairs: looked_up.append(pairs) or journey_pairs(r, s, pairs))
+    routes = table(spark, "routes", [route("1A", frm="Mill", to="Dock"), route("2B"), route(None, frm="Mill", to="Dock")])
+    served = table(spark, "bus_stops", stops("1A", 2, ["Mill", "Dock"]) + stops("2B", 2, ["Dock", "MILL "]) + stops("ghost", 2, ["Mill", "Dock"]))
+    found = search.search_journeys(routes, served, asked).collect()
+    both, ends = (True, True), (False, True)
+    assert sorted(map(tuple, found), key=str) == sorted([(1, "1A", *both), (1, "1A", *both), (2, "1A", *both), (3, "1A", *both), (4, "1A", *ends),
+                                                         (4, "2B", True, False), (5, "1A", True, False), (None, "1A", *both)], key=str)
+    assert sorted(map(tuple, looked_up[0].where("from_t is not null").collect())) == [("dock", "mill"), ("m_ll", "dock"), ("mill", "dock")]
+
+
 def test_a_text_that_matches_every_route_is_not_listed_for_each_pair(spark):
     lines = {f"{n}K": ["Depot", f"Stop {n}K"] for n in range(100, 200)}
     served = table(spark, "bus_stops", sum((stops(r, 2, names) for r, names in lines.items()), []))

search_journeys: find the distinct pairs of texts once, whatever their case

Symptom: search_journeys still shuffled its pairs of texts several times over.
Evidence: Over 0.01 GB it wrote 289 MB of shuffle files. Each join that reads the distinct pairs worked them out anew, at about 8 MB each time, and pairs that differ only in case were matched separately although names match in any case.
Fix: Texts are lower-cased before pairs are formed, and the distinct pairs are materialised once for the search by stops and by termini. Results are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 514 -> 358 s, shuffle 0.94 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 179 -> 207 MB; at 6 GB of input CPU 1264 -> 856 s, shuffle 4.34 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 444 -> 386 s, shuffle 0.94 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 179 -> 207 MB.

@@ -129,7 +129,7 @@ def stop_match_bounds(stops: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _caseless(requests: DataFrame) -> DataFrame:
-    """Requests with lower-cased texts: stops match whatever the case, so texts that differ only in it are searched once."""
+    """Requests with lower-cased texts: names match whatever the case, so texts that differ only in it are searched once."""
     return requests.select("seq", F.lower("from_t").alias("from_t"), F.lower("to_t").alias("to_t"))
 
 
@@ -194,7 +194,9 @@ def journey_pairs(routes: DataFrame, stops: DataFrame, pairs: DataFrame) -> Data
 
 def search_journeys(routes: DataFrame, stops: DataFrame, requests: DataFrame) -> DataFrame:
     """Stop-to-stop search: stop-order matches united with terminus matches, over known routes only."""
-    j = journey_pairs(routes, stops, _pair_keys(requests))
+    checkpoint_root(stops.sparkSession)
+    requests = _caseless(requests)
+    j = journey_pairs(routes, stops, _pair_keys(requests).checkpoint())
     return requests.join(j, ["from_t", "to_t"]).select("seq", "route_no", "by_stops", "by_endpoints")
 
 
